@@ -166,26 +166,30 @@ def duplicate_keys(batch: DataFrame, key: str, job: str) -> DataFrame:
 def foreign_key_violations(batch: DataFrame, contract: TableContract, job: str, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Non-null references absent from their parent: ``tbl, col, value, rows``.
 
-    References whose parent is not in ``parents`` are skipped.
+    One pass over the batch: each reference is looked up with a left join on
+    the parent's distinct keys (code lists, so Spark broadcasts them), the
+    misses are emitted with ``inline`` and counted per value.  References whose
+    parent is not in ``parents`` are skipped.
     """
-    out = None
-    for c in contract.columns:
+    df = batch
+    candidates = []
+    for i, c in enumerate(contract.columns):
         if not c.references or c.references[0] not in parents:
             continue
         ref_table, ref_col = c.references
-        keys = parents[ref_table].select(F.col(ref_col).alias(c.name))
-        missing = (
-            batch.select(c.name)
-            .where(F.col(c.name).isNotNull())
-            .join(keys, c.name, "left_anti")
-            .groupBy(F.col(c.name).cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(job).alias("tbl"), F.lit(c.name).alias("col"), "value", "rows")
-        )
-        out = missing if out is None else out.unionByName(missing)
-    if out is None:
+        keys = parents[ref_table].select(F.col(ref_col).alias(f"__fk{i}")).distinct().withColumn(f"__ok{i}", F.lit(True))
+        df = df.join(keys, F.col(c.name) == F.col(f"__fk{i}"), "left")
+        bad = F.col(c.name).isNotNull() & F.col(f"__ok{i}").isNull()
+        candidates.append(F.struct(bad.alias("bad"), F.lit(c.name).alias("col"), F.col(c.name).cast("string").alias("value")))
+    if not candidates:
         return batch.sparkSession.createDataFrame([], "tbl string, col string, value string, rows bigint")
-    return out
+    hits = F.filter(F.array(*candidates), lambda s: s["bad"])
+    return (
+        df.select(F.inline(hits))
+        .groupBy("col", "value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(job).alias("tbl"), "col", "value", "rows")
+    )
 
 
 def stamp_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:

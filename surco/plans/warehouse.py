@@ -160,27 +160,6 @@ def first_run(spark: SparkSession, exports: Exports, config: SurveyConfig | None
     return run
 
 
-def first_run_rows(spark: SparkSession, exports: Exports, job_name: str, config: SurveyConfig | None = None) -> DataFrame:
-    """Rows a first run on an empty store appends for one job (its dependencies planned, not written)."""
-    from surco.plans.jobs import JOBS_BY_NAME
-
-    target = JOBS_BY_NAME[job_name]
-    if target in CATALOG_JOBS:
-        jobs = CATALOG_JOBS[: CATALOG_JOBS.index(target) + 1]
-        if target.name != "dim_department" and any(
-            c.references and c.references[0] == "Departamento" for c in target.contract.columns
-        ):
-            jobs = CATALOG_JOBS[: CATALOG_JOBS.index(target) + 1]
-    elif target is PRODUCER_JOB:
-        jobs = [*CATALOG_JOBS, PRODUCER_JOB]
-    elif target is HEADER_JOB:
-        jobs = [*CATALOG_JOBS, HEADER_JOB]
-    else:
-        jobs = [*CATALOG_JOBS, HEADER_JOB, target]
-    run = first_run(spark, exports, config, jobs)
-    return run.outcomes[job_name].stored_rows
-
-
 def answered_log_rows(header_rows: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
     """Log rows for headers appended by a run: ``IdPortada`` and one load time for all of them."""
     stamp = now or _dt.datetime.now()

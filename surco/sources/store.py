@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 OUTCOME = "load_outcome"
 ACCEPTED = "ok"
@@ -73,13 +73,21 @@ class ParquetStore:
                 out.append(status.getPath().toString())
         return sorted(out)
 
+    def _outcome_paths(self, table: str, outcome: str) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        fs, _ = _hadoop_fs(self.spark, self.root)
+        paths = []
+        for batch in self.committed_batches(table):
+            leaf = jvm.org.apache.hadoop.fs.Path(batch, f"{OUTCOME}={outcome}")
+            if fs.exists(leaf):
+                paths.append(leaf.toString())
+        return paths
+
     def _read_outcome(self, table: str, schema: StructType, outcome: str) -> DataFrame:
-        batches = self.committed_batches(table)
-        if not batches:
+        paths = self._outcome_paths(table, outcome)
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        full = StructType(list(schema.fields) + [StructField(OUTCOME, StringType())])
-        df = self.spark.read.schema(full).parquet(*batches)
-        return df.where(F.col(OUTCOME) == outcome).select(*[f.name for f in schema.fields])
+        return self.spark.read.schema(schema).parquet(*paths).select(*[f.name for f in schema.fields])
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """Current rows of ``table`` (an empty typed frame before the first append)."""
