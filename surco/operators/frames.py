@@ -68,8 +68,14 @@ def _ascending(c: Column, direction: str) -> Column:
     raise ValueError(f"unknown direction {direction}")
 
 
-def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[tuple[Column, str]]) -> DataFrame:
-    """Keep one whole row per key: the first by ``order_by`` (nulls last), ties broken by the row itself.
+def dedupe_by_key(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[tuple[Column, str]], prefer_complete: bool = True
+) -> DataFrame:
+    """Keep one whole row per key: the first by ``order_by`` (nulls last).
+
+    Rows still tied are split by their number of null columns (the most
+    complete copy wins when ``prefer_complete``), then by the row itself, so
+    the choice never depends on partitioning or arrival order.
 
     Implemented as ``min(struct(sort keys..., row))`` per key rather than a
     ranking window: the aggregate combines rows on the map side before the
@@ -81,11 +87,15 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[tuple[C
     ``desc`` (numbers) or ``desc_time`` (timestamps).
     """
     keys = list(keys)
+    payload_names = [c for c in df.columns if c not in keys]
+    if prefer_complete and payload_names:
+        missing = sum(F.col(f"`{c}`").isNull().cast("int") for c in payload_names)
+        order_by = [*order_by, (missing, "asc")]
     sort_fields = []
     for i, (c, direction) in enumerate(order_by):
         sort_fields.append(c.isNull().alias(f"n{i}"))
         sort_fields.append(_ascending(c, direction).alias(f"v{i}"))
-    payload = [F.col(f"`{c}`") for c in df.columns if c not in keys]
+    payload = [F.col(f"`{c}`") for c in payload_names]
     best = F.min(F.struct(*sort_fields, F.struct(*payload).alias("row"))).alias("best")
     return df.groupBy(*keys).agg(best).select(*keys, "best.row.*").select(*df.columns)
 

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from surco.sources.types import schema_of
+
 from surco.functions import WIDE_DECIMAL, decimal_fits, decimal_text
 
 _DECIMAL = re.compile(r"decimal\((\d+),\s*(\d+)\)")
@@ -67,7 +69,7 @@ class TableContract:
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(", ".join(f"`{c.name}` {c.dtype}" for c in self.columns))
+        return schema_of(", ".join(f"`{c.name}` {c.dtype}" for c in self.columns))
 
     def column(self, name: str) -> Col:
         for c in self.columns:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from surco.sources.types import schema_of
+
 
 def option_catalog(options: DataFrame, category: str, questionnaire: str | None = None) -> DataFrame:
     """One code list (value, text, parentvalue) of one category.
@@ -63,7 +65,7 @@ def read_json_catalog(spark: SparkSession, path: str, fields: Sequence[str]) ->
     would silently give null, so fields are read as strings and cast by the
     caller.
     """
-    schema = StructType.fromDDL(", ".join(f"`{f}` string" for f in fields))
+    schema = schema_of(", ".join(f"`{f}` string" for f in fields))
     return spark.read.option("multiLine", True).schema(schema).json(path)
 
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructType
 
+from surco.sources.types import schema_of
+
 _MULTI_SELECT = ("otros_robros", "resul", "tipo_cul", "lcredito", "expec", "insumos", "practicas", "equipo_y_maquinaria")
 
-RESPONSES = StructType.fromDDL(
+RESPONSES = schema_of(
     ", ".join(
         [
             "interview__id string",
@@ -63,25 +65,25 @@ RESPONSES = StructType.fromDDL(
     )
 )
 
-INTERVIEW_REGISTER = StructType.fromDDL("interviewid string, status string, updatedate timestamp_ntz")
+INTERVIEW_REGISTER = schema_of("interviewid string, status string, updatedate timestamp_ntz")
 
-CATEGORY_OPTIONS = StructType.fromDDL(
+CATEGORY_OPTIONS = schema_of(
     "questionnaireid string, categoriesid string, value int, text string, parentvalue int"
 )
 
-CODE_LISTS = StructType.fromDDL("catalog string, code string, label string, kind string")
+CODE_LISTS = schema_of("catalog string, code string, label string, kind string")
 
 
 def plot_roster(suffix: str) -> StructType:
     """Plot roster of one crop: department and municipality option values per plot."""
-    return StructType.fromDDL(
+    return schema_of(
         f"interview__id string, roster__vector string, depto_explos{suffix} int, munic_explos{suffix} int"
     )
 
 
 def seed_roster(suffix: str) -> StructType:
     """Seed roster of one crop: area and production per plot, season and seed."""
-    return StructType.fromDDL(
+    return schema_of(
         f"interview__id string, roster__vector string, area{suffix} double, produccion{suffix} double"
     )
 
