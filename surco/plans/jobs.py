@@ -158,7 +158,8 @@ def _located_responses(ctx: JobContext, df: DataFrame) -> DataFrame:
     )
 
 
-def _place_order(extra: list | None = None) -> list:
+def place_order(extra: list | None = None) -> list:
+    """Preference among exports of one key: latest date, smallest id, municipality inside the department."""
     order = [
         (F.col("fecha_entr"), "desc_time"),
         (F.col("interview__id"), "asc"),
@@ -197,7 +198,7 @@ def build_producers(ctx: JobContext) -> DataFrame:
         "interview__id",
         "mun_depto",
     )
-    kept = dedupe_by_key(rows, ["IdFolio"], _place_order())
+    kept = dedupe_by_key(rows, ["IdFolio"], place_order())
     return kept.select(*T.PRODUCTORES.names)
 
 
@@ -247,7 +248,7 @@ def header_rows(ctx: JobContext) -> DataFrame:
 
 def build_interviews(ctx: JobContext) -> DataFrame:
     rows = header_rows(ctx)
-    kept = dedupe_by_key(rows, ["IdPortada"], _place_order([(F.col("ResultadoEntrevista"), "asc")]))
+    kept = dedupe_by_key(rows, ["IdPortada"], place_order([(F.col("ResultadoEntrevista"), "asc")]))
     return kept.select(*T.PORTADA.names)
 
 

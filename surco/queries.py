@@ -469,3 +469,41 @@ def _union(frames: list[DataFrame]) -> DataFrame:
         out = out.unionByName(f)
     return out
 
+
+
+# -- streaming entry points -----------------------------------------------------------------------
+
+
+def _stream_dirs(spark, purpose: str) -> tuple[str, str]:
+    root = fresh_store_root(spark, purpose)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_completion_counts(spark, data_dir):
+    """Run the running-count stream over the export folder until caught up; the final counts."""
+    from surco.streaming.ingest import COUNTS_SCHEMA, VersionedTable, completion_counts_stream
+
+    sink, ckpt = _stream_dirs(spark, "completion-stream")
+    completion_counts_stream(spark, data_dir, sink, ckpt, pattern="responses.parquet")
+    return VersionedTable(spark, sink, COUNTS_SCHEMA).read()
+
+
+def stream_interview_ingest(spark, data_dir):
+    """Run the header stream over the export folder until caught up; the header table it keeps."""
+    from surco.streaming.ingest import VersionedTable, interview_header_stream
+
+    sink, ckpt = _stream_dirs(spark, "header-stream")
+    interview_header_stream(spark, data_dir, read_exports(spark, data_dir), sink, ckpt, CONFIG, pattern="responses.parquet")
+    return VersionedTable(spark, f"{sink}/headers", T.PORTADA.schema).read()
+
+
+def stream_child_ingest(spark, data_dir):
+    """Run the header stream, then the cause stream, until caught up; the cause rows written."""
+    from surco.streaming.ingest import VersionedTable, cause_stream, interview_header_stream
+
+    exports = read_exports(spark, data_dir)
+    header_sink, header_ckpt = _stream_dirs(spark, "header-stream")
+    interview_header_stream(spark, data_dir, exports, header_sink, header_ckpt, CONFIG, pattern="responses.parquet")
+    sink, ckpt = _stream_dirs(spark, "cause-stream")
+    cause_stream(spark, data_dir, exports, header_sink, sink, ckpt, CONFIG, pattern="responses.parquet")
+    return VersionedTable(spark, f"{sink}/rows", T.CAUSA_SIEMBRA.schema).read_all()
