@@ -20,14 +20,21 @@ def join_register(df: DataFrame, register: DataFrame, on: str = "interview__id",
     return df.join(keys, on, "left_semi")
 
 
-def lookup_by_name(df: DataFrame, name: Column, dim: DataFrame, dim_name: str, dim_cols: dict[str, str]) -> DataFrame:
+def small_side(df: DataFrame, bounded: bool) -> DataFrame:
+    """Hint a broadcast of ``df`` when its size has been checked to be bounded; otherwise leave the join to Spark."""
+    return F.broadcast(df) if bounded else df
+
+
+def lookup_by_name(
+    df: DataFrame, name: Column, dim: DataFrame, dim_name: str, dim_cols: dict[str, str], bounded: bool = False
+) -> DataFrame:
     """Swap a name for ids from ``dim``: left join on exact text.
 
     ``dim_cols`` maps dimension columns to output names.  No match gives
     nulls; a name present several times in ``dim`` gives several rows (the
     caller decides which one survives).
     """
-    right = dim.select(F.col(dim_name).alias("__lookup_name"), *[F.col(k).alias(v) for k, v in dim_cols.items()])
+    right = small_side(dim.select(F.col(dim_name).alias("__lookup_name"), *[F.col(k).alias(v) for k, v in dim_cols.items()]), bounded)
     return df.withColumn("__lookup_key", name).join(
         right, F.col("__lookup_key") == F.col("__lookup_name"), "left"
     ).drop("__lookup_key", "__lookup_name")

@@ -41,6 +41,19 @@ from surco.sources.store import PlannedStore, new_run_id
 
 CATALOGS_LOADED = "catalogs_loaded"
 
+# Code lists come from the questionnaire, not from the interviews; joins
+# against them are broadcast only when the option store and the static code
+# lists together hold at most this many rows (checked once per run).
+MAX_CODE_LIST_ROWS = 200_000
+
+
+def code_lists_bounded(exports: Exports, limit: int = MAX_CODE_LIST_ROWS) -> bool:
+    """One small aggregation per run: are the code lists small enough to broadcast?"""
+    opts = exports.category_options.agg(F.count(F.lit(1)).alias("n"))
+    static = exports.code_lists.agg(F.count(F.lit(1)).alias("n"))
+    total = opts.unionByName(static).agg(F.sum("n").alias("n")).first()["n"]
+    return int(total or 0) <= limit
+
 
 class LoadInterrupted(RuntimeError):
     """Raised when a run is asked to stop after a given job (used to exercise restarts)."""
@@ -86,10 +99,15 @@ class WarehouseRun:
     config: SurveyConfig = field(default_factory=SurveyConfig)
     run_id: str = field(default_factory=new_run_id)
     outcomes: dict[str, JobOutcome] = field(default_factory=dict)
+    bounded: bool | None = None
+
+    def __post_init__(self) -> None:
+        if self.bounded is None:
+            self.bounded = code_lists_bounded(self.exports)
 
     @property
     def context(self) -> JobContext:
-        return JobContext(self.exports, self.store, self.config)
+        return JobContext(self.exports, self.store, self.config, self.bounded)
 
     def catalog_parents(self) -> dict[str, DataFrame]:
         return {c.table: self.store.read(c.table, c.schema) for c in T.CATALOG_CONTRACTS.values()}
@@ -109,7 +127,7 @@ class WarehouseRun:
             )
             ready = require_parent(fresh, parent, contract.load_key)
             held = missing_parent(fresh, parent, contract.load_key)
-        checked = conform(ready, contract, self.catalog_parents())
+        checked = conform(ready, contract, self.catalog_parents(), self.bounded)
         result = self.store.write_batch(contract.table, checked, F.size("reasons") == 0, f"{self.run_id}-{job.name}")
         outcome = JobOutcome(job, built, ready, held, checked, result.accepted, result.refused)
         self.outcomes[job.name] = outcome
@@ -164,3 +182,17 @@ def answered_log_rows(header_rows: DataFrame, now: _dt.datetime | None = None) -
     """Log rows for headers appended by a run: ``IdPortada`` and one load time for all of them."""
     stamp = now or _dt.datetime.now()
     return header_rows.select("IdPortada", F.lit(stamp).cast("timestamp_ntz").alias("creado_el"))
+
+
+def load_batches(spark: SparkSession, batches: list[Exports], store, config: SurveyConfig | None = None) -> dict[str, int]:
+    """Run the whole load once per arriving batch, in order, on one store; total rows added per job.
+
+    Catalogs load with the first batch and are skipped afterwards; child rows
+    held for a missing header load in the batch where the header appears.
+    """
+    totals = {job.name: 0 for job in ALL_JOBS}
+    for exports in batches:
+        run = WarehouseRun(spark, exports, store, config or SurveyConfig())
+        for name, added in run.load_warehouse():
+            totals[name] += int(added or 0)
+    return totals

@@ -358,7 +358,7 @@ def foreign_key_violations(spark, data_dir):
     run = _first(spark, data_dir)
     parents = run.catalog_parents()
     jobs = [JOBS_BY_NAME["dim_municipality"], *_LOADED_JOBS]
-    return _union([missing_references(run.outcomes[j.name].ready, j.contract, j.name, parents) for j in jobs])
+    return _union([missing_references(run.outcomes[j.name].ready, j.contract, j.name, parents, run.bounded) for j in jobs])
 
 
 def pending_orphan_children(spark, data_dir):
