@@ -8,6 +8,7 @@ results on real data.  They describe a first run on an empty store.
 
 from __future__ import annotations
 
+from surco.plans.custom import VISIT_OUTCOME_ROWS
 from surco.plans.survey import CATEGORY_IDS, CURRENT_QUESTIONNAIRE
 
 Q = CURRENT_QUESTIONNAIRE
@@ -274,6 +275,7 @@ WHERE IdPortada IN (SELECT IdPortada FROM portada)
   AND {_fits("a", 4, 2)} AND {_fits("p", 4, 2)}"""
 
 REFERENCE_SQL = {
+    "run_table_job": VISIT_OUTCOME_ROWS,
     "producers": PRODUCER_ROWS,
     "interviews": INTERVIEW_HEADERS,
     "interview_causes": CHOSEN_CAUSES,

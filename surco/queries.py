@@ -447,6 +447,22 @@ def resume_interrupted_load(spark, data_dir, stop_after: str = "sowing_plan"):
     return spark.createDataFrame([(j.name, totals[j.name]) for j in ALL_JOBS], TOTALS_SCHEMA)
 
 
+def run_table_job(spark, data_dir, store_root: str | None = None):
+    """Run a user-defined table job (latest visit outcome per registered interview) twice on one store.
+
+    The second run finds every key stored and adds nothing; the result is the
+    stored table.
+    """
+    from surco.plans.custom import VISIT_OUTCOME_JOB
+    from surco.plans.custom import run_table_job as run_job
+
+    store = ParquetStore(spark, store_root or fresh_store_root(spark, "custom-job"))
+    exports = read_exports(spark, data_dir)
+    for _ in range(2):
+        run_job(spark, exports, store, VISIT_OUTCOME_JOB, CONFIG)
+    return store.read(VISIT_OUTCOME_JOB.contract.table, VISIT_OUTCOME_JOB.contract.schema)
+
+
 def stage_raw_exports(spark, data_dir, snapshot_root: str | None = None):
     """Validate the twelve exports, write the run's snapshot and report rows per table."""
     from surco.sources.exports import read_declared
