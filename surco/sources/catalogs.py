@@ -1,9 +1,11 @@
 """Code lists: the questionnaire's option store and static catalogs.
 
 The option store holds every code list of every questionnaire version in one
-table.  It does not grow with the interviews, so its cuts are small; joins
-against them are left to Spark's size-checked automatic broadcast
-(``spark.sql.autoBroadcastJoinThreshold``) rather than forced with a hint.
+table.  It does not grow with the interviews, so its cuts are small.  A
+warehouse run counts the option store and the static lists once; only when
+they are within a fixed row bound do the table jobs hint a broadcast of the
+code-list side of their joins, and beyond it the joins are left to Spark
+(adaptive execution still broadcasts what turns out small at run time).
 """
 
 from __future__ import annotations
