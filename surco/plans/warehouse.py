@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surco.operators.integrity import conform
+from surco.operators.integrity import TableContract, conform
 from surco.operators.lookups import missing_parent, new_rows, require_parent
 from surco.plans import tables as T
 from surco.plans.jobs import (
@@ -100,6 +100,7 @@ class WarehouseRun:
     run_id: str = field(default_factory=new_run_id)
     outcomes: dict[str, JobOutcome] = field(default_factory=dict)
     bounded: bool | None = None
+    _parents: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         if self.bounded is None:
@@ -109,8 +110,19 @@ class WarehouseRun:
     def context(self) -> JobContext:
         return JobContext(self.exports, self.store, self.config, self.bounded)
 
-    def catalog_parents(self) -> dict[str, DataFrame]:
-        return {c.table: self.store.read(c.table, c.schema) for c in T.CATALOG_CONTRACTS.values()}
+    def catalog_parents(self, contract: TableContract | None = None) -> dict[str, DataFrame]:
+        """Stored catalogs (those ``contract`` references, or all), each read once per run.
+
+        A catalog is read again only after its own job appended to it.
+        """
+        tables = [c.table for c in T.CATALOG_CONTRACTS.values()]
+        if contract is not None:
+            wanted = {c.references[0] for c in contract.columns if c.references}
+            tables = [t for t in tables if t in wanted]
+        for t in tables:
+            if t not in self._parents:
+                self._parents[t] = self.store.read(t, T.ALL_CONTRACTS[t].schema)
+        return {t: self._parents[t] for t in tables}
 
     def run_job(self, job: TableJob) -> JobOutcome:
         contract = job.contract
@@ -127,10 +139,11 @@ class WarehouseRun:
             )
             ready = require_parent(fresh, parent, contract.load_key)
             held = missing_parent(fresh, parent, contract.load_key)
-        checked = conform(ready, contract, self.catalog_parents(), self.bounded)
+        checked = conform(ready, contract, self.catalog_parents(contract), self.bounded)
         result = self.store.write_batch(contract.table, checked, F.size("reasons") == 0, f"{self.run_id}-{job.name}")
         outcome = JobOutcome(job, built, ready, held, checked, result.accepted, result.refused)
         self.outcomes[job.name] = outcome
+        self._parents.pop(contract.table, None)
         return outcome
 
     def run_jobs(self, jobs: list[TableJob], stop_after: str | None = None) -> list[tuple[str, int | None]]:

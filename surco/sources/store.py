@@ -44,6 +44,17 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty typed frame the optimizer knows is empty.
+
+    ``LIMIT 0`` becomes an empty local relation during optimisation, so joins,
+    anti-joins and unions against a table that does not exist yet are removed
+    from the plan instead of being executed as shuffles over nothing.
+    """
+    cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return spark.range(1).select(*cols).limit(0)
+
+
 def new_run_id() -> str:
     """Sortable, unique id for one run's batch folders."""
     return _dt.datetime.now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -86,7 +97,7 @@ class ParquetStore:
     def _read_outcome(self, table: str, schema: StructType, outcome: str) -> DataFrame:
         paths = self._outcome_paths(table, outcome)
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths).select(*[f.name for f in schema.fields])
 
     def read(self, table: str, schema: StructType) -> DataFrame:
@@ -143,7 +154,7 @@ class PlannedStore:
     def read(self, table: str, schema: StructType) -> DataFrame:
         frames = self.tables.get(table)
         if not frames:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -152,7 +163,7 @@ class PlannedStore:
     def read_refused(self, table: str, schema: StructType) -> DataFrame:
         frames = self.refused.get(table)
         if not frames:
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
