@@ -140,7 +140,9 @@ class WarehouseRun:
             ready = require_parent(fresh, parent, contract.load_key)
             held = missing_parent(fresh, parent, contract.load_key)
         checked = conform(ready, contract, self.catalog_parents(contract), self.bounded)
-        result = self.store.write_batch(contract.table, checked, F.size("reasons") == 0, f"{self.run_id}-{job.name}")
+        result = self.store.write_batch(
+            contract.table, checked, F.size("reasons") == 0, f"{self.run_id}-{job.name}", key=contract.load_key
+        )
         outcome = JobOutcome(job, built, ready, held, checked, result.accepted, result.refused)
         self.outcomes[job.name] = outcome
         self._parents.pop(contract.table, None)

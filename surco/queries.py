@@ -411,6 +411,14 @@ def load_warehouse(spark, data_dir, store_root: str | None = None, skip_catalogs
     return _report(spark, run.load_warehouse(skip_catalogs=skip_catalogs))
 
 
+def load_warehouse_to_database(spark, data_dir, url: str, options: dict | None = None, skip_catalogs: bool = False):
+    """Load all seventeen tables into the database at ``url`` through Spark's JDBC sink; rows appended per table."""
+    from surco.sources.jdbc_store import JdbcStore
+
+    run = WarehouseRun(spark, read_exports(spark, data_dir), JdbcStore(spark, url, options), CONFIG)
+    return _report(spark, run.load_warehouse(skip_catalogs=skip_catalogs))
+
+
 def load_catalogs(spark, data_dir, store_root: str | None = None):
     """Load the ten catalogs once and mark them loaded; later calls add nothing."""
     root = store_root or fresh_store_root(spark, "warehouse")

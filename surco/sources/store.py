@@ -109,12 +109,13 @@ class ParquetStore:
         return self._read_outcome(table, schema, REFUSED)
 
     # -- writing -------------------------------------------------------------
-    def write_batch(self, table: str, rows: DataFrame, accepted: F.Column, run_id: str) -> BatchResult:
+    def write_batch(self, table: str, rows: DataFrame, accepted: F.Column, run_id: str, key: str | None = None) -> BatchResult:
         """Append ``rows``: those where ``accepted`` holds go to the table, the rest to its quarantine.
 
         Counts come from an :class:`Observation` taken during the write, so the
         figures describe exactly what was written.  An empty batch leaves no
-        folder behind.
+        folder behind.  ``key`` is not needed here: the batch folder commits
+        as a whole.
         """
         path = f"{self.root}/{table}/{run_id}"
         obs = Observation(f"append_{table}_{run_id}".replace("-", "_"))
@@ -169,7 +170,7 @@ class PlannedStore:
             out = out.unionByName(f)
         return out.select(*[f.name for f in schema.fields])
 
-    def write_batch(self, table: str, rows: DataFrame, accepted: F.Column, run_id: str) -> BatchResult:
+    def write_batch(self, table: str, rows: DataFrame, accepted: F.Column, run_id: str, key: str | None = None) -> BatchResult:
         self.tables.setdefault(table, []).append(rows.where(accepted))
         self.refused.setdefault(table, []).append(rows.where(~accepted))
         return BatchResult(None, None)
