@@ -7,6 +7,7 @@ job runs, with Catalyst pruning columns and pushing filters into the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,19 +114,20 @@ class Exports:
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> Exports:
-    """Read the twelve raw exports under ``data_dir`` (``<name>.parquet`` each)."""
+    """Read the twelve raw exports under ``data_dir`` (``<name>.parquet`` each).
+
+    Each read lists its files and reads a Parquet footer to check the declared
+    columns, a small Spark job of its own; the twelve are independent, so
+    they are submitted from a few driver threads at once instead of one after
+    another.  A missing column still raises :class:`SchemaMismatch`.
+    """
 
     def read(name: str) -> DataFrame:
         return read_declared(spark, table_path(data_dir, name), EXPORT_SCHEMAS[name], name)
 
-    return Exports(
-        responses=read("responses"),
-        interview_register=read("interview_register"),
-        category_options=read("category_options"),
-        code_lists=read("code_lists"),
-        plot_rosters={crop: read(plots) for crop, (_, plots, _) in CROP_ROSTERS.items()},
-        seed_rosters={crop: read(seeds) for crop, (_, _, seeds) in CROP_ROSTERS.items()},
-    )
+    with ThreadPoolExecutor(max_workers=min(8, len(EXPORT_SCHEMAS))) as pool:
+        frames = dict(zip(EXPORT_SCHEMAS, pool.map(read, EXPORT_SCHEMAS)))
+    return exports_from_frames(frames)
 
 
 def exports_from_frames(frames: dict[str, DataFrame]) -> Exports:
