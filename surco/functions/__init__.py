@@ -9,6 +9,7 @@ from surco.functions.columns import (
     decimal_fits,
     decimal_text,
     decode_labels,
+    extract_year,
     format_list,
     json_fields,
     literal_map,
@@ -19,6 +20,7 @@ from surco.functions.columns import (
     remap_codes,
     repair_values,
     replace_all,
+    replace_first,
     replace_first_newline,
     to_stored_decimal,
     week_start,
@@ -34,6 +36,7 @@ __all__ = [
     "decimal_fits",
     "decimal_text",
     "decode_labels",
+    "extract_year",
     "format_list",
     "json_fields",
     "literal_map",
@@ -44,6 +47,7 @@ __all__ = [
     "remap_codes",
     "repair_values",
     "replace_all",
+    "replace_first",
     "replace_first_newline",
     "to_stored_decimal",
     "week_start",

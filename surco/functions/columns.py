@@ -8,6 +8,7 @@ crop survey's values live in :mod:`surco.plans.survey`.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 
@@ -143,9 +144,21 @@ def replace_all(c: ColumnOrName, old: str, new: str) -> Column:
     return F.replace(_col(c), F.lit(old), F.lit(new))
 
 
+def replace_first(c: ColumnOrName, old: str, new: str) -> Column:
+    """Replace only the first occurrence of the text ``old`` (Spark's ``replace`` changes all of them)."""
+    pattern = r"(?s)\A(.*?)" + re.escape(old)
+    replacement = "$1" + new.replace("\\", "\\\\").replace("$", "\\$")
+    return F.regexp_replace(_col(c), pattern, replacement)
+
+
 def replace_first_newline(c: ColumnOrName, new: str = " ") -> Column:
     """Turn only the first newline into ``new``; later newlines stay."""
-    return F.regexp_replace(_col(c), r"\A([^\n]*)\n", "$1" + new)
+    return replace_first(c, "\n", new)
+
+
+def extract_year(c: ColumnOrName) -> Column:
+    """Calendar year of a date or timestamp (null stays null)."""
+    return F.year(_col(c))
 
 
 def json_fields(c: ColumnOrName, names: Sequence[str]) -> Column:

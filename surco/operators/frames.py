@@ -38,6 +38,16 @@ def project(df: DataFrame, columns: Mapping[str, Column | str], constants: Mappi
     return df.select(*cols)
 
 
+def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Replace nulls in the listed columns by a constant; NaN is a value and stays; column order is kept."""
+    missing = [c for c in values if c not in df.columns]
+    if missing:
+        raise KeyError(f"columns not found: {missing}")
+    return df.select(
+        *[F.coalesce(F.col(f"`{c}`"), F.lit(values[c])).alias(c) if c in values else F.col(f"`{c}`") for c in df.columns]
+    )
+
+
 def filter_completed(df: DataFrame, status_cols: Sequence[str] = ("resultado", "resultadost"), code: int = 1) -> DataFrame:
     """Keep interviews completed in either outcome version."""
     return df.where(completed(status_cols[0], status_cols[1], code))

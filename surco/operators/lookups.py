@@ -92,6 +92,25 @@ def lookup_hierarchy(
     return step.drop("__pkey", "__ckey", "__pname", "__cname", "__cparent")
 
 
+def join_rosters(
+    child: DataFrame, parent: DataFrame, selected: DataFrame, on: Sequence[str], path: str = "plot", path_depth: int = 0
+) -> DataFrame:
+    """Pair a child roster with its parent roster and keep pairs whose item the interview selected.
+
+    ``on`` holds the interview and item keys shared by all three frames.  With
+    ``path_depth=0`` child and parent rows pair on ``on`` alone, so two parent
+    rows and three child rows of one item give six pairs; with ``path_depth=1``
+    they also match on the first roster-path element ``path``.  Both joins are
+    keyed equi-joins, shuffled (sort-merge) at scale and never cross joins.
+    """
+    keys = list(on)
+    if path_depth >= 1:
+        paired = child.join(parent, [*keys, path], "inner")
+    else:
+        paired = child.join(parent.drop(path) if path in parent.columns else parent, keys, "inner")
+    return paired.join(selected, keys, "inner")
+
+
 def require_parent(df: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Keep child rows whose parent key is stored (semi join)."""
     return df.join(parent.select(key), key, "left_semi")

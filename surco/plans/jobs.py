@@ -34,7 +34,7 @@ from surco.functions import (
     wide_decimal,
 )
 from surco.operators.frames import dedupe_by_key, union_all
-from surco.operators.lookups import join_register, lookup_by_name, small_side
+from surco.operators.lookups import join_register, join_rosters, lookup_by_name, small_side
 from surco.operators.reshape import emit_rows, explode_multiselect, stack_multiselects, unpivot_selected
 from surco.plans import tables as T
 from surco.plans.survey import (
@@ -410,11 +410,8 @@ def _package_rows(ctx: JobContext) -> DataFrame:
 def sowing_rows(ctx: JobContext, by_plot: bool) -> DataFrame:
     """Sowing plan rows before cleaning: roster rows and package rows, raw season and seed."""
     seeds, plots = _tagged_rosters(ctx)
-    keys = ["interview__id", "crop", "plot"] if by_plot else ["interview__id", "crop"]
-    if not by_plot:
-        plots = plots.drop("plot")
-    paired = seeds.join(plots, keys, "inner")
-    roster_rows = paired.join(_expected_crops(ctx), ["interview__id", "crop"], "inner").select(
+    paired = join_rosters(seeds, plots, _expected_crops(ctx), ["interview__id", "crop"], path="plot", path_depth=1 if by_plot else 0)
+    roster_rows = paired.select(
         "interview__id", "crop", "numexp", "depto", "munic", "raw_season", "raw_seed", "area", "production"
     )
     return roster_rows.unionByName(_package_rows(ctx))

@@ -123,3 +123,42 @@ def test_parse_then_explode_keeps_repeats_and_nulls(spark):
     df = spark.createDataFrame([("a", "{1,1,NULL}"), ("b", "{}"), ("c", None)], "k string, v string")
     rows = df.select("k", F.explode(parse_int_array("v")).alias("x")).collect()
     assert sorted((r.k, r.x if r.x is not None else -1) for r in rows) == [("a", -1), ("a", 1), ("a", 1)]
+
+
+def test_replace_first_only_changes_the_first_match(spark):
+    from surco.functions import replace_first
+
+    df = spark.createDataFrame([("a.b.c",), ("none",), (None,), ("$x$",)], "s string")
+    got = [r[0] for r in df.select(replace_first("s", ".", "\\$1")).collect()]
+    assert got == ["a\\$1b.c", "none", None, "$x$"]
+    got = [r[0] for r in df.select(replace_first("s", "$", "-")).collect()]
+    assert got == ["a.b.c", "none", None, "-x$"]
+
+
+def test_extract_year_and_fill_nulls(spark):
+    import datetime as dt
+
+    from surco.functions import extract_year
+    from surco.operators.frames import fill_nulls
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2025, 12, 31, 23, 0), None, float("nan"), "x"), (None, 2.0, None, None)],
+        "t timestamp_ntz, a double, b double, s string",
+    )
+    out = fill_nulls(df.withColumn("y", extract_year("t")), {"a": 0.0, "b": 0.0, "s": "No Definido"})
+    assert out.columns == ["t", "a", "b", "s", "y"]
+    rows = [tuple(r)[1:] for r in out.collect()]
+    assert rows[0][0] == 0.0 and rows[0][1] != rows[0][1] and rows[0][2:] == ("x", 2025)
+    assert rows[1] == (2.0, 0.0, "No Definido", None)
+
+
+def test_join_rosters_pairs_on_interview_or_plot(spark):
+    from surco.operators.lookups import join_rosters
+
+    seeds = spark.createDataFrame([("i", 1, 1, "s1"), ("i", 1, 1, "s2"), ("i", 1, 2, "s3"), ("j", 1, 1, "s4")], "id string, crop int, plot int, seed string")
+    plots = spark.createDataFrame([("i", 1, 1, "p1"), ("i", 1, 2, "p2"), ("j", 2, 1, "p3")], "id string, crop int, plot int, place string")
+    chosen = spark.createDataFrame([("i", 1), ("j", 1)], "id string, crop int")
+    by_interview = join_rosters(seeds, plots, chosen, ["id", "crop"], path_depth=0)
+    assert by_interview.count() == 6
+    by_plot = join_rosters(seeds, plots, chosen, ["id", "crop"], path_depth=1)
+    assert sorted((r.seed, r.place) for r in by_plot.collect()) == [("s1", "p1"), ("s2", "p1"), ("s3", "p2")]
