@@ -18,6 +18,7 @@ empty store, used by the reports and checks without writing anything.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +101,7 @@ class WarehouseRun:
     run_id: str = field(default_factory=new_run_id)
     outcomes: dict[str, JobOutcome] = field(default_factory=dict)
     bounded: bool | None = None
+    parallel_jobs: int = 4
     _parents: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -149,13 +151,31 @@ class WarehouseRun:
         return outcome
 
     def run_jobs(self, jobs: list[TableJob], stop_after: str | None = None) -> list[tuple[str, int | None]]:
-        report = []
-        for job in jobs:
-            outcome = self.run_job(job)
-            report.append((job.name, outcome.accepted))
-            if stop_after == job.name:
-                raise LoadInterrupted(f"stopped after {job.name}")
-        return report
+        """Run ``jobs`` (given in load order); rows added per job, in that order.
+
+        Jobs that read none of each other's tables run at the same time, each
+        submitting its own Spark jobs from a driver thread, so small catalog
+        loads and the five child tables overlap instead of queueing.  With
+        ``stop_after`` the jobs run one by one and the run stops right after
+        that job, as a crash would.
+        """
+        if stop_after is not None or self.parallel_jobs <= 1:
+            report = []
+            for job in jobs:
+                outcome = self.run_job(job)
+                report.append((job.name, outcome.accepted))
+                if stop_after == job.name:
+                    raise LoadInterrupted(f"stopped after {job.name}")
+            return report
+        accepted: dict[str, int | None] = {}
+        for layer in dependency_layers(jobs):
+            if len(layer) == 1:
+                outcomes = [self.run_job(layer[0])]
+            else:
+                with ThreadPoolExecutor(max_workers=min(self.parallel_jobs, len(layer))) as pool:
+                    outcomes = list(pool.map(self.run_job, layer))
+            accepted.update({job.name: o.accepted for job, o in zip(layer, outcomes)})
+        return [(job.name, accepted[job.name]) for job in jobs]
 
     def load_catalogs(self, stop_after: str | None = None) -> list[tuple[str, int | None]]:
         """Load the ten catalogs once; the mark set afterwards makes later calls no-ops."""
@@ -181,6 +201,26 @@ class WarehouseRun:
         return report
 
 
+def dependency_layers(jobs: list[TableJob]) -> list[list[TableJob]]:
+    """Split jobs given in load order into layers; a job follows every listed job writing a table it reads.
+
+    A job reads the catalogs its contract references and, for child tables,
+    its parent table.  Jobs in one layer are independent of each other.
+    """
+    writer = {job.contract.table: job.name for job in jobs}
+    level: dict[str, int] = {}
+    for job in jobs:
+        reads = {c.references[0] for c in job.contract.columns if c.references}
+        if job.contract.parent:
+            reads.add(job.contract.parent[0])
+        before = [level[writer[t]] for t in reads if t in writer and writer[t] in level and writer[t] != job.name]
+        level[job.name] = 1 + max(before, default=-1)
+    layers: list[list[TableJob]] = [[] for _ in range(1 + max(level.values(), default=-1))]
+    for job in jobs:
+        layers[level[job.name]].append(job)
+    return layers
+
+
 def first_run(spark: SparkSession, exports: Exports, config: SurveyConfig | None = None, jobs: list[TableJob] | None = None) -> WarehouseRun:
     """Plan a first full run on an empty store without writing: every job's frames, lazily.
 

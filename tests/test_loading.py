@@ -126,3 +126,19 @@ def test_quarantine_reasons(spark, sf001):
     assert accepted.where(F.col("IdMuniexp").isNull() | F.col("Area").isNull()).count() == 0
     header = run.outcomes[HEADER_JOB.name]
     assert header.refused_rows.where(F.array_contains("reasons", "null_required")).count() > 0
+
+
+def test_independent_jobs_share_a_layer_and_concurrent_load_matches_sequential(spark, sf0001):
+    from surco.plans.jobs import ALL_JOBS
+    from surco.plans.warehouse import dependency_layers
+
+    layers = [[j.name for j in layer] for layer in dependency_layers(ALL_JOBS)]
+    position = {name: i for i, layer in enumerate(layers) for name in layer}
+    assert position["dim_municipality"] > position["dim_department"]
+    assert position["interview_causes"] > position["interviews"] > position["dim_municipality"]
+    assert position["producers"] == position["interviews"]
+    assert sorted(n for layer in layers for n in layer) == sorted(j.name for j in ALL_JOBS)
+    exports = read_exports(spark, sf0001)
+    one = WarehouseRun(spark, exports, _store(spark), parallel_jobs=1).load_warehouse()
+    many = WarehouseRun(spark, exports, _store(spark), parallel_jobs=4).load_warehouse()
+    assert one == many
