@@ -210,10 +210,7 @@ def dependency_layers(jobs: list[TableJob]) -> list[list[TableJob]]:
     writer = {job.contract.table: job.name for job in jobs}
     level: dict[str, int] = {}
     for job in jobs:
-        reads = {c.references[0] for c in job.contract.columns if c.references}
-        if job.contract.parent:
-            reads.add(job.contract.parent[0])
-        before = [level[writer[t]] for t in reads if t in writer and writer[t] in level and writer[t] != job.name]
+        before = [level[writer[t]] for t in _reads(job) if t in writer and writer[t] in level]
         level[job.name] = 1 + max(before, default=-1)
     layers: list[list[TableJob]] = [[] for _ in range(1 + max(level.values(), default=-1))]
     for job in jobs:
@@ -221,6 +218,30 @@ def dependency_layers(jobs: list[TableJob]) -> list[list[TableJob]]:
     return layers
 
 
+def _reads(job: TableJob) -> set[str]:
+    reads = {c.references[0] for c in job.contract.columns if c.references}
+    if job.contract.parent:
+        reads.add(job.contract.parent[0])
+    reads.discard(job.contract.table)
+    return reads
+
+
+def jobs_needed(target: TableJob, jobs: list[TableJob] | None = None) -> list[TableJob]:
+    """``target`` and every job writing a table it reads, directly or through those jobs, in load order."""
+    jobs = jobs or ALL_JOBS
+    writer = {job.contract.table: job for job in jobs}
+    wanted = {target.name}
+    pending = [target]
+    while pending:
+        for table in _reads(pending.pop()):
+            job = writer.get(table)
+            if job is not None and job.name not in wanted:
+                wanted.add(job.name)
+                pending.append(job)
+    ordered = [job for job in jobs if job.name in wanted and job.name != target.name]
+    return [*ordered, target]
+
+
 def first_run(spark: SparkSession, exports: Exports, config: SurveyConfig | None = None, jobs: list[TableJob] | None = None) -> WarehouseRun:
     """Plan a first full run on an empty store without writing: every job's frames, lazily.
 

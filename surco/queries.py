@@ -29,7 +29,7 @@ from surco.plans.jobs import (
     SOWING_BY_PLOT_JOB,
 )
 from surco.plans.survey import CATEGORY_IDS, CURRENT_QUESTIONNAIRE, RESOURCE_KINDS, SurveyConfig
-from surco.plans.warehouse import LoadInterrupted, WarehouseRun, answered_log_rows, first_run
+from surco.plans.warehouse import LoadInterrupted, WarehouseRun, answered_log_rows, first_run, jobs_needed
 from surco.sources.catalogs import option_catalogs as cut_option_catalogs
 from surco.sources.catalogs import tagged_catalog
 from surco.sources.exports import read_exports, table_path, validate_export
@@ -46,16 +46,9 @@ def _first(spark: SparkSession, data_dir: str, jobs=None, config: SurveyConfig =
 
 
 def _job_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Rows a first run appends to one table: only that job and the jobs whose tables it reads are planned."""
     job = JOBS_BY_NAME[name]
-    if job in CATALOG_JOBS:
-        jobs = CATALOG_JOBS
-    elif job is PRODUCER_JOB:
-        jobs = [*CATALOG_JOBS, PRODUCER_JOB]
-    elif job is HEADER_JOB:
-        jobs = [*CATALOG_JOBS, HEADER_JOB]
-    else:
-        jobs = [*CATALOG_JOBS, HEADER_JOB, job]
-    return _first(spark, data_dir, jobs).outcomes[name].stored_rows
+    return _first(spark, data_dir, jobs_needed(job)).outcomes[name].stored_rows
 
 
 # -- table jobs (rows appended by a first run) -----------------------------------------
@@ -143,7 +136,7 @@ def sowing_plan(spark, data_dir):
 
 def sowing_plan_by_plot(spark, data_dir):
     """Expected sowing with each seed row tied to its own plot."""
-    run = _first(spark, data_dir, [*CATALOG_JOBS, HEADER_JOB, SOWING_BY_PLOT_JOB])
+    run = _first(spark, data_dir, jobs_needed(SOWING_BY_PLOT_JOB))
     return run.outcomes["sowing_plan_by_plot"].stored_rows
 
 
@@ -162,14 +155,9 @@ def answered_interview_log(spark, data_dir, now: _dt.datetime | None = None):
 
 
 def _tables(spark, data_dir, *names: str):
-    wanted = [JOBS_BY_NAME[n] for n in names]
-    jobs = list(CATALOG_JOBS)
-    if PRODUCER_JOB in wanted:
-        jobs.append(PRODUCER_JOB)
-    jobs.append(HEADER_JOB)
-    jobs += [j for j in CHILD_JOBS if j in wanted]
-    run = _first(spark, data_dir, jobs)
-    return run
+    """A planned first run of the named jobs and of the jobs whose tables they read."""
+    wanted = {job.name for n in names for job in jobs_needed(JOBS_BY_NAME[n])}
+    return _first(spark, data_dir, [job for job in ALL_JOBS if job.name in wanted])
 
 
 def expected_area_by_crop_place(spark, data_dir):
@@ -226,7 +214,7 @@ def package_seed_recipients(spark, data_dir):
 
 def producer_typology_counts(spark, data_dir):
     """Producers per department and typology."""
-    run = _first(spark, data_dir, [*CATALOG_JOBS, PRODUCER_JOB])
+    run = _first(spark, data_dir, jobs_needed(PRODUCER_JOB))
     return reports.producer_typology_counts(run.outcomes["producers"].stored_rows)
 
 
