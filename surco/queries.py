@@ -399,11 +399,25 @@ def load_warehouse(spark, data_dir, store_root: str | None = None, skip_catalogs
     return _report(spark, run.load_warehouse(skip_catalogs=skip_catalogs))
 
 
-def load_warehouse_to_database(spark, data_dir, url: str, options: dict | None = None, skip_catalogs: bool = False):
-    """Load all seventeen tables into the database at ``url`` through Spark's JDBC sink; rows appended per table."""
+def load_warehouse_to_database(
+    spark,
+    data_dir,
+    url: str,
+    options: dict | None = None,
+    skip_catalogs: bool = False,
+    read_partitions: int = 1,
+    text_key_cast: str | None = None,
+):
+    """Load all seventeen tables into the database at ``url`` through Spark's JDBC sink; rows appended per table.
+
+    ``read_partitions`` splits the reads of stored tables (for the insert-only
+    and parent checks) on their keys; ``text_key_cast`` is needed where the
+    database cannot order its text type.
+    """
     from surco.sources.jdbc_store import JdbcStore
 
-    run = WarehouseRun(spark, read_exports(spark, data_dir), JdbcStore(spark, url, options), CONFIG)
+    store = JdbcStore(spark, url, options, partitions=read_partitions, text_key_cast=text_key_cast)
+    run = WarehouseRun(spark, read_exports(spark, data_dir), store, CONFIG)
     return _report(spark, run.load_warehouse(skip_catalogs=skip_catalogs))
 
 
