@@ -142,3 +142,19 @@ def test_independent_jobs_share_a_layer_and_concurrent_load_matches_sequential(s
     one = WarehouseRun(spark, exports, _store(spark), parallel_jobs=1).load_warehouse()
     many = WarehouseRun(spark, exports, _store(spark), parallel_jobs=4).load_warehouse()
     assert one == many
+
+
+def test_table_jobs_do_not_depend_on_partitioning(spark, sf0001):
+    from surco import queries as q
+
+    def run(shuffle, split_bytes):
+        old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")}
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        try:
+            return {name: _rows(getattr(q, name)(spark, sf0001)) for name in ("producers", "interviews", "sowing_plan")}
+        finally:
+            for k, v in old.items():
+                spark.conf.set(k, v)
+
+    assert run(2, 128 * 1024 * 1024) == run(13, 16 * 1024)
