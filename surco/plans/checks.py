@@ -255,3 +255,17 @@ def header_key_copies(exports: Exports) -> DataFrame:
 
     rows = join_register(exports.responses.where(completed()), exports.interview_register)
     return rows.select(F.col("interview__id").alias("IdPortada"))
+
+
+# Reference SQL (DuckDB) for duplicate_interview_exports: copies, distinct whole rows, completed copies.
+DUPLICATE_EXPORT_ROWS = """
+WITH copies AS (
+    SELECT interview__id, COUNT(*) AS copies,
+           COUNT(*) FILTER (WHERE coalesce(resultado = 1, false) OR coalesce(resultadost = 1, false)) AS completed_copies
+    FROM responses GROUP BY interview__id HAVING COUNT(*) >= 2
+), variants AS (
+    SELECT interview__id, COUNT(*) AS variants FROM (SELECT DISTINCT * FROM responses) GROUP BY interview__id
+)
+SELECT c.interview__id, c.copies, v.variants, c.completed_copies
+FROM copies c JOIN variants v ON c.interview__id IS NOT DISTINCT FROM v.interview__id
+"""

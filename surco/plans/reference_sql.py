@@ -8,7 +8,9 @@ results on real data.  They describe a first run on an empty store.
 
 from __future__ import annotations
 
+from surco.plans.checks import DUPLICATE_EXPORT_ROWS
 from surco.plans.custom import VISIT_OUTCOME_ROWS
+from surco.plans.reports import PRODUCER_HISTORY_ROWS, PRODUCER_PLACES_ROWS
 from surco.plans.survey import CATEGORY_IDS, CURRENT_QUESTIONNAIRE
 
 Q = CURRENT_QUESTIONNAIRE
@@ -275,6 +277,9 @@ WHERE IdPortada IN (SELECT IdPortada FROM portada)
   AND {_fits("a", 4, 2)} AND {_fits("p", 4, 2)}"""
 
 REFERENCE_SQL = {
+    "producer_interview_history": PRODUCER_HISTORY_ROWS,
+    "producers_with_many_places": PRODUCER_PLACES_ROWS,
+    "duplicate_interview_exports": DUPLICATE_EXPORT_ROWS,
     "run_table_job": VISIT_OUTCOME_ROWS,
     "producers": PRODUCER_ROWS,
     "interviews": INTERVIEW_HEADERS,

@@ -257,3 +257,27 @@ def gps_quality_by_department(responses: DataFrame, department_repairs: dict) ->
     )
 
 
+
+
+# Reference SQL (DuckDB) for producer_interview_history: completed rows per folio.
+PRODUCER_HISTORY_ROWS = """
+SELECT folio,
+       COUNT(*) AS interviews,
+       COUNT(DISTINCT interview__id) AS distinct_interviews,
+       MIN(fecha_entr) AS first_seen,
+       MAX(fecha_entr) AS last_seen,
+       coalesce(list_sort(list_distinct(list(CAST(year(fecha_entr) AS INTEGER)) FILTER (WHERE fecha_entr IS NOT NULL))),
+                []::INTEGER[]) AS years
+FROM responses
+WHERE coalesce(resultado = 1, false) OR coalesce(resultadost = 1, false)
+GROUP BY folio
+"""
+
+# Reference SQL (DuckDB) for producers_with_many_places: places typed, null being a value.
+PRODUCER_PLACES_ROWS = """
+SELECT folio, COUNT(DISTINCT {'d': departamento, 'm': municipio}) AS places, COUNT(*) AS interviews
+FROM responses
+WHERE coalesce(resultado = 1, false) OR coalesce(resultadost = 1, false)
+GROUP BY folio
+HAVING COUNT(DISTINCT {'d': departamento, 'm': municipio}) >= 2
+"""

@@ -1,4 +1,6 @@
-"""The main table jobs against independent DuckDB SQL over the same exports."""
+"""Jobs and reports against independent DuckDB SQL over the same exports, on real and odd tables."""
+
+import os
 
 import pytest
 
@@ -7,10 +9,19 @@ from surco import queries as q
 from surco.plans.reference_sql import REFERENCE_SQL
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(q, name)(spark, sf001)
+# On the odd tables an interview can have exported copies that tie on every
+# ordering the jobs declare and differ elsewhere; the jobs then keep the most
+# complete copy, which the window ranking of the SQL does not pin down.  Only
+# queries whose SQL fixes every row are compared there.
+FIXED_ON_TIED_COPIES = {"run_table_job", "producer_interview_history", "producers_with_many_places", "duplicate_interview_exports"}
+CASES = [(name, "sf0.01") for name in sorted(REFERENCE_SQL)] + [(name, "odd") for name in sorted(REFERENCE_SQL) if name in FIXED_ON_TIED_COPIES]
+
+
+@pytest.mark.parametrize("name,scale", CASES)
+def test_job_matches_reference_sql(spark, data_root, scale, name):
+    data = os.path.join(data_root, scale)
+    df = getattr(q, name)(spark, data)
     rows = [tuple(r) for r in df.collect()]
-    cols, ref = duckdb_rows(sf001, REFERENCE_SQL[name])
+    cols, ref = duckdb_rows(data, REFERENCE_SQL[name])
     assert df.columns == cols
     assert multiset(rows) == multiset(ref), diff(rows, ref)
