@@ -269,3 +269,15 @@ WITH copies AS (
 SELECT c.interview__id, c.copies, v.variants, c.completed_copies
 FROM copies c JOIN variants v ON c.interview__id IS NOT DISTINCT FROM v.interview__id
 """
+
+# Reference SQL (DuckDB) for register_coverage: distinct ids in the export against the register.
+REGISTER_COVERAGE_ROWS = """
+WITH r AS (
+    SELECT interview__id AS id, bool_or(coalesce(resultado = 1, false) OR coalesce(resultadost = 1, false)) AS done
+    FROM responses GROUP BY interview__id
+), g AS (SELECT DISTINCT interviewid AS id FROM interview_register)
+SELECT 'completed_not_registered' AS measure, COUNT(*) AS ids FROM r WHERE done AND id NOT IN (SELECT id FROM g)
+UNION ALL SELECT 'registered_not_exported', COUNT(*) FROM g WHERE id NOT IN (SELECT id FROM r)
+UNION ALL SELECT 'exported_never_completed', COUNT(*) FROM r WHERE NOT done
+UNION ALL SELECT 'completed_and_registered', COUNT(*) FROM r WHERE done AND id IN (SELECT id FROM g)
+"""

@@ -8,9 +8,9 @@ results on real data.  They describe a first run on an empty store.
 
 from __future__ import annotations
 
-from surco.plans.checks import DUPLICATE_EXPORT_ROWS
+from surco.plans.checks import DUPLICATE_EXPORT_ROWS, REGISTER_COVERAGE_ROWS
 from surco.plans.custom import VISIT_OUTCOME_ROWS
-from surco.plans.reports import PRODUCER_HISTORY_ROWS, PRODUCER_PLACES_ROWS
+from surco.plans.reports import ANSWER_CONFLICT_ROWS, COMPLETION_BY_WEEK_ROWS, PRODUCER_HISTORY_ROWS, PRODUCER_PLACES_ROWS
 from surco.plans.survey import CATEGORY_IDS, CURRENT_QUESTIONNAIRE
 
 Q = CURRENT_QUESTIONNAIRE
@@ -280,6 +280,9 @@ REFERENCE_SQL = {
     "producer_interview_history": PRODUCER_HISTORY_ROWS,
     "producers_with_many_places": PRODUCER_PLACES_ROWS,
     "duplicate_interview_exports": DUPLICATE_EXPORT_ROWS,
+    "register_coverage": REGISTER_COVERAGE_ROWS,
+    "completion_rate_by_department_week": COMPLETION_BY_WEEK_ROWS,
+    "answer_version_conflicts": ANSWER_CONFLICT_ROWS,
     "run_table_job": VISIT_OUTCOME_ROWS,
     "producers": PRODUCER_ROWS,
     "interviews": INTERVIEW_HEADERS,

@@ -281,3 +281,42 @@ WHERE coalesce(resultado = 1, false) OR coalesce(resultadost = 1, false)
 GROUP BY folio
 HAVING COUNT(DISTINCT {'d': departamento, 'm': municipio}) >= 2
 """
+
+# Reference SQL (DuckDB) for completion_rate_by_department_week: each id placed by its latest export.
+COMPLETION_BY_WEEK_ROWS = """
+WITH ranked AS (
+    SELECT interview__id, departamento, fecha_entr,
+           row_number() OVER (PARTITION BY interview__id
+                              ORDER BY fecha_entr DESC NULLS LAST, departamento ASC NULLS LAST) AS rn
+    FROM responses
+), done AS (
+    SELECT interview__id, bool_or(coalesce(resultado = 1, false) OR coalesce(resultadost = 1, false)) AS c
+    FROM responses GROUP BY interview__id
+), ids AS (
+    SELECT r.departamento, r.fecha_entr, d.c FROM ranked r JOIN done d USING (interview__id) WHERE r.rn = 1
+)
+SELECT CAST(date_trunc('week', fecha_entr) AS DATE) AS week,
+       CASE WHEN departamento = 'PE�ASCO' THEN 'PEÑASCO' ELSE departamento END AS departamento,
+       COUNT(*) AS interviews,
+       COUNT(*) FILTER (WHERE c) AS completed,
+       CAST(COUNT(*) FILTER (WHERE c) AS DOUBLE) / COUNT(*) AS rate
+FROM ids
+GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB) for answer_version_conflicts: both answer versions of two questions.
+ANSWER_CONFLICT_ROWS = """
+WITH c AS (
+    SELECT * FROM responses WHERE coalesce(resultado = 1, false) OR coalesce(resultadost = 1, false)
+), p AS (
+    SELECT 'typology' AS pair, CAST(tipo_pro AS BIGINT) AS a, CAST(tipo_prost AS BIGINT) AS b FROM c
+    UNION ALL
+    SELECT 'respondent', CAST(dirigida AS BIGINT), CAST(dirigidast AS BIGINT) FROM c
+)
+SELECT pair,
+       CASE WHEN a IS NULL AND b IS NULL THEN 'both_null' WHEN b IS NULL THEN 'first_only'
+            WHEN a IS NULL THEN 'second_only' WHEN a = b THEN 'agree' ELSE 'conflict' END AS outcome,
+       COUNT(*) AS rows
+FROM p
+GROUP BY ALL
+"""

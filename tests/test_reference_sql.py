@@ -13,7 +13,15 @@ from surco.plans.reference_sql import REFERENCE_SQL
 # ordering the jobs declare and differ elsewhere; the jobs then keep the most
 # complete copy, which the window ranking of the SQL does not pin down.  Only
 # queries whose SQL fixes every row are compared there.
-FIXED_ON_TIED_COPIES = {"run_table_job", "producer_interview_history", "producers_with_many_places", "duplicate_interview_exports"}
+FIXED_ON_TIED_COPIES = {
+    "run_table_job",
+    "producer_interview_history",
+    "producers_with_many_places",
+    "duplicate_interview_exports",
+    "register_coverage",
+    "completion_rate_by_department_week",
+    "answer_version_conflicts",
+}
 CASES = [(name, "sf0.01") for name in sorted(REFERENCE_SQL)] + [(name, "odd") for name in sorted(REFERENCE_SQL) if name in FIXED_ON_TIED_COPIES]
 
 
