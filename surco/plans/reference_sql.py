@@ -276,7 +276,27 @@ WHERE IdPortada IN (SELECT IdPortada FROM portada)
   AND CAST(IdSemilla AS VARCHAR) IN (SELECT code FROM code_lists WHERE catalog = 'seed')
   AND {_fits("a", 4, 2)} AND {_fits("p", 4, 2)}"""
 
+# Declared plot counts of expected crops against the plot rows each crop's roster exported.
+PLOT_COUNT_MISMATCHES = f"""
+WITH expected AS (
+  SELECT DISTINCT interview__id, g AS crop,
+         CAST(CASE g WHEN 1 THEN num_expl_agricm WHEN 2 THEN num_expl_agricf
+                     WHEN 3 THEN num_expl_agrics WHEN 4 THEN num_expl_agrica END AS INTEGER) AS declared
+  FROM (SELECT *, unnest({_list("expec")}) AS g FROM responses WHERE {COMPLETED})
+  WHERE g BETWEEN 1 AND 4
+), plots AS (
+  SELECT 1 AS crop, interview__id, COUNT(*) AS n FROM rmaiz GROUP BY interview__id
+  UNION ALL SELECT 2, interview__id, COUNT(*) FROM rfrijol GROUP BY interview__id
+  UNION ALL SELECT 3, interview__id, COUNT(*) FROM rsorgo GROUP BY interview__id
+  UNION ALL SELECT 4, interview__id, COUNT(*) FROM rarroz GROUP BY interview__id
+)
+SELECT e.interview__id, e.crop, e.declared, coalesce(p.n, 0) AS plot_rows
+FROM expected e LEFT JOIN plots p ON p.crop = e.crop AND p.interview__id = e.interview__id
+WHERE e.declared IS NULL OR e.declared <> coalesce(p.n, 0)
+"""
+
 REFERENCE_SQL = {
+    "roster_plot_count_mismatch": PLOT_COUNT_MISMATCHES,
     "producer_interview_history": PRODUCER_HISTORY_ROWS,
     "producers_with_many_places": PRODUCER_PLACES_ROWS,
     "duplicate_interview_exports": DUPLICATE_EXPORT_ROWS,

@@ -21,6 +21,7 @@ FIXED_ON_TIED_COPIES = {
     "register_coverage",
     "completion_rate_by_department_week",
     "answer_version_conflicts",
+    "roster_plot_count_mismatch",
 }
 CASES = [(name, "sf0.01") for name in sorted(REFERENCE_SQL)] + [(name, "odd") for name in sorted(REFERENCE_SQL) if name in FIXED_ON_TIED_COPIES]
 
