@@ -295,7 +295,35 @@ FROM expected e LEFT JOIN plots p ON p.crop = e.crop AND p.interview__id = e.int
 WHERE e.declared IS NULL OR e.declared <> coalesce(p.n, 0)
 """
 
+# Roster rows that no sowing row can use, counted per roster table and reason.
+ORPHAN_ROSTER_COUNTS = f"""
+WITH rosters AS (
+  SELECT 'rmaiz' AS tbl, 1 AS crop, interview__id FROM rmaiz
+  UNION ALL SELECT 'rsemillam', 1, interview__id FROM rsemillam
+  UNION ALL SELECT 'rfrijol', 2, interview__id FROM rfrijol
+  UNION ALL SELECT 'rsemillaf', 2, interview__id FROM rsemillaf
+  UNION ALL SELECT 'rsorgo', 3, interview__id FROM rsorgo
+  UNION ALL SELECT 'rsemillas', 3, interview__id FROM rsemillas
+  UNION ALL SELECT 'rarroz', 4, interview__id FROM rarroz
+  UNION ALL SELECT 'rsemillaa', 4, interview__id FROM rsemillaa
+), done AS (
+  SELECT DISTINCT interview__id FROM responses WHERE {COMPLETED}
+), expected AS (
+  SELECT DISTINCT interview__id, g AS crop FROM (SELECT interview__id, unnest({_list("expec")}) AS g FROM responses)
+  WHERE g IS NOT NULL
+), tagged AS (
+  SELECT r.tbl,
+         CASE WHEN d.interview__id IS NULL THEN 'no_completed_interview'
+              WHEN e.interview__id IS NULL THEN 'crop_not_expected' END AS reason
+  FROM rosters r
+  LEFT JOIN done d ON d.interview__id = r.interview__id
+  LEFT JOIN expected e ON e.interview__id = r.interview__id AND e.crop = r.crop
+)
+SELECT tbl, reason, COUNT(*) AS rows FROM tagged WHERE reason IS NOT NULL GROUP BY tbl, reason
+"""
+
 REFERENCE_SQL = {
+    "orphan_roster_rows": ORPHAN_ROSTER_COUNTS,
     "roster_plot_count_mismatch": PLOT_COUNT_MISMATCHES,
     "producer_interview_history": PRODUCER_HISTORY_ROWS,
     "producers_with_many_places": PRODUCER_PLACES_ROWS,
