@@ -322,7 +322,33 @@ WITH rosters AS (
 SELECT tbl, reason, COUNT(*) AS rows FROM tagged WHERE reason IS NOT NULL GROUP BY tbl, reason
 """
 
+# Credit sources among the interviews stored in the funding table.
+CREDIT_SOURCE_SHARE_ROWS = f"""
+WITH f AS (SELECT * FROM ({FUNDING_ROWS}) x)
+SELECT IdOrigenCredito,
+       COUNT(DISTINCT IdPortada) AS interviews,
+       CAST(COUNT(DISTINCT IdPortada) AS DOUBLE) / (SELECT COUNT(DISTINCT IdPortada) FROM f) AS share,
+       COUNT(DISTINCT IdPortada) FILTER (WHERE SolicitoCredito) AS solicited
+FROM f
+GROUP BY IdOrigenCredito
+"""
+
+# Remittance receivers per sending country and band, each interview once.
+REMITTANCE_ROWS = f"""
+WITH f AS (SELECT * FROM ({FUNDING_ROWS}) x WHERE RecibeRemesa),
+a AS (SELECT IdPais, IdIntervalo, COUNT(DISTINCT IdPortada) AS interviews FROM f GROUP BY IdPais, IdIntervalo),
+b AS (
+  SELECT IdPais, IdIntervalo, CAST(SUM(InversionCredito) AS DECIMAL(20,2)) AS investment
+  FROM (SELECT DISTINCT IdPais, IdIntervalo, IdPortada, InversionCredito FROM f) d
+  GROUP BY IdPais, IdIntervalo
+)
+SELECT a.IdPais, a.IdIntervalo, a.interviews, b.investment
+FROM a JOIN b ON a.IdPais IS NOT DISTINCT FROM b.IdPais AND a.IdIntervalo IS NOT DISTINCT FROM b.IdIntervalo
+"""
+
 REFERENCE_SQL = {
+    "credit_source_shares": CREDIT_SOURCE_SHARE_ROWS,
+    "remittance_by_country_band": REMITTANCE_ROWS,
     "orphan_roster_rows": ORPHAN_ROSTER_COUNTS,
     "roster_plot_count_mismatch": PLOT_COUNT_MISMATCHES,
     "producer_interview_history": PRODUCER_HISTORY_ROWS,
