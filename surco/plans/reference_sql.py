@@ -346,7 +346,30 @@ SELECT a.IdPais, a.IdIntervalo, a.interviews, b.investment
 FROM a JOIN b ON a.IdPais IS NOT DISTINCT FROM b.IdPais AND a.IdIntervalo IS NOT DISTINCT FROM b.IdIntervalo
 """
 
+# Answer codes missing from their question's code list, over every export row.
+_MULTI = [("resul", "cause"), ("insumos", "input"), ("practicas", "practice"), ("equipo_y_maquinaria", "machine"),
+          ("otros_robros", "activity"), ("lcredito", "credit_source"), ("tipo_cul", "crop"), ("expec", "crop")]
+_SCALAR = [("pais", "country"), ("porc_rem", "remittance_band")]
+_OPTION_LISTS = ["cause", "input", "practice", "machine", "activity", "country"]
+UNKNOWN_CODE_COUNTS = (
+    "WITH ans AS (\n  "
+    + "\n  UNION ALL ".join(
+        [f"SELECT '{q}' AS question, '{lst}' AS list, unnest({_list(q)}) AS code FROM responses" for q, lst in _MULTI]
+        + [f"SELECT '{q}', '{lst}', {q} FROM responses" for q, lst in _SCALAR]
+    )
+    + "\n), lists AS (\n  "
+    + "\n  UNION ALL ".join(
+        [f"SELECT '{lst}' AS list, value AS code FROM category_options WHERE questionnaireid = '{Q}' AND categoriesid = '{C[lst]}'"
+         for lst in _OPTION_LISTS]
+        + ["SELECT catalog, TRY_CAST(code AS INTEGER) FROM code_lists WHERE catalog IN ('credit_source', 'remittance_band', 'crop')"]
+    )
+    + "\n)\nSELECT question, code, COUNT(*) AS occurrences FROM ans\n"
+    + "WHERE code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM lists l WHERE l.list = ans.list AND l.code = ans.code)\n"
+    + "GROUP BY question, code\n"
+)
+
 REFERENCE_SQL = {
+    "unknown_option_codes": UNKNOWN_CODE_COUNTS,
     "credit_source_shares": CREDIT_SOURCE_SHARE_ROWS,
     "remittance_by_country_band": REMITTANCE_ROWS,
     "orphan_roster_rows": ORPHAN_ROSTER_COUNTS,

@@ -23,6 +23,7 @@ FIXED_ON_TIED_COPIES = {
     "answer_version_conflicts",
     "roster_plot_count_mismatch",
     "orphan_roster_rows",
+    "unknown_option_codes",
 }
 CASES = [(name, "sf0.01") for name in sorted(REFERENCE_SQL)] + [(name, "odd") for name in sorted(REFERENCE_SQL) if name in FIXED_ON_TIED_COPIES]
 
