@@ -368,7 +368,26 @@ UNKNOWN_CODE_COUNTS = (
     + "GROUP BY question, code\n"
 )
 
+# Options chosen in multi-select answers of completed rows, with their labels.
+ANSWER_FREQUENCY_ROWS = (
+    f"WITH c AS (SELECT row_number() OVER () AS rid, * FROM responses WHERE {COMPLETED}),\nans AS (\n  "
+    + "\n  UNION ALL ".join(
+        f"SELECT rid, '{q}' AS question, '{lst}' AS list, unnest({_list(q)}) AS code FROM c" for q, lst in _MULTI
+    )
+    + "\n), lists AS (\n  "
+    + "\n  UNION ALL ".join(
+        [f"SELECT '{lst}' AS list, value AS code, text AS label FROM category_options "
+         f"WHERE questionnaireid = '{Q}' AND categoriesid = '{C[lst]}'" for lst in _OPTION_LISTS]
+        + ["SELECT catalog, TRY_CAST(code AS INTEGER), label FROM code_lists WHERE catalog IN ('credit_source', 'remittance_band', 'crop')"]
+    )
+    + "\n), counted AS (\n"
+    + "  SELECT question, list, code, COUNT(DISTINCT rid) AS choosers, COUNT(*) AS mentions FROM ans\n"
+    + "  WHERE code IS NOT NULL GROUP BY question, list, code\n)\n"
+    + "SELECT question, c.code, label, choosers, mentions FROM counted c JOIN lists l ON l.list = c.list AND l.code = c.code\n"
+)
+
 REFERENCE_SQL = {
+    "answer_frequencies": ANSWER_FREQUENCY_ROWS,
     "unknown_option_codes": UNKNOWN_CODE_COUNTS,
     "credit_source_shares": CREDIT_SOURCE_SHARE_ROWS,
     "remittance_by_country_band": REMITTANCE_ROWS,

@@ -24,6 +24,7 @@ FIXED_ON_TIED_COPIES = {
     "roster_plot_count_mismatch",
     "orphan_roster_rows",
     "unknown_option_codes",
+    "answer_frequencies",
 }
 CASES = [(name, "sf0.01") for name in sorted(REFERENCE_SQL)] + [(name, "odd") for name in sorted(REFERENCE_SQL) if name in FIXED_ON_TIED_COPIES]
 
