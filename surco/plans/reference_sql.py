@@ -386,7 +386,42 @@ ANSWER_FREQUENCY_ROWS = (
     + "SELECT question, c.code, label, choosers, mentions FROM counted c JOIN lists l ON l.list = c.list AND l.code = c.code\n"
 )
 
+# Headline estimate over the sowing rows of a first run.
+EXPECTED_AREA_ROWS = f"""
+SELECT IdGrano, IdDeptoexp, IdEpoca,
+       CAST(SUM(Area) AS DECIMAL(16,2)) AS area, CAST(SUM(Produccion) AS DECIMAL(16,2)) AS production,
+       COUNT(*) AS rows, COUNT(DISTINCT IdPortada) AS interviews
+FROM ({SOWING_PLAN_ROWS}) s
+GROUP BY IdGrano, IdDeptoexp, IdEpoca
+"""
+
+# Area per canonical seed with its share of the crop's area.
+SEED_MIX_ROWS = f"""
+WITH per_seed AS (
+  SELECT IdGrano, IdSemilla, CAST(SUM(Area) AS DECIMAL(16,2)) AS area FROM ({SOWING_PLAN_ROWS}) s GROUP BY IdGrano, IdSemilla
+)
+SELECT IdGrano, IdSemilla, area,
+       CASE WHEN SUM(area) OVER (PARTITION BY IdGrano) <> 0
+            THEN CAST(area AS DOUBLE) / CAST(SUM(area) OVER (PARTITION BY IdGrano) AS DOUBLE) END AS share
+FROM per_seed
+"""
+
+# Production per unit area by crop and season, over rows with an area and a production.
+YIELD_ROWS = f"""
+WITH s AS MATERIALIZED ({SOWING_PLAN_ROWS}),
+agg AS (
+  SELECT IdGrano, IdEpoca, CAST(SUM(Area) AS DECIMAL(16,2)) AS area, CAST(SUM(Produccion) AS DECIMAL(16,2)) AS production,
+         COUNT(*) AS rows
+  FROM s WHERE Area > 0 AND Produccion IS NOT NULL
+  GROUP BY IdGrano, IdEpoca
+)
+SELECT IdGrano, IdEpoca, area, production, CAST(production AS DOUBLE) / CAST(area AS DOUBLE) AS yield, rows FROM agg
+"""
+
 REFERENCE_SQL = {
+    "expected_area_by_crop_place": EXPECTED_AREA_ROWS,
+    "seed_mix_by_crop": SEED_MIX_ROWS,
+    "yield_by_crop_season": YIELD_ROWS,
     "answer_frequencies": ANSWER_FREQUENCY_ROWS,
     "unknown_option_codes": UNKNOWN_CODE_COUNTS,
     "credit_source_shares": CREDIT_SOURCE_SHARE_ROWS,
