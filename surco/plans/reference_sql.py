@@ -418,7 +418,24 @@ agg AS (
 SELECT IdGrano, IdEpoca, area, production, CAST(production AS DOUBLE) / CAST(area AS DOUBLE) AS yield, rows FROM agg
 """
 
+# Producers per department and typology.
+TYPOLOGY_COUNTS = f"""
+SELECT IdDepto, TipologiaProd, COUNT(*) AS producers FROM ({PRODUCER_ROWS}) p GROUP BY IdDepto, TipologiaProd
+"""
+
+# Share of each department's headers using each input, machine or practice.
+ADOPTION_RATES = f"""
+WITH h AS MATERIALIZED (SELECT IdPortada, IdDeptoexplt AS IdDepto FROM ({INTERVIEW_HEADERS}) x),
+r AS MATERIALIZED ({RESOURCE_ROWS}),
+per AS (SELECT IdDepto, COUNT(*) AS headers FROM h GROUP BY IdDepto),
+u AS (SELECT h.IdDepto, r.IdInsPracMaq, COUNT(DISTINCT r.IdPortada) AS users FROM r JOIN h USING (IdPortada) GROUP BY h.IdDepto, r.IdInsPracMaq)
+SELECT u.IdDepto, u.IdInsPracMaq, u.users, per.headers, CAST(u.users AS DOUBLE) / per.headers AS rate
+FROM u JOIN per ON u.IdDepto = per.IdDepto
+"""
+
 REFERENCE_SQL = {
+    "producer_typology_counts": TYPOLOGY_COUNTS,
+    "resource_adoption_rates": ADOPTION_RATES,
     "expected_area_by_crop_place": EXPECTED_AREA_ROWS,
     "seed_mix_by_crop": SEED_MIX_ROWS,
     "yield_by_crop_season": YIELD_ROWS,

@@ -25,6 +25,8 @@ FIXED_ON_TIED_COPIES = {
     "orphan_roster_rows",
     "unknown_option_codes",
     "answer_frequencies",
+    "producers",
+    "producer_typology_counts",
 }
 CASES = [(name, "sf0.01") for name in sorted(REFERENCE_SQL)] + [(name, "odd") for name in sorted(REFERENCE_SQL) if name in FIXED_ON_TIED_COPIES]
 
