@@ -433,7 +433,43 @@ SELECT u.IdDepto, u.IdInsPracMaq, u.users, per.headers, CAST(u.users AS DOUBLE)
 FROM u JOIN per ON u.IdDepto = per.IdDepto
 """
 
+# Expected against last cycle's area per crop and interview department.
+AREA_CHANGE_ROWS = f"""
+WITH h AS MATERIALIZED (SELECT IdPortada, IdDeptoexplt AS IdDepto FROM ({INTERVIEW_HEADERS}) x),
+s AS MATERIALIZED ({SOWING_PLAN_ROWS}),
+c AS MATERIALIZED ({PREVIOUS_CYCLE_AREAS}),
+e AS (SELECT s.IdGrano, h.IdDepto, SUM(s.Area) AS expected FROM s JOIN h USING (IdPortada) GROUP BY s.IdGrano, h.IdDepto),
+p AS (SELECT c.IdGrano, h.IdDepto, SUM(c.AreaCicloAnt) AS previous FROM c JOIN h USING (IdPortada) GROUP BY c.IdGrano, h.IdDepto),
+b AS (
+  SELECT coalesce(e.IdGrano, p.IdGrano) AS IdGrano, coalesce(e.IdDepto, p.IdDepto) AS IdDepto,
+         CAST(coalesce(e.expected, 0) AS DECIMAL(16,2)) AS expected, CAST(coalesce(p.previous, 0) AS DECIMAL(16,2)) AS previous
+  FROM e FULL OUTER JOIN p ON e.IdGrano = p.IdGrano AND e.IdDepto = p.IdDepto
+)
+SELECT IdGrano, IdDepto, expected, previous,
+       CASE WHEN previous <> 0 THEN CAST(expected AS DOUBLE) / CAST(previous AS DOUBLE) - 1 END AS change
+FROM b
+"""
+
+# Seed-package answers and planned package sowing per department.
+PACKAGE_RECIPIENT_ROWS = f"""
+WITH h AS MATERIALIZED ({INTERVIEW_HEADERS}),
+s AS MATERIALIZED ({SOWING_PLAN_ROWS}),
+per AS (
+  SELECT IdDeptoexplt AS IdDepto, COUNT(*) AS headers, COUNT(*) FILTER (WHERE Recibepqtmag) AS said_yes
+  FROM h GROUP BY IdDeptoexplt
+),
+pkg AS (
+  SELECT h.IdDeptoexplt AS IdDepto, COUNT(DISTINCT s.IdPortada) AS n, SUM(s.Area) AS area
+  FROM s JOIN h USING (IdPortada) WHERE s.IdSemilla IN (120, 121) GROUP BY h.IdDeptoexplt
+)
+SELECT per.IdDepto, per.headers, per.said_yes, coalesce(pkg.n, 0) AS with_package_rows,
+       CAST(coalesce(pkg.area, 0) AS DECIMAL(16,2)) AS package_area
+FROM per LEFT JOIN pkg ON per.IdDepto = pkg.IdDepto
+"""
+
 REFERENCE_SQL = {
+    "expected_vs_previous_area": AREA_CHANGE_ROWS,
+    "package_seed_recipients": PACKAGE_RECIPIENT_ROWS,
     "producer_typology_counts": TYPOLOGY_COUNTS,
     "resource_adoption_rates": ADOPTION_RATES,
     "expected_area_by_crop_place": EXPECTED_AREA_ROWS,
