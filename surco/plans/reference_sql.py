@@ -11,7 +11,7 @@ from __future__ import annotations
 from surco.plans.checks import DUPLICATE_EXPORT_ROWS, REGISTER_COVERAGE_ROWS
 from surco.plans.custom import VISIT_OUTCOME_ROWS
 from surco.plans.reports import ANSWER_CONFLICT_ROWS, COMPLETION_BY_WEEK_ROWS, PRODUCER_HISTORY_ROWS, PRODUCER_PLACES_ROWS
-from surco.plans.survey import CATEGORY_IDS, CURRENT_QUESTIONNAIRE
+from surco.plans.survey import CATEGORY_IDS, CAUSE_GROUPS, CAUSE_OTHER, CURRENT_QUESTIONNAIRE
 
 Q = CURRENT_QUESTIONNAIRE
 C = CATEGORY_IDS
@@ -467,7 +467,37 @@ SELECT per.IdDepto, per.headers, per.said_yes, coalesce(pkg.n, 0) AS with_packag
 FROM per LEFT JOIN pkg ON per.IdDepto = pkg.IdDepto
 """
 
+def _quoted(labels) -> str:
+    return ", ".join("'" + label.replace("'", "''") + "'" for label in labels)
+
+
+_CAUSE_TYPE = (
+    "CASE "
+    + " ".join(f"WHEN text IN ({_quoted(labels)}) THEN '{group}'" for group, labels in CAUSE_GROUPS.items())
+    + f" ELSE '{CAUSE_OTHER}' END"
+)
+
+# The cause catalog a first run stores: current-questionnaire causes with their group.
+CAUSE_CATALOG_ROWS = f"""
+SELECT value AS IdCausa, text AS Causa, {_CAUSE_TYPE} AS TipoCausa
+FROM category_options
+WHERE questionnaireid = '{Q}' AND categoriesid = '{C["cause"]}'
+  AND value IS NOT NULL AND text IS NOT NULL AND length(text) <= 250
+"""
+
+# Interviews and cause mentions per department and cause group.
+CAUSE_GROUP_ROWS = f"""
+WITH cs AS MATERIALIZED ({CHOSEN_CAUSES}),
+cat AS MATERIALIZED ({CAUSE_CATALOG_ROWS}),
+h AS MATERIALIZED (SELECT IdPortada, IdDeptoexplt AS IdDepto FROM ({INTERVIEW_HEADERS}) x)
+SELECT h.IdDepto, cat.TipoCausa, COUNT(DISTINCT cs.IdPortada) AS interviews, COUNT(*) AS mentions
+FROM cs JOIN cat ON cs.IdCausa = cat.IdCausa JOIN h ON h.IdPortada = cs.IdPortada
+GROUP BY h.IdDepto, cat.TipoCausa
+"""
+
 REFERENCE_SQL = {
+    "dim_cause": CAUSE_CATALOG_ROWS,
+    "cause_group_counts": CAUSE_GROUP_ROWS,
     "expected_vs_previous_area": AREA_CHANGE_ROWS,
     "package_seed_recipients": PACKAGE_RECIPIENT_ROWS,
     "producer_typology_counts": TYPOLOGY_COUNTS,

@@ -27,6 +27,7 @@ FIXED_ON_TIED_COPIES = {
     "answer_frequencies",
     "producers",
     "producer_typology_counts",
+    "dim_cause",
 }
 CASES = [(name, "sf0.01") for name in sorted(REFERENCE_SQL)] + [(name, "odd") for name in sorted(REFERENCE_SQL) if name in FIXED_ON_TIED_COPIES]
 
