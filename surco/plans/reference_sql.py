@@ -495,7 +495,53 @@ FROM cs JOIN cat ON cs.IdCausa = cat.IdCausa JOIN h ON h.IdPortada = cs.IdPortad
 GROUP BY h.IdDepto, cat.TipoCausa
 """
 
+# Catalogs cut from the option store (current questionnaire), as a first run stores them.
+DEPARTMENT_ROWS = f"""
+SELECT value AS IdDepto, text AS Departamento FROM category_options
+WHERE questionnaireid = '{Q}' AND categoriesid = '{C["department"]}' AND value IS NOT NULL
+  AND (text IS NULL OR length(text) <= 255)
+"""
+MUNICIPALITY_ROWS = f"""
+SELECT value AS IdMunicipio, {MUN_FIX.replace("r.municipio", "text")} AS Municipio, parentvalue AS IdDepto
+FROM category_options
+WHERE questionnaireid = '{Q}' AND categoriesid = '{C["municipality"]}' AND value IS NOT NULL AND text IS NOT NULL
+  AND length(text) <= 255 AND parentvalue IS NOT NULL
+  AND parentvalue IN (SELECT value FROM category_options
+                      WHERE questionnaireid = '{Q}' AND categoriesid = '{C["department"]}' AND value IS NOT NULL
+                        AND (text IS NULL OR length(text) <= 255))
+"""
+COUNTRY_ROWS = f"""
+SELECT value AS IdPais, text AS Pais FROM category_options
+WHERE questionnaireid = '{Q}' AND categoriesid = '{C["country"]}' AND value IS NOT NULL
+  AND (text IS NULL OR length(text) <= 100)
+"""
+
+
+def _static_rows(catalog: str, key: str, label: str, limit: int, label_required: bool, kind: str | None = None) -> str:
+    """A static catalog from code_lists: integer codes, labels unchanged, contract limits applied."""
+    kind_col = f", kind AS {kind}" if kind else ""
+    kind_ok = f" AND (kind IS NULL OR length(kind) <= 50)" if kind else ""
+    label_ok = f"label IS NOT NULL AND length(label) <= {limit}" if label_required else f"(label IS NULL OR length(label) <= {limit})"
+    return (
+        f"SELECT CAST(code AS INTEGER) AS {key}, label AS {label}{kind_col} FROM code_lists "
+        f"WHERE catalog = '{catalog}' AND {label_ok}{kind_ok}"
+    )
+
+
+STATIC_CATALOG_ROWS = {
+    "dim_resource": _static_rows("resource", "IdInsPracMaq", "InsPracMaq", 500, True, kind="Tipo"),
+    "dim_remittance_band": _static_rows("remittance_band", "IdIntervalo", "Intervalo", 50, True),
+    "dim_credit_source": _static_rows("credit_source", "IdOrigenCredito", "NombOrigen", 100, True),
+    "dim_season": _static_rows("season", "IdEpoca", "Epoca", 50, False),
+    "dim_seed": _static_rows("seed", "Idsemilla", "Semilla", 50, False),
+    "dim_crop": _static_rows("crop", "IdGrano", "Grano", 50, False),
+}
+
 REFERENCE_SQL = {
+    "dim_department": DEPARTMENT_ROWS,
+    "dim_municipality": MUNICIPALITY_ROWS,
+    "dim_country": COUNTRY_ROWS,
+    **STATIC_CATALOG_ROWS,
     "dim_cause": CAUSE_CATALOG_ROWS,
     "cause_group_counts": CAUSE_GROUP_ROWS,
     "expected_vs_previous_area": AREA_CHANGE_ROWS,

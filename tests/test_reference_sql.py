@@ -28,6 +28,15 @@ FIXED_ON_TIED_COPIES = {
     "producers",
     "producer_typology_counts",
     "dim_cause",
+    "dim_department",
+    "dim_municipality",
+    "dim_country",
+    "dim_resource",
+    "dim_remittance_band",
+    "dim_credit_source",
+    "dim_season",
+    "dim_seed",
+    "dim_crop",
 }
 CASES = [(name, "sf0.01") for name in sorted(REFERENCE_SQL)] + [(name, "odd") for name in sorted(REFERENCE_SQL) if name in FIXED_ON_TIED_COPIES]
 
