@@ -11,7 +11,7 @@ from __future__ import annotations
 from surco.plans.checks import DUPLICATE_EXPORT_ROWS, REGISTER_COVERAGE_ROWS
 from surco.plans.custom import VISIT_OUTCOME_ROWS
 from surco.plans.reports import ANSWER_CONFLICT_ROWS, COMPLETION_BY_WEEK_ROWS, PRODUCER_HISTORY_ROWS, PRODUCER_PLACES_ROWS
-from surco.plans.survey import CATEGORY_IDS, CAUSE_GROUPS, CAUSE_OTHER, CURRENT_QUESTIONNAIRE
+from surco.plans.survey import CATEGORY_IDS, CAUSE_GROUPS, CAUSE_OTHER, CURRENT_QUESTIONNAIRE, RESOURCE_KINDS
 
 Q = CURRENT_QUESTIONNAIRE
 C = CATEGORY_IDS
@@ -537,7 +537,62 @@ STATIC_CATALOG_ROWS = {
     "dim_crop": _static_rows("crop", "IdGrano", "Grano", 50, False),
 }
 
+_MUN_TEXT = MUN_FIX.replace("r.municipio", "text")
+_DEP_TYPED = DEP_FIX.replace("r.departamento", "departamento")
+_MUN_TYPED = MUN_FIX.replace("r.municipio", "municipio")
+
+# Municipality names listed under two or more departments, with the completed rows typing them.
+AMBIGUOUS_NAME_ROWS = f"""
+WITH muns AS (
+  SELECT {_MUN_TEXT} AS name, parentvalue FROM category_options
+  WHERE questionnaireid = '{Q}' AND categoriesid = '{C["municipality"]}'
+), shared AS (
+  SELECT name, list_sort(list_distinct(list(parentvalue) FILTER (WHERE parentvalue IS NOT NULL))) AS departments
+  FROM muns GROUP BY name
+), typed AS (
+  SELECT {_MUN_TYPED} AS name, COUNT(*) AS n FROM responses WHERE {COMPLETED} GROUP BY 1
+)
+SELECT s.name, s.departments, coalesce(t.n, 0) AS interviews
+FROM shared s LEFT JOIN typed t ON t.name = s.name
+WHERE len(s.departments) >= 2
+"""
+
+# Typed place names of completed rows with no option of that exact text.
+UNMATCHED_PLACE_ROWS = f"""
+WITH c AS (SELECT * FROM responses WHERE {COMPLETED}),
+typed AS (
+  SELECT 'departamento' AS field, {_DEP_TYPED} AS value FROM c
+  UNION ALL SELECT 'municipio', {_MUN_TYPED} FROM c
+), known AS (
+  SELECT 'departamento' AS field, text AS value FROM category_options
+  WHERE questionnaireid = '{Q}' AND categoriesid = '{C["department"]}'
+  UNION ALL SELECT 'municipio', {_MUN_TEXT} FROM category_options
+  WHERE questionnaireid = '{Q}' AND categoriesid = '{C["municipality"]}'
+)
+SELECT field, value, COUNT(*) AS rows FROM typed t
+WHERE value IS NULL OR NOT EXISTS (SELECT 1 FROM known k WHERE k.field = t.field AND k.value = t.value)
+GROUP BY field, value
+"""
+
+# Named code lists cut from the option store in one pass; a null questionnaire matches all.
+_SCOPES = [(n, Q) for n in ["department", "municipality", "country", "cause", "input", "machine", "practice"]] + [("activity", None)]
+OPTION_CATALOG_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS name, questionnaireid, value, text, parentvalue FROM category_options WHERE categoriesid = '{C[name]}'"
+    + (f" AND questionnaireid = '{q}'" if q else "")
+    for name, q in _SCOPES
+)
+
+# Input, machine and practice options of the current questionnaire, tagged by kind.
+TAGGED_RESOURCE_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{tag}' AS tipo, value, text FROM category_options WHERE questionnaireid = '{Q}' AND categoriesid = '{C[cat]}'"
+    for tag, _, cat in RESOURCE_KINDS
+)
+
 REFERENCE_SQL = {
+    "ambiguous_municipality_names": AMBIGUOUS_NAME_ROWS,
+    "unmatched_place_names": UNMATCHED_PLACE_ROWS,
+    "option_catalogs": OPTION_CATALOG_ROWS,
+    "tagged_resource_options": TAGGED_RESOURCE_ROWS,
     "dim_department": DEPARTMENT_ROWS,
     "dim_municipality": MUNICIPALITY_ROWS,
     "dim_country": COUNTRY_ROWS,

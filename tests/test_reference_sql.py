@@ -37,6 +37,10 @@ FIXED_ON_TIED_COPIES = {
     "dim_season",
     "dim_seed",
     "dim_crop",
+    "ambiguous_municipality_names",
+    "unmatched_place_names",
+    "option_catalogs",
+    "tagged_resource_options",
 }
 CASES = [(name, "sf0.01") for name in sorted(REFERENCE_SQL)] + [(name, "odd") for name in sorted(REFERENCE_SQL) if name in FIXED_ON_TIED_COPIES]
 
