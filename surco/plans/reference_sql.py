@@ -588,7 +588,20 @@ TAGGED_RESOURCE_ROWS = "\nUNION ALL\n".join(
     for tag, _, cat in RESOURCE_KINDS
 )
 
+def _by_plot(sql: str) -> str:
+    """The sowing SQL with each seed row paired only with the plot row of its own first path element."""
+    path = _list("roster__vector")
+    for table in ("rmaiz", "rfrijol", "rsorgo", "rarroz"):
+        sql = sql.replace(f" FROM {table}\n", f", {path}[1] AS plot FROM {table}\n", 1)
+    join = "FROM seeds s JOIN plots p ON p.interview__id = s.interview__id AND p.g = s.g"
+    assert sql.count(join) == 1 and sql.count("AS plot FROM") == 4
+    return sql.replace(join, join + " AND p.plot = s.v[1]")
+
+
+SOWING_BY_PLOT_ROWS = _by_plot(SOWING_PLAN_ROWS)
+
 REFERENCE_SQL = {
+    "sowing_plan_by_plot": SOWING_BY_PLOT_ROWS,
     "ambiguous_municipality_names": AMBIGUOUS_NAME_ROWS,
     "unmatched_place_names": UNMATCHED_PLACE_ROWS,
     "option_catalogs": OPTION_CATALOG_ROWS,
