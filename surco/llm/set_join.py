@@ -12,8 +12,8 @@ with a word that occurs once in all texts has no partner, and a set whose first
 all of that kind has none either: most documents leave the search there.
 
 Equal sets are one node of the search.  Large groups of near copies are not expanded into
-pairs: each run's sets are first compared with one of them, and then only sets that are
-not yet connected.
+pairs: each run's sets are first compared with one of them, and only sets that are then
+still not connected with all.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surco.llm.links import components, saved
@@ -30,18 +30,40 @@ from surco.llm.words import hashed_words, mixed, text_slices, word_windows
 
 #: Hash ranges whose run counts bound how far two sets can agree.
 RANGES = 8
-#: The table of word levels has 2 ** this many bytes at any size of the corpus.
-LEVEL_BITS = 25
+#: Tables that go to all workers have 2 ** this many bytes at any size of the corpus.
+TABLE_BITS = 25
 SLICE_BYTES = 4 << 20
 
-SETS = "doc_id long, n_shingles long, set_id long, ranges array<int>, first array<struct<run: long, place: int>>, runs array<long>"
+SETS = "doc_id long, n_shingles long, set_id long, ranges array<int>, place int, first array<long>"
 
 
-def word_levels(texts: DataFrame) -> np.ndarray:
-    """How frequent words are in all texts: 0 for a word that occurs once, else about 6 times the binary logarithm.
+def place_table(rows: DataFrame, key: str, level: Column) -> np.ndarray:
+    """A table of 2 ** ``TABLE_BITS`` bytes with the highest ``level`` of the keys at each place.
 
-    Words are found by the upper bits of their hash; where words share a place, the highest level counts.
+    The upper bits of a key, which is a hash, are its place; where there is no key stands 0.
     """
+    places = rows.groupBy(F.shiftrightunsigned(key, 64 - TABLE_BITS).cast("int").alias("place")).agg(F.max(level.cast("int")).alias("level"))
+    table = np.zeros(1 << TABLE_BITS, np.uint8)
+    blocks = places.groupBy(F.shiftright("place", 14).alias("block")).applyInArrow(table_block, "block int, levels binary")
+    for block, levels in blocks.toLocalIterator():
+        table[block << 14 : (block + 1) << 14] = np.frombuffer(levels, np.uint8)
+    return table
+
+
+def table_block(rows: pa.Table) -> pa.Table:
+    """The levels of 16,384 neighbouring places as bytes."""
+    levels = np.zeros(1 << 14, np.uint8)
+    places = rows["place"].to_numpy()
+    levels[places & 16383] = rows["level"].to_numpy()
+    return pa.table({"block": pa.array([places[0] >> 14], pa.int32()), "levels": pa.array([levels.tobytes()], pa.binary())})
+
+
+def places(keys: np.ndarray) -> np.ndarray:
+    return keys >> np.uint64(64 - TABLE_BITS)
+
+
+def word_levels(texts: DataFrame) -> np.ndarray:
+    """How frequent words are in all texts: 0 for a word that occurs once, else about 6 times the binary logarithm."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,29 +71,37 @@ def word_levels(texts: DataFrame) -> np.ndarray:
                 words, counts = np.unique(hashed_words(part)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
-    level = F.least(F.lit(255), F.floor(6 * F.log2("n"))).cast("int")
-    place = F.shiftrightunsigned("word", 64 - LEVEL_BITS)
     counted = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    levels = counted.groupBy(place.cast("int").alias("place")).agg(F.max(level).alias("level"))
-    table = np.zeros(1 << LEVEL_BITS, np.uint8)
-    for rows in levels.groupBy(F.shiftright("place", 12).alias("block")).applyInArrow(
-            level_block, "block int, levels binary").toLocalIterator(prefetchPartitions=True):
-        table[rows.block << 12 : (rows.block + 1) << 12] = np.frombuffer(rows.levels, np.uint8)
-    return table
+    return place_table(counted, "word", F.least(F.lit(255), F.floor(6 * F.log2("n"))))
 
 
-def level_block(rows: pa.Table) -> pa.Table:
-    """The levels of 4,096 neighbouring places as bytes."""
-    levels = np.zeros(1 << 12, np.uint8)
-    places = rows["place"].to_numpy()
-    levels[places & 4095] = rows["level"].to_numpy()
-    return pa.table({"block": pa.array([places[0] >> 12], pa.int32()), "levels": pa.array([levels.tobytes()], pa.binary())})
+def run_sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
+    """The distinct runs of each text in order, and the level of each run's rarest word; nothing for a text without words."""
+    words, starts = hashed_words(texts)
+    keys, bounds = word_windows(words, starts, width)
+    low = np.ones(len(words), np.uint8) if levels is None else levels[places(words)]
+    level = low.copy()
+    for i in range(1, width):
+        low[:-i] = np.minimum(low[:-i], level[i:])
+    low = low[np.repeat(starts[:-1] - bounds[:-1], np.diff(bounds)) + np.arange(len(keys))]
+    for size, a, b in zip(np.diff(starts).tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+        if a == b:
+            yield None
+        else:
+            runs, at = np.unique(keys[a:b], return_index=True)
+            yield runs, low[a:b][at] if size >= width else np.ones(1, np.uint8)
+
+
+def id_of(runs: np.ndarray) -> int:
+    """A set's id, from its runs alone."""
+    return int(mixed(mixed(runs ^ np.uint64(len(runs))).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
 def document_sets(docs: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
-    """The columns of ``SETS`` for every row: ``first`` and ``runs`` only where the set may have a partner.
+    """The columns of ``SETS`` for every row; the last three only where the set may have a partner.
 
-    Of equal sets that one task meets, one carries ``first`` and ``runs``.
+    ``first`` are the runs that a partner must share one of, the first of them at ``place`` in
+    the order.  Of equal sets that one task meets, one carries them.
     """
     table = docs.sparkSession.sparkContext.broadcast(levels)
 
@@ -79,70 +109,65 @@ def document_sets(docs: DataFrame, levels: np.ndarray, width: int, percent: int)
         seen = set()
         for batch in batches:
             for at, part in text_slices(batch.column(1), SLICE_BYTES):
-                words, starts = hashed_words(part)
-                level = table.value[words >> np.uint64(64 - LEVEL_BITS)]
-                keys, bounds = word_windows(words, starts, width)
-                low = level.copy()
-                for i in range(1, width):
-                    low[:-i] = np.minimum(low[:-i], level[i:])
-                sizes = np.diff(starts)
                 rows = []
-                firsts = np.repeat(starts[:-1] - bounds[:-1], np.diff(bounds)) + np.arange(len(keys))
-                low = low[firsts]
-                for i in range(len(part)):
-                    a, b = bounds[i], bounds[i + 1]
-                    if a == b:
+                for found in run_sets(part, width, table.value):
+                    if found is None:
                         rows.append((0, None, None, None, None))
                         continue
-                    runs, where = np.unique(keys[a:b], return_index=True)
-                    rarity = low[a:b][where] if sizes[i] >= width else np.ones(1, np.uint8)
-                    rows.append(one_set(runs, rarity, percent, seen))
-                columns = list(zip(*rows))
+                    runs, rarity = found
+                    n, set_id, alone = len(runs), id_of(runs), int((rarity == 0).sum())
+                    prefix = n - -(-percent * n // 100) + 1
+                    if alone >= prefix or set_id in seen:
+                        rows.append((n, set_id, None, None, None))
+                        continue
+                    seen.add(set_id)
+                    ranges = np.bincount((runs >> np.uint64(61)).astype(np.int64), minlength=RANGES)
+                    rows.append((n, set_id, ranges, alone, runs[np.argsort(rarity, kind="stable")[alone:prefix]].view(np.int64)))
+                kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(part)), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                     pa.array(columns[2], pa.list_(pa.int32())), first_runs(columns[3]),
-                     pa.array(columns[4], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_id", "ranges", "first", "runs"])
+                    [batch.column(0).slice(at, len(part)), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
+                    [c.split()[0] for c in SETS.split(", ")])
 
     return docs.mapInArrow(build, SETS)
 
 
-def one_set(runs: np.ndarray, rarity: np.ndarray, percent: int, seen: set) -> tuple:
-    """Size, id, range counts, first runs and all runs of one set; ``runs`` are distinct and sorted."""
-    n = len(runs)
-    set_id = int(mixed(runs ^ np.uint64(n)).sum(dtype=np.uint64).astype(np.int64))
-    prefix = n - -(-percent * n // 100) + 1
-    alone = int((rarity == 0).sum())
-    if alone >= prefix or set_id in seen:
-        return n, set_id, None, None, None
-    seen.add(set_id)
-    order = np.argsort(rarity, kind="stable")[alone:prefix]
-    counts = np.bincount((runs >> np.uint64(61)).astype(np.int64), minlength=RANGES)
-    return n, set_id, counts, (runs[order].view(np.int64), np.arange(alone, prefix, dtype=np.int32)), runs.view(np.int64)
+def whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``(set_id, runs)`` of the sets whose ids are in the one column of ``wanted``, and perhaps a few more."""
+    table = texts.sparkSession.sparkContext.broadcast(place_table(wanted, wanted.columns[0], F.lit(1)))
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for _, part in text_slices(batch.column(0), SLICE_BYTES):
+                rows = []
+                for found in run_sets(part, width):
+                    if found and (set_id := id_of(found[0])) not in seen and table.value[places(np.array([set_id]).view(np.uint64))[0]]:
+                        seen.add(set_id)
+                        rows.append((set_id, found[0].view(np.int64)))
+                if rows:
+                    ids, runs = zip(*rows)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(runs, pa.list_(pa.int64()))], ["set_id", "runs"])
 
-def first_runs(lists: tuple) -> pa.Array:
-    """The pairs of run and place as an Arrow list of structs; null stays null."""
-    kept = [x for x in lists if x is not None]
-    ends = np.concatenate(([0], np.cumsum([0 if x is None else len(x[0]) for x in lists]))).astype(np.int32)
-    flat = pa.StructArray.from_arrays(
-        [pa.array(np.concatenate([x[i] for x in kept]) if kept else [], t) for i, t in ((0, pa.int64()), (1, pa.int32()))],
-        ["run", "place"])
-    return pa.ListArray.from_arrays(pa.array(ends), flat, mask=pa.array([x is None for x in lists]))
+    return texts.mapInArrow(build, "set_id long, runs array<long>").dropDuplicates(["set_id"])
 
 
 def may_match(percent: int):
-    """Whether sizes, places of the shared run and range counts of rows ``x`` and ``y`` allow the similarity."""
+    """Whether sizes, places of the shared run and range counts of rows ``x`` and ``y`` allow the similarity.
+
+    Before the shared run, two sets can only have runs in common that are first runs of both: of
+    those that any other set has among its first ones, ``shared`` come before it.
+    """
     least = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
     after = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
     apart = sum((F.abs(F.col(f"x.r{i}") - F.col(f"y.r{i}")) for i in range(1, RANGES)), F.abs(F.col("x.r0") - F.col("y.r0")))
     return ((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-            & (after + F.least("x.place", "y.place") >= least)
+            & (after + F.least("x.shared", "y.shared") >= least)
             & (apart <= F.col("x.n") + F.col("y.n") - 2 * least))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of set ids whose whole sets are similar enough."""
+    sets = whole_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), width)
     both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("runs").alias("runs_a")), "a")
             .join(sets.select(F.col("set_id").alias("b"), F.col("runs").alias("runs_b")), "b"))
     common = F.size(F.array_intersect("runs_a", "runs_b"))
@@ -162,32 +187,36 @@ def similar_documents(docs: DataFrame, folder: str, width: int = 5, percent: int
     Intermediate tables are written under ``folder``.
     """
     rows = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].cast("string").alias("text"))
-    levels = word_levels(rows.select("text"))
-    documents = saved(document_sets(rows, levels, width, percent), f"{folder}/sets")
-    sets = documents.where("first is not null").dropDuplicates(["set_id"])
+    spark, texts = docs.sparkSession, rows.select("text")
+    documents = saved(document_sets(rows, word_levels(texts), width, percent), f"{folder}/sets")
+    carried = documents.where("first is not null")
+    entries = carried.select("set_id", F.col("n_shingles").cast("int").alias("n"), "place", F.posexplode("first").alias("i", "run"))
+    # The set with the fewest rarer runs before a shared one has the fewest runs of its own: the others derive from it.
+    entries = entries.withColumn("place", F.col("place") + F.col("i")).withColumn(
+        "rank", F.shiftleft(F.col("place").cast("long"), 32) + F.shiftrightunsigned("set_id", 32)).drop("i")
+    heads = saved(entries.groupBy("run").agg(F.min("rank").alias("head"), F.min("set_id").alias("a"), F.max("set_id").alias("b"))
+                  .where("a <> b").select("run", "head"), f"{folder}/heads")
+    ranges = carried.groupBy("set_id").agg(F.first("ranges").alias("ranges"))
     entries = saved(
-        sets.select("set_id", F.col("n_shingles").alias("n"), *(F.col("ranges")[i].alias(f"r{i}") for i in range(RANGES)),
-                    F.inline("first")), f"{folder}/entries")
-    heads = entries.groupBy("run").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last")).where("head <> last")
-
-    # Every set against one set of each of its first runs.
-    whole = documents.where("runs is not null").select("set_id", "runs").dropDuplicates(["set_id"])
-    stars = entries.join(heads, "run").where("set_id <> head").select("head", "set_id").distinct()
-    near = saved(verified(stars.toDF("a", "b"), whole, percent), f"{folder}/near-heads")
-    groups = components(near, f"{folder}/head-groups")
-
-    # Sets outside a run's largest group against all others of the run that are not connected to them.
-    known = entries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "label", F.coalesce("label", "set_id"))
-    known = saved(known.join(heads.select("run"), "run", "left_semi"), f"{folder}/grouped-entries")
-    largest = (known.groupBy("run", "label").count().groupBy("run")
-               .agg(F.max(F.struct("count", "label")).alias("top"), F.count("*").alias("labels")).where("labels > 1"))
-    rest = known.join(largest.select("run", F.col("top.label").alias("main")), "run").where("label <> main")
-    pairs = (rest.alias("x").join(known.alias("y"), (F.col("x.run") == F.col("y.run")) & (F.col("x.label") != F.col("y.label"))
-                                  & may_match(percent))
-             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
-    links = near.unionByName(verified(pairs, whole, percent))
-    groups = saved(components(links, f"{folder}/groups"), f"{folder}/labels")
+        entries.join(heads, "run").select("run", (F.col("rank") == F.col("head")).alias("is_head"), "set_id", "n", "place").distinct()
+        .join(ranges, "set_id").withColumn("shared", F.row_number().over(Window.partitionBy("set_id").orderBy("place")) - 1).select("*", *(F.col("ranges")[i].alias(f"r{i}") for i in range(RANGES))).drop("ranges"),
+        f"{folder}/entries")
+
+    # Compare with one set of each run, then with all: each time only sets that are not connected yet.
+    links, groups = None, spark.createDataFrame([], "node long, label long")
+    for turn, others in enumerate(("is_head", "true")):
+        known = saved(entries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+            "label", F.coalesce("label", "set_id")), f"{folder}/entries-{turn}")
+        mains = (known.groupBy("run", "label").count().groupBy("run")
+                 .agg(F.max(F.struct("count", "label")).alias("top"), F.count("*").alias("labels")).where("labels > 1"))
+        outside = known.join(mains.select("run", F.col("top.label").alias("main")), "run").where("label <> main") if others == "true" else known
+        pairs = saved(outside.alias("x").join(known.where(others).alias("y"), (F.col("x.run") == F.col("y.run"))
+                                              & (F.col("x.label") != F.col("y.label")) & may_match(percent))
+                      .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct(),
+                      f"{folder}/pairs-{turn}")
+        near = saved(verified(pairs, texts, width, percent), f"{folder}/links-{turn}")
+        links = near if links is None else links.unionByName(near)
+        groups = saved(components(links, f"{folder}/folded-{turn}"), f"{folder}/groups-{turn}")
 
     named = documents.select("doc_id", "n_shingles", "set_id").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
