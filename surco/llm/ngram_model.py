@@ -172,7 +172,8 @@ def fit_model(texts: DataFrame, folder: str) -> str:
 
     pairs = count_pairs(texts, parts).repartitionById(parts, "part").sortWithinPartitions("before", "own").drop("part")
     words = pairs.mapInArrow(write_pairs, WORD_ROWS).repartitionById(parts, "part").sortWithinPartitions("word").drop("part")
-    sums = np.sum([r.sums for r in words.mapInArrow(write_words, "sums array<long>").collect()], axis=0, dtype=np.int64)
+    written = words.mapInArrow(write_words, "sums array<long>").collect()
+    sums = np.sum([np.zeros(11, np.int64), *(r.sums for r in written)], axis=0, dtype=np.int64)
     with written_whole(f"{folder}/model.json") as out:
         out.write(json.dumps({"parts": parts, "sums": sums.tolist()}).encode())
     return folder
