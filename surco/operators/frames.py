@@ -68,13 +68,18 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def newest_first(time: Column) -> Column:
+    """A sort key that puts later times first, whatever the session's time zone."""
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") - time.cast("timestamp_ntz")
+
+
 def _ascending(c: Column, direction: str) -> Column:
     if direction == "asc":
         return c
     if direction == "desc":
         return -c
     if direction == "desc_time":
-        return -F.unix_micros(c.cast("timestamp"))
+        return newest_first(c)
     raise ValueError(f"unknown direction {direction}")
 
 

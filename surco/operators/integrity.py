@@ -78,14 +78,13 @@ class TableContract:
         raise KeyError(name)
 
 
-def conform(batch: DataFrame, contract: TableContract, parents: Mapping[str, DataFrame], bounded: bool = False) -> DataFrame:
+def conform(batch: DataFrame, contract: TableContract, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Cast a batch to its stored types and list why each row cannot be stored.
 
     ``batch`` holds the contract's columns, decimals still wide and unrounded.
     ``parents`` maps a referenced catalog table to its stored rows; references
     to tables not in ``parents`` (such as the interview header, enforced by the
-    parent check) are not checked here.  ``bounded`` says the parents are
-    size-checked code lists, which are then broadcast.  Returns the typed
+    parent check) are not checked here.  Returns the typed
     columns, the row key and ``reasons`` (sorted, distinct, empty when the row
     can be stored).
     """
@@ -95,7 +94,7 @@ def conform(batch: DataFrame, contract: TableContract, parents: Mapping[str, Dat
         if c.references and c.references[0] in parents:
             ref_table, ref_col = c.references
             keys = parents[ref_table].select(F.col(ref_col).alias(f"__fk{i}")).distinct().withColumn(f"__fk{i}_ok", F.lit(True))
-            df = df.join(F.broadcast(keys) if bounded else keys, F.col(c.name) == F.col(f"__fk{i}"), "left").drop(f"__fk{i}")
+            df = df.join(keys, F.col(c.name) == F.col(f"__fk{i}"), "left").drop(f"__fk{i}")
             flags.append(F.when(F.col(c.name).isNotNull() & F.col(f"__fk{i}_ok").isNull(), F.lit(MISSING_PARENT)))
     typed = []
     for c in contract.columns:
@@ -168,7 +167,7 @@ def duplicate_keys(batch: DataFrame, key: str, job: str) -> DataFrame:
 
 
 def foreign_key_violations(
-    batch: DataFrame, contract: TableContract, job: str, parents: Mapping[str, DataFrame], bounded: bool = False
+    batch: DataFrame, contract: TableContract, job: str, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Non-null references absent from their parent: ``tbl, col, value, rows``.
 
@@ -184,7 +183,7 @@ def foreign_key_violations(
             continue
         ref_table, ref_col = c.references
         keys = parents[ref_table].select(F.col(ref_col).alias(f"__fk{i}")).distinct().withColumn(f"__ok{i}", F.lit(True))
-        df = df.join(F.broadcast(keys) if bounded else keys, F.col(c.name) == F.col(f"__fk{i}"), "left")
+        df = df.join(keys, F.col(c.name) == F.col(f"__fk{i}"), "left")
         bad = F.col(c.name).isNotNull() & F.col(f"__ok{i}").isNull()
         candidates.append(F.struct(bad.alias("bad"), F.lit(c.name).alias("col"), F.col(c.name).cast("string").alias("value")))
     if not candidates:

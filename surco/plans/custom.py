@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surco.functions import completed
-from surco.operators.frames import rename_cast
+from surco.operators.frames import newest_first, rename_cast
 from surco.operators.integrity import Col, TableContract
 from surco.operators.lookups import join_register
 from surco.plans.jobs import JobContext, TableJob
@@ -85,7 +85,7 @@ def latest_visit(df: DataFrame) -> DataFrame:
     """
     order = F.struct(
         F.col("FechaEntrevista").isNull().alias("n0"),
-        (-F.unix_micros(F.col("FechaEntrevista").cast("timestamp"))).alias("t"),
+        newest_first(F.col("FechaEntrevista")).alias("t"),
         F.col("IdFolio").isNull().alias("n1"),
         F.col("IdFolio").alias("f"),
         F.col("Resultado").isNull().alias("n2"),

@@ -34,7 +34,7 @@ from surco.functions import (
     wide_decimal,
 )
 from surco.operators.frames import dedupe_by_key, union_all
-from surco.operators.lookups import join_register, join_rosters, lookup_by_name, small_side
+from surco.operators.lookups import join_register, join_rosters, lookup_by_name
 from surco.operators.reshape import emit_rows, explode_multiselect, stack_multiselects, unpivot_selected
 from surco.plans import tables as T
 from surco.plans.survey import (
@@ -66,11 +66,6 @@ class JobContext:
     exports: Exports
     store: object
     config: SurveyConfig
-    bounded: bool = False
-
-    def small(self, df: DataFrame) -> DataFrame:
-        """A code-list side of a join: broadcast when the run checked the code lists are small."""
-        return small_side(df, self.bounded)
 
     def options(self, category: str) -> DataFrame:
         return option_catalog(self.exports.category_options, self.config.categories[category], self.config.questionnaire)
@@ -152,7 +147,7 @@ def _located_responses(ctx: JobContext, df: DataFrame) -> DataFrame:
     deps = ctx.stored(T.DEPARTAMENTO)
     muns = ctx.stored(T.MUNICIPIO)
     out = lookup_by_name(
-        df, repair_values("departamento", ctx.config.department_repairs), deps, "Departamento", {"IdDepto": "IdDepto"}, ctx.bounded
+        df, repair_values("departamento", ctx.config.department_repairs), deps, "Departamento", {"IdDepto": "IdDepto"}
     )
     return lookup_by_name(
         out,
@@ -160,7 +155,6 @@ def _located_responses(ctx: JobContext, df: DataFrame) -> DataFrame:
         muns,
         "Municipio",
         {"IdMunicipio": "IdMunicipio", "IdDepto": "mun_depto"},
-        ctx.bounded,
     )
 
 
@@ -306,13 +300,13 @@ def build_interview_resources(ctx: JobContext) -> DataFrame:
         F.col("name").alias("opt_tipo"), F.col("value").alias("opt_value"), F.col("text").alias("opt_text")
     )
     labelled = chosen.join(
-        ctx.small(opts), (F.col("Tipo") == F.col("opt_tipo")) & (F.col("code") == F.col("opt_value")), "inner"
+        opts, (F.col("Tipo") == F.col("opt_tipo")) & (F.col("code") == F.col("opt_value")), "inner"
     ).select("interview__id", "Tipo", replace_first_newline("opt_text").alias("label"))
     resources = ctx.stored(T.INSPRACTMAQ).select(
         F.col("InsPracMaq").alias("res_label"), F.col("Tipo").alias("res_tipo"), "IdInsPracMaq"
     )
     resolved = labelled.join(
-        ctx.small(resources), (F.col("label") == F.col("res_label")) & (F.col("Tipo") == F.col("res_tipo")), "left"
+        resources, (F.col("label") == F.col("res_label")) & (F.col("Tipo") == F.col("res_tipo")), "left"
     )
     return resolved.select(F.col("interview__id").alias("IdPortada"), "IdInsPracMaq")
 
@@ -348,13 +342,14 @@ def _tagged_rosters(ctx: JobContext) -> tuple[DataFrame, DataFrame]:
 
 
 def _expected_crops(ctx: JobContext) -> DataFrame:
-    """One row per completed export and occurrence of a crop 1-4 in its expected crops, with its plot count."""
-    r = ctx.completed_responses().select(
-        "interview__id", "expec", *[f"num_expl_agric{s}" for s in CROP_SUFFIX.values()]
-    )
+    """Each completed export with each occurrence of a crop 1-4 in the expected crops of any export of its interview.
+
+    An interview exported twice counts its crops twice for each of its completed exports.
+    """
     counts = F.array(*[F.col(f"num_expl_agric{CROP_SUFFIX[g]}") for g in sorted(CROP_SUFFIX)])
-    occ = r.select("interview__id", counts.alias("counts"), F.explode(parse_int_array("expec")).alias("crop"))
-    occ = occ.where(F.col("crop").isin(list(CROP_SUFFIX)))
+    completed_rows = ctx.completed_responses().select("interview__id", counts.alias("counts"))
+    occ = ctx.exports.responses.select("interview__id", F.explode(parse_int_array("expec")).alias("crop"))
+    occ = occ.where(F.col("crop").isin(list(CROP_SUFFIX))).join(completed_rows, "interview__id")
     return occ.select("interview__id", "crop", F.try_element_at("counts", F.col("crop")).alias("numexp"))
 
 
@@ -382,18 +377,18 @@ def _package_rows(ctx: JobContext) -> DataFrame:
     deps = ctx.options("department")
     muns = ctx.options("municipality")
     named = emitted.join(
-        ctx.small(deps.select(F.col("text").alias("dep_text"), F.col("value").alias("dep_by_name"))),
+        deps.select(F.col("text").alias("dep_text"), F.col("value").alias("dep_by_name")),
         replace_all("departamento", "�", "Ñ") == F.col("dep_text"),
         "left",
     )
     named = named.join(
-        ctx.small(muns.select(F.col("text").alias("mun_text"), F.col("parentvalue").alias("mun_parent"), F.col("value").alias("mun_by_name"))),
+        muns.select(F.col("text").alias("mun_text"), F.col("parentvalue").alias("mun_parent"), F.col("value").alias("mun_by_name")),
         (F.col("municipio") == F.col("mun_text")) & (F.col("dep_by_name") == F.col("mun_parent")),
         "left",
     )
     coded = named.join(
-        ctx.small(deps.select(F.col("value").alias("dep_by_code")).distinct()), F.col("depto_sede") == F.col("dep_by_code"), "left"
-    ).join(ctx.small(muns.select(F.col("value").alias("mun_by_code")).distinct()), F.col("mun_sede") == F.col("mun_by_code"), "left")
+        deps.select(F.col("value").alias("dep_by_code")).distinct(), F.col("depto_sede") == F.col("dep_by_code"), "left"
+    ).join(muns.select(F.col("value").alias("mun_by_code")).distinct(), F.col("mun_sede") == F.col("mun_by_code"), "left")
     return coded.select(
         "interview__id",
         "crop",

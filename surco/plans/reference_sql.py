@@ -223,7 +223,8 @@ expected AS (
   SELECT interview__id, g,
          CASE g WHEN 1 THEN num_expl_agricm WHEN 2 THEN num_expl_agricf WHEN 3 THEN num_expl_agrics
                 WHEN 4 THEN num_expl_agrica END AS numexp
-  FROM (SELECT *, unnest({_list("expec")}) AS g FROM responses WHERE {COMPLETED})
+  FROM (SELECT * FROM responses WHERE {COMPLETED})
+  JOIN (SELECT interview__id, unnest({_list("expec")}) AS g FROM responses) USING (interview__id)
   WHERE g BETWEEN 1 AND 4
 ),
 roster_rows AS (
@@ -282,7 +283,8 @@ WITH expected AS (
   SELECT DISTINCT interview__id, g AS crop,
          CAST(CASE g WHEN 1 THEN num_expl_agricm WHEN 2 THEN num_expl_agricf
                      WHEN 3 THEN num_expl_agrics WHEN 4 THEN num_expl_agrica END AS INTEGER) AS declared
-  FROM (SELECT *, unnest({_list("expec")}) AS g FROM responses WHERE {COMPLETED})
+  FROM (SELECT * FROM responses WHERE {COMPLETED})
+  JOIN (SELECT interview__id, unnest({_list("expec")}) AS g FROM responses) USING (interview__id)
   WHERE g BETWEEN 1 AND 4
 ), plots AS (
   SELECT 1 AS crop, interview__id, COUNT(*) AS n FROM rmaiz GROUP BY interview__id

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surco.functions import completed, json_fields, repair_values, week_start, wide_decimal
+from surco.operators.frames import newest_first
 
 SUM_DECIMAL = "decimal(16,2)"
 GPS_SENTINEL = -999999999
@@ -162,7 +163,7 @@ def completion_rate_by_department_week(responses: DataFrame, department_repairs:
     ts = F.col("fecha_entr")
     order = F.struct(
         ts.isNull().alias("n0"),
-        (-F.unix_micros(ts.cast("timestamp"))).alias("v0"),
+        newest_first(ts).alias("v0"),
         F.col("departamento").isNull().alias("n1"),
         F.col("departamento").alias("v1"),
         ts.alias("fecha_entr"),

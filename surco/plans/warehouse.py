@@ -42,19 +42,6 @@ from surco.sources.store import PlannedStore, new_run_id
 
 CATALOGS_LOADED = "catalogs_loaded"
 
-# Code lists come from the questionnaire, not from the interviews; joins
-# against them are broadcast only when the option store and the static code
-# lists together hold at most this many rows (checked once per run).
-MAX_CODE_LIST_ROWS = 200_000
-
-
-def code_lists_bounded(exports: Exports, limit: int = MAX_CODE_LIST_ROWS) -> bool:
-    """One small aggregation per run: are the code lists small enough to broadcast?"""
-    opts = exports.category_options.agg(F.count(F.lit(1)).alias("n"))
-    static = exports.code_lists.agg(F.count(F.lit(1)).alias("n"))
-    total = opts.unionByName(static).agg(F.sum("n").alias("n")).first()["n"]
-    return int(total or 0) <= limit
-
 
 class LoadInterrupted(RuntimeError):
     """Raised when a run is asked to stop after a given job (used to exercise restarts)."""
@@ -100,17 +87,12 @@ class WarehouseRun:
     config: SurveyConfig = field(default_factory=SurveyConfig)
     run_id: str = field(default_factory=new_run_id)
     outcomes: dict[str, JobOutcome] = field(default_factory=dict)
-    bounded: bool | None = None
     parallel_jobs: int = 4
     _parents: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
-    def __post_init__(self) -> None:
-        if self.bounded is None:
-            self.bounded = code_lists_bounded(self.exports)
-
     @property
     def context(self) -> JobContext:
-        return JobContext(self.exports, self.store, self.config, self.bounded)
+        return JobContext(self.exports, self.store, self.config)
 
     def catalog_parents(self, contract: TableContract | None = None) -> dict[str, DataFrame]:
         """Stored catalogs (those ``contract`` references, or all), each read once per run.
@@ -141,7 +123,8 @@ class WarehouseRun:
             )
             ready = require_parent(fresh, parent, contract.load_key)
             held = missing_parent(fresh, parent, contract.load_key)
-        checked = conform(ready, contract, self.catalog_parents(contract), self.bounded)
+        checked = conform(ready, contract, self.catalog_parents(contract))
+        checked = self._not_yet_refused(contract.table, checked)
         result = self.store.write_batch(
             contract.table, checked, F.size("reasons") == 0, f"{self.run_id}-{job.name}", key=contract.load_key
         )
@@ -150,6 +133,14 @@ class WarehouseRun:
         self._parents.pop(contract.table, None)
         return outcome
 
+    def _not_yet_refused(self, table: str, checked: DataFrame) -> DataFrame:
+        """Leave out refused rows that an earlier run put into the quarantine, as often as they are there."""
+        before = self.store.read_refused(table, checked.schema)
+        if before.isEmpty():
+            return checked
+        refused = F.size("reasons") > 0
+        return checked.where(~refused).unionByName(checked.where(refused).exceptAll(before))
+
     def run_jobs(self, jobs: list[TableJob], stop_after: str | None = None) -> list[tuple[str, int | None]]:
         """Run ``jobs`` (given in load order); rows added per job, in that order.
 

@@ -38,7 +38,14 @@ from surco.sources.store import _hadoop_fs
 
 
 def read_export_stream(spark: SparkSession, folder: str, pattern: str = "responses*.parquet", max_files: int | None = None) -> DataFrame:
-    """Stream the interview exports landing in ``folder`` (files matching ``pattern``)."""
+    """Stream the interview exports landing in ``folder``: the files that match ``pattern``.
+
+    Where ``pattern`` names a folder in it, such as a table written in several part files,
+    that folder's files are streamed.
+    """
+    fs, path = _hadoop_fs(spark, f"{folder}/{pattern}")
+    if "*" not in pattern and fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        folder, pattern = f"{folder}/{pattern}", "*.parquet"
     reader = spark.readStream.schema(RESPONSES).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -135,20 +142,20 @@ def completion_counts_stream(spark: SparkSession, folder: str, sink: str, checkp
 def _static_context(spark: SparkSession, exports: Exports, config: SurveyConfig) -> JobContext:
     """A job context whose catalogs are the code lists' current contents (static sides of stream joins)."""
     run = first_run(spark, exports, config, CATALOG_JOBS)
-    return JobContext(exports, run.store, config, run.bounded)
+    return JobContext(exports, run.store, config)
 
 
 def best_headers(stream: DataFrame, static: JobContext) -> DataFrame:
     """Per interview, the preferred export seen so far, as header columns (before conforming)."""
-    ctx = JobContext(static.exports.replace(responses=stream), static.store, static.config, static.bounded)
+    ctx = JobContext(static.exports.replace(responses=stream), static.store, static.config)
     rows = header_rows(ctx)
     kept = dedupe_by_key(rows, ["IdPortada"], place_order([(F.col("ResultadoEntrevista"), "asc")]))
     return kept.select(*T.PORTADA.names)
 
 
-def upsert_headers(headers: VersionedTable, quarantine: VersionedTable, changed: DataFrame, parents: dict, batch_id: int, bounded: bool = False) -> None:
+def upsert_headers(headers: VersionedTable, quarantine: VersionedTable, changed: DataFrame, parents: dict, batch_id: int) -> None:
     """Replace the stored header of every changed interview; an unstorable new choice removes it."""
-    checked = conform(changed, T.PORTADA, parents, bounded)
+    checked = conform(changed, T.PORTADA, parents)
     current = headers.read(before=batch_id)
     kept = current.join(checked.select("IdPortada"), "IdPortada", "left_anti")
     accepted = checked.where(F.size("reasons") == 0).select(*T.PORTADA.names)
@@ -188,7 +195,7 @@ def interview_header_stream(
     changed = best_headers(read_export_stream(spark, folder, pattern, max_files), static)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_headers(headers, quarantine, batch, parents, batch_id, static.bounded)
+        upsert_headers(headers, quarantine, batch, parents, batch_id)
 
     return _run(changed.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
@@ -223,7 +230,7 @@ def cause_stream(
     pending = VersionedTable(spark, f"{sink}/pending", T.CAUSA_SIEMBRA.schema)
     quarantine = VersionedTable(spark, f"{sink}/quarantine", QUARANTINE_SCHEMA)
     stream = read_export_stream(spark, folder, pattern, max_files)
-    ctx = JobContext(static.exports.replace(responses=stream), static.store, static.config, static.bounded)
+    ctx = JobContext(static.exports.replace(responses=stream), static.store, static.config)
     rows = build_interview_causes(ctx)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -232,7 +239,7 @@ def cause_stream(
         waiting = pending.read(before=batch_id).unionByName(batch.select(*T.CAUSA_SIEMBRA.names))
         fresh = waiting.join(done, "IdPortada", "left_anti")
         ready = fresh.join(stored_headers, "IdPortada", "left_semi")
-        checked = conform(ready, T.CAUSA_SIEMBRA, parents, bounded=static.bounded)
+        checked = conform(ready, T.CAUSA_SIEMBRA, parents)
         written.write(checked.where(F.size("reasons") == 0).select(*T.CAUSA_SIEMBRA.names), batch_id)
         pending.write(fresh.join(stored_headers, "IdPortada", "left_anti"), batch_id)
         quarantine.write(checked.where(F.size("reasons") > 0).select("row_key", "reasons"), batch_id)

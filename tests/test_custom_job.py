@@ -22,7 +22,7 @@ def test_example_job_matches_sql_and_reruns_add_nothing(spark, data_root):
     first = run_table_job(spark, exports, store, VISIT_OUTCOME_JOB)
     second = run_table_job(spark, exports, store, VISIT_OUTCOME_JOB)
     assert first.accepted > 0 and second.accepted == 0
-    assert second.refused == first.refused  # refused rows are never stored, so they are offered again
+    assert second.refused == 0  # they are in the quarantine already
     stored = store.read("ResultadoVisita", VISIT_OUTCOME_JOB.contract.schema)
     rows = [tuple(r) for r in stored.collect()]
     cols, ref = duckdb_rows(odd, VISIT_OUTCOME_ROWS)
