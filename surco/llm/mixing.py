@@ -128,7 +128,9 @@ def mix_sources(docs: DataFrame, folder: str, weights: tuple[float, ...] = (3, 1
     first = F.greatest("position", F.col("block") * block_words)
     pieces = blocks.select("source_no", "block", "position", (first - F.col("position")).alias("first_word"),
                            (F.least(end, (F.col("block") + 1) * block_words) - first).alias("n_words"))
-    return placed, drawn_slots(sources, block_words, shard_slots, most, seed).join(pieces, ["source_no", "block"]).drop("block")
+    # The slots come from a table of a few rows, so Spark would take them for few and broadcast them.
+    slots = drawn_slots(sources, block_words, shard_slots, most, seed).hint("merge")
+    return placed, slots.join(pieces, ["source_no", "block"]).drop("block")
 
 
 def words_taken(placed: DataFrame, pieces: DataFrame, id_column: str = "doc_id") -> DataFrame:
