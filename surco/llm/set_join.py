@@ -3,9 +3,9 @@
 A document is the set of its runs of a few words.  Put the runs of every set in one
 order, rarest first.  Two sets with a high Jaccard similarity then share a run within
 the first few of each, so only those are joined (prefix filter).  A pair goes on only if
-the sizes (length filter), the places of the shared run (positional filter) and the numbers
-of runs in eight hash ranges (suffix filter) still allow the similarity.  What is left is
-verified once a pair on the whole sets.
+the sizes (length filter), the places of the shared run (positional filter) and the parities
+of the numbers of runs in 256 hash ranges (suffix filter) still allow the similarity.  What is
+left is verified once a pair on the whole sets.
 
 A run is at most as frequent as its rarest word, so word counts give the order.  A run
 with a word that occurs once in all texts has no partner, and a set whose first runs are
@@ -19,6 +19,8 @@ still not connected with all.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +30,14 @@ from pyspark.sql import functions as F
 from surco.llm.links import components, saved
 from surco.llm.words import hashed_words, mixed, text_slices, word_windows
 
-#: Hash ranges whose run counts bound how far two sets can agree.
-RANGES = 8
+#: Numbers of 64 bits that hold a set's parities: one bit for each hash range, 1 for an odd number of runs.
+#: Each bit in which two sets differ stands for at least one run that only one of them has.
+PARITIES = 4
 #: Tables that go to all workers have 2 ** this many bytes at any size of the corpus.
 TABLE_BITS = 25
 SLICE_BYTES = 4 << 20
 
-SETS = "doc_id long, n_shingles long, set_id long, ranges array<int>, place int, first array<long>"
+SETS = "doc_id long, n_shingles long, set_id long, parities array<long>, place int, first array<long>"
 
 
 def place_table(rows: DataFrame, key: str, level: Column) -> np.ndarray:
@@ -121,9 +124,9 @@ def document_sets(docs: DataFrame, levels: np.ndarray, width: int, percent: int)
                         rows.append((n, set_id, None, None, None))
                         continue
                     seen.add(set_id)
-                    ranges = np.bincount((runs >> np.uint64(61)).astype(np.int64), minlength=RANGES)
-                    rows.append((n, set_id, ranges, alone, runs[np.argsort(rarity, kind="stable")[alone:prefix]].view(np.int64)))
-                kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.list_(pa.int64()))
+                    odd = np.bincount((runs % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES) & 1
+                    rows.append((n, set_id, np.packbits(odd.astype(np.uint8)).view(np.int64), alone, runs[np.argsort(rarity, kind="stable")[alone:prefix]].view(np.int64)))
+                kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(part)), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
                     [c.split()[0] for c in SETS.split(", ")])
@@ -152,14 +155,14 @@ def whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def may_match(percent: int):
-    """Whether sizes, places of the shared run and range counts of rows ``x`` and ``y`` allow the similarity.
+    """Whether sizes, places of the shared run and parities of rows ``x`` and ``y`` allow the similarity.
 
     Before the shared run, two sets can only have runs in common that are first runs of both: of
     those that any other set has among its first ones, ``shared`` come before it.
     """
     least = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
     after = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    apart = sum((F.abs(F.col(f"x.r{i}") - F.col(f"y.r{i}")) for i in range(1, RANGES)), F.abs(F.col("x.r0") - F.col("y.r0")))
+    apart = reduce(add, (F.bit_count(F.col(f"x.odd{i}").bitwiseXOR(F.col(f"y.odd{i}"))) for i in range(PARITIES)))
     return ((100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
             & (after + F.least("x.shared", "y.shared") >= least)
             & (apart <= F.col("x.n") + F.col("y.n") - 2 * least))
@@ -196,10 +199,11 @@ def similar_documents(docs: DataFrame, folder: str, width: int = 5, percent: int
         "rank", F.shiftleft(F.col("place").cast("long"), 32) + F.shiftrightunsigned("set_id", 32)).drop("i")
     heads = saved(entries.groupBy("run").agg(F.min("rank").alias("head"), F.min("set_id").alias("a"), F.max("set_id").alias("b"))
                   .where("a <> b").select("run", "head"), f"{folder}/heads")
-    ranges = carried.groupBy("set_id").agg(F.first("ranges").alias("ranges"))
+    parities = carried.groupBy("set_id").agg(F.first("parities").alias("odd"))
     entries = saved(
         entries.join(heads, "run").select("run", (F.col("rank") == F.col("head")).alias("is_head"), "set_id", "n", "place").distinct()
-        .join(ranges, "set_id").withColumn("shared", F.row_number().over(Window.partitionBy("set_id").orderBy("place")) - 1).select("*", *(F.col("ranges")[i].alias(f"r{i}") for i in range(RANGES))).drop("ranges"),
+        .join(parities, "set_id").withColumn("shared", F.row_number().over(Window.partitionBy("set_id").orderBy("place")) - 1)
+        .select("*", *(F.col("odd")[i].alias(f"odd{i}") for i in range(PARITIES))).drop("odd"),
         f"{folder}/entries")
 
     # Compare with one set of each run, then with all: each time only sets that are not connected yet.
