@@ -23,6 +23,8 @@ from surco.llm.words import hashed_words, text_bytes, text_slices
 PLACE_BITS = 12
 PLACES = 1 << PLACE_BITS
 SLICE_BYTES = 2 << 20
+#: Short texts are taken so many at a time: each needs a number for every place.
+SLICE_ROWS = 256
 #: Digits are alike.
 LETTERS = np.array([48 if 48 <= c <= 57 else c for c in range(256)], np.uint32)
 
@@ -67,7 +69,9 @@ def fit_quality(texts: pa.Array, grades: np.ndarray, turns: int = 300, rate: flo
     thresholds = np.log(shares / (1 - shares))
     if not len(grades) or n_grades == 1:
         return QualityModel(np.zeros(PLACES, np.float32), thresholds)
-    x = np.vstack([features(part) for _, part in text_slices(texts, SLICE_BYTES)])
+    x = np.empty((len(texts), PLACES), np.float32)
+    for at, part in text_slices(texts, SLICE_BYTES, SLICE_ROWS):
+        x[at : at + len(part)] = features(part)
     mean = x.mean(axis=0)
     x -= mean
     # The first threshold and the logarithms of the steps between them: so they stay in order.
@@ -108,7 +112,7 @@ def grade_documents(docs: DataFrame, model: QualityModel, least_grade: int = 1,
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, part in text_slices(batch.column(at), SLICE_BYTES):
+            for first, part in text_slices(batch.column(at), SLICE_BYTES, SLICE_ROWS):
                 expected, tail = grade(part, shared.value, least_grade)
                 some = np.diff(text_bytes(part)[1]) > 0
                 columns = batch.slice(first, len(part)).columns

@@ -104,13 +104,13 @@ def word_windows(hashes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np
     return runs[kept], np.concatenate(([0], np.cumsum(kept)))[starts]
 
 
-def text_slices(texts: pa.Array, max_bytes: int):
-    """Consecutive slices of a text array of about ``max_bytes`` each; one longer text is a slice of its own."""
+def text_slices(texts: pa.Array, max_bytes: int, max_rows: int = 1 << 30):
+    """Consecutive slices of a text array of about ``max_bytes`` and at most ``max_rows`` each; one longer text is a slice of its own."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(sizes)
     first = 0
     while first < len(texts):
         done = ends[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
+        last = min(first + max_rows, max(first + 1, int(np.searchsorted(ends, done + max_bytes, side="right"))))
         yield first, texts.slice(first, last - first)
         first = last
