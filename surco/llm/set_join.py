@@ -48,8 +48,9 @@ def place_table(rows: DataFrame, key: str, level: Column) -> np.ndarray:
     places = rows.groupBy(F.shiftrightunsigned(key, 64 - TABLE_BITS).cast("int").alias("place")).agg(F.max(level.cast("int")).alias("level"))
     table = np.zeros(1 << TABLE_BITS, np.uint8)
     blocks = places.groupBy(F.shiftright("place", 14).alias("block")).applyInArrow(table_block, "block int, levels binary")
-    for block, levels in blocks.toLocalIterator():
-        table[block << 14 : (block + 1) << 14] = np.frombuffer(levels, np.uint8)
+    for batch in blocks.toArrow().to_batches():
+        for block, levels in zip(batch.column(0).to_pylist(), batch.column(1)):
+            table[block << 14 : (block + 1) << 14] = np.frombuffer(levels.as_buffer(), np.uint8)
     return table
 
 
