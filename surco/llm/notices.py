@@ -8,6 +8,7 @@ bounded errors.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -29,6 +30,26 @@ NOTICES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "licensed under a creative commons attribution": "cc-by",
     "this is free and unencumbered software released into the public domain": "unlicense",
+    "under the mit license": "mit",
+    "under mit license": "mit",
+    "under the bsd license": "bsd",
+    "under bsd license": "bsd",
+    "bsd 2 clause license": "bsd",
+    "bsd 3 clause license": "bsd",
+    "clause bsd license": "bsd",
+    "gnu general public license": "gpl",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "mozilla public license": "mpl",
+    "creative commons attribution": "cc-by",
+    "under a cc by license": "cc-by",
+    "under the cc by license": "cc-by",
+    "all rights reserved": "reserved",
+} | {
+    # Names that differ by a letter stand together, so that each text gets the nearest one.
+    f"{verb} under {name}": label for verb in ("licensed", "released") for name, label in {
+        "cc by": "cc-by", "the mpl": "mpl", "the epl": "epl", "the gpl": "gpl", "the lgpl": "lgpl", "the agpl": "agpl",
+        "the gnu gpl": "gpl", "the gnu lgpl": "lgpl", "the gnu agpl": "agpl"}.items()
 }
 #: Every byte of a UTF-8 text that is no ASCII digit, a-z or part of a longer character parts words.
 NOT_IN_WORDS = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -83,6 +104,19 @@ def fuzzy_spans(text: str, notice: Notice) -> list[tuple[int, int, int]]:
     return spans
 
 
+def nearest(spans: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
+    """The ``(start, end, edits, label)`` left without those that mostly share their place with a nearer match of another label."""
+    ordered = sorted(spans)
+    starts, longest = [s[0] for s in ordered], max((end - start for start, end, *_ in spans), default=0)
+
+    def beaten(start: int, end: int, errors: int, label: str) -> bool:
+        around = ordered[bisect_left(starts, start - longest) : bisect_left(starts, end)] if errors else ()
+        return any(e < errors and other != label and 2 * (min(end, b) - max(start, a)) > min(end - start, b - a)
+                   for a, b, e, other in around)
+
+    return [s for s in spans if not beaten(*s)]
+
+
 def scan_text(text: str | None, phrases: dict[str, str], notices: list[Notice]) -> tuple:
     """The columns of ``FOUND`` for one text."""
     words = (text or "").encode().lower().translate(NOT_IN_WORDS).split()
@@ -96,12 +130,13 @@ def scan_text(text: str | None, phrases: dict[str, str], notices: list[Notice])
             starts.append(word_at(at))
             base.add(label)
             at = padded.find(f" {phrase} ", at + 1)
-    spans, best = [], 1.0 if starts else 0.0
+    matches, best = [], 1.0 if starts else 0.0
     for notice in notices:
         if any(seed in plain for seed in notice.seeds):
             for start, end, errors in fuzzy_spans(plain, notice):
-                spans.append((notice.label, plain.count(" ", 0, start), plain.count(" ", 0, end), errors))
+                matches.append((start, end, errors, notice.label))
                 best = max(best, 1 - errors / len(notice.text))
+    spans = [(label, plain.count(" ", 0, start), plain.count(" ", 0, end), errors) for start, end, errors, label in nearest(matches)]
     labels = base | {s[0] for s in spans}
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(labels)), best, spans)
@@ -116,7 +151,8 @@ def scan_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
     is the number of places where a phrase's words stand one after the other,
     ``first_word`` and ``last_word`` the first and last such place (words from
     0, null without one).  ``spans`` holds the notices matched with at most one
-    edit per ``chars_per_error`` characters.  ``labels`` joins the labels of
+    edit per ``chars_per_error`` characters; where notices of several labels match the
+    same words, those with the fewest edits count.  ``labels`` joins the labels of
     both.  ``score`` is the best match, 1 for an exact one and 0 for none.
     A null or empty text has no words and no labels.
     """

@@ -231,6 +231,21 @@ def test_notices_with_errors(spark):
     assert (row[1].n_words, row[1].first_word, row[1].labels, row[1].score) == (0, None, "", 0)
 
 
+@pytest.mark.parametrize("line, label", [
+    ("Released under the MIT license.", "mit"), ("Licensed under the MIT License", "mit"), ("Licensed under CC BY 4.0", "cc-by"),
+    ("Licensed under the GNU General Public License", "gpl"), ("Released under the GNU GPL", "gpl"), ("Released under the LGPL", "lgpl"),
+    ("Licensed under the BSD license", "bsd"), ("Licensed under the Mozilla Public License", "mpl"), ("Released under the MPL 2.0", "mpl"),
+    ("All rights reserved", "reserved")])
+def test_short_notices_with_one_typo(line, label):
+    """The misspelt lines are made up for the test."""
+    forms = notices.compiled(tuple(notices.NOTICES.items()), 12)
+    labels = lambda text: notices.scan_text(f"Some words. {text} More words", notices.PHRASES, forms)[5]
+    assert labels(line) == label
+    for at in (2, 11, 15):
+        assert labels(line[:at] + "x" + line[at + 1 :]) == label
+        assert labels(line[:at] + line[at + 1 :]) == label
+
+
 def test_empty_tables(spark, empty):
     folder = lambda: fresh_store_root(spark, "test")
     benchmark = spark.createDataFrame([], "item_id long, text string")
