@@ -1,15 +1,17 @@
-"""A word-pair language model with interpolated modified Kneser-Ney smoothing, as large as its corpus.
+"""A word model with interpolated modified Kneser-Ney smoothing, as large as its corpus.
 
-Spark counts all pairs of neighbouring words.  Each task writes its share of the counts as
+Spark counts all runs of ``order`` words.  Each task writes its share of the counts as
 arrays sorted by hash; workers map these files into memory and look up what they need, so
 no process holds the model.
 
-    P(w | v) = (c(v w) - D) / c(v) + g(v) * P(w)
-    P(w)     = (k(w) - D') / K + g' / (V + 1)
+    P(w | u v) = (c(u v w) - D) / c(u v) + g(u v) * P(w | v)
+    P(w | v)   = (k(v w) - D') / k(v) + g'(v) * P(w)
+    P(w)       = (k(w) - D") / K + g" / (V + 1)
 
-k(w) is the number of different words seen before w, K its sum and V the number of words.
-The discounts D and D' depend on whether a count is 1, 2 or more and follow from how many
-counts are 1, 2, 3 and 4.
+k of a run is the number of different words seen before it, k(v) the sum over the runs that v
+begins, K that over all words and V the number of words.  Each length of runs has its own
+discounts.  They depend on whether a count is 1, 2 or more and follow from how many counts
+are 1, 2, 3 and 4.
 """
 
 from __future__ import annotations
@@ -32,15 +34,17 @@ from surco.llm.words import hashed_words, mixed, text_slices
 
 #: What stands before the first word and after the last one; hashes of words have 56 bits.
 START, END = np.uint64(1 << 57), np.uint64((1 << 57) + 1)
-#: A frequent word's pairs are dealt to so many files.
+#: The runs around frequent words are dealt to so many files.
 SPREAD = 16
 SLICE_BYTES = 4 << 20
-COMBINED_PAIRS = 3 << 20
-FILE_ROWS = 4 << 20
+COMBINED_RUNS = 3 << 20
+FILE_ROWS = 2 << 20
 
-#: Per word: how often it occurs, its pairs (as first word) that occur once, twice, 3, 4 and more times, words before it.
-WORD_COUNTS = ("seen", "once", "twice", "thrice", "four", "more", "before")
-WORD_ROWS = "part int, word long, " + ", ".join(f"{c} long" for c in WORD_COUNTS)
+#: Per run of words: how often it occurs, the sum of the counts of the runs that are one word longer and begin with it,
+#: how many of these counts are 1, 2 and more, and how many words stand before it.
+RUN_COUNTS = ("seen", "total", "once", "twice", "more", "before")
+#: What the files hold per run: hash and count, and for all but the longest runs also what follows them.
+LONGEST, SHORTER = ["<u8", "<u2"], ["<u8", "<u2", "<f4", "<u2", "<u2", "<u2"]
 
 SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -55,28 +59,32 @@ def full_counts(small: np.ndarray) -> np.ndarray:
     return np.where(small > 0, np.rint(np.exp2((small - 1.0) / 2000)), 0)
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word and end of the texts its hash and that of what stands before it, and where each text starts."""
+def tokens(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The run of ``order`` words that ends with each word and each end of a text, as one array of hashes per place, and where each text starts."""
     hashes, starts = hashed_words(texts)
     own = np.insert(hashes >> np.uint64(8), starts[1:], END)
     starts = starts + np.arange(len(starts))
-    before = np.concatenate(([START], own[:-1])) if len(own) else own
-    before[starts[:-1]] = START
-    return before, own, starts
+    place = np.arange(len(own)) - np.repeat(starts[:-1], np.diff(starts))
+    return [np.where(place >= back, np.roll(own, back), START) for back in range(order - 1, 0, -1)] + [own], starts
 
 
-def pair_part(before: np.ndarray, own: np.ndarray, parts: int) -> np.ndarray:
-    """The number of the file that holds a pair."""
-    return ((mixed(before * np.uint64(SPREAD) + own % np.uint64(SPREAD)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+def run_key(run: list[np.ndarray]) -> np.ndarray:
+    """A hash of all words of a run; a single word is its own."""
+    key = run[0]
+    for word in run[1:]:
+        key = mixed(mixed(key) + word)
+    return key
 
 
-def word_part(words: np.ndarray, parts: int) -> np.ndarray:
-    """The number of the file that holds a word."""
-    return ((mixed(words) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-
-
-def pair_key(before: np.ndarray, own: np.ndarray) -> np.ndarray:
-    return mixed(mixed(before) + own)
+def run_part(run: list[np.ndarray], parts: int) -> np.ndarray:
+    """The number of the file that holds a run; those that share all but their outer words are in few files."""
+    if len(run) == 1:
+        near = run[0]
+    elif len(run) == 2:
+        near = run[0] * np.uint64(SPREAD) + run[1] % np.uint64(SPREAD)
+    else:
+        near = run_key(run[1:-1]) * np.uint64(SPREAD) + run[0] % np.uint64(4) * np.uint64(4) + run[-1] % np.uint64(4)
+    return ((mixed(near) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 
 
 def summed(columns: list[np.ndarray], keys: int) -> list[np.ndarray]:
@@ -104,78 +112,105 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, rows: int) -> Ite
         yield summed([np.concatenate(c) for c in zip(*held)], keys)
 
 
-def write_arrays(folder: str, kind: str, number: int, arrays: list[np.ndarray]) -> None:
-    """Arrays of equal length one after the other, in a file that this task names by its partition."""
-    with written_whole(f"{folder}/{kind}-{TaskContext.get().partitionId():06d}-{number:04d}-{len(arrays[0])}.counts") as out:
+def write_arrays(folder: str, size: int, number: int, counts: np.ndarray, arrays: list[np.ndarray]) -> None:
+    """Arrays of equal length one after the other, in a file named by the task's partition and how many counts are 1, 2, 3 and 4."""
+    few = "-".join(str((counts == k).sum()) for k in (1, 2, 3, 4))
+    with written_whole(f"{folder}/{size}-{TaskContext.get().partitionId():06d}-{number:04d}-{few}-{len(arrays[0])}.counts") as out:
         for a in arrays:
             out.write(np.ascontiguousarray(a).tobytes())
 
 
-def count_pairs(texts: DataFrame, parts: int) -> DataFrame:
-    """``(part, before, own, n)`` with the pairs of each stretch of texts added up."""
+def word_columns(size: int) -> list[str]:
+    return [f"word_{i}" for i in range(size)]
+
+
+def run_batch(run: list[np.ndarray], counts: list[np.ndarray], names: tuple[str, ...], parts: int) -> pa.RecordBatch:
+    """Rows with the number of their file, the counts of equal runs added up."""
+    order = np.argsort(run_key(run))
+    columns = summed([c[order] for c in (*run, *counts)], len(run))
+    part = run_part(columns[: len(run)], parts)
+    return pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(c.view(np.int64)) for c in columns)],
+                                      ["part", *word_columns(len(run)), *names])
+
+
+def run_rows(size: int, names: tuple[str, ...]) -> str:
+    return "part int, " + ", ".join(f"{c} long" for c in (*word_columns(size), *names))
+
+
+def dealt(rows: DataFrame, size: int, parts: int) -> DataFrame:
+    """Rows of equal runs one after the other in one partition, near those that share their inner words."""
+    first, *others = word_columns(size)
+    return rows.repartitionById(parts, "part").sortWithinPartitions(*others[:-1], first, *others[-1:]).drop("part")
+
+
+def count_runs(texts: DataFrame, order: int, parts: int) -> DataFrame:
+    """How often each run of ``order`` words occurs, added up for each stretch of texts."""
 
-    def combined(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        before, own = map(np.concatenate, zip(*pairs))
-        order = np.lexsort((own, before))
-        before, own, n = summed([before[order], own[order], np.ones(len(own), np.int64)], 2)
-        return pa.RecordBatch.from_arrays([pa.array(pair_part(before, own, parts)), pa.array(before.view(np.int64)),
-                                           pa.array(own.view(np.int64)), pa.array(n)], ["part", "before", "own", "n"])
+    def combined(runs: list[list[np.ndarray]]) -> pa.RecordBatch:
+        run = [np.concatenate(c) for c in zip(*runs)]
+        return run_batch(run, [np.ones(len(run[0]), np.int64)], ("seen",), parts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, size = [], 0
+        runs, size = [], 0
         for batch in batches:
             for _, part in text_slices(batch.column(0), SLICE_BYTES):
-                before, own, _ = tokens(part)
-                pairs.append((before, own))
-                size += len(own)
-                if size >= COMBINED_PAIRS:
-                    yield combined(pairs)
-                    pairs, size = [], 0
+                runs.append(tokens(part, order)[0])
+                size += len(runs[-1][0])
+                if size >= COMBINED_RUNS:
+                    yield combined(runs)
+                    runs, size = [], 0
         if size:
-            yield combined(pairs)
+            yield combined(runs)
 
-    return texts.mapInArrow(count, "part int, before long, own long, n long")
+    return texts.mapInArrow(count, run_rows(order, ("seen",)))
 
 
-def fit_model(texts: DataFrame, folder: str) -> str:
-    """Count the pairs of one column of texts and write the model under ``folder``; returns the folder.
+def fit_model(texts: DataFrame, folder: str, order: int = 3) -> str:
+    """Count the runs of up to ``order`` words, at least two, of one column of texts and write the model under ``folder``; returns the folder.
 
     Null texts are empty and count as an end; without any rows the model knows no word.
     """
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Write the pairs, and return what they say of their words."""
-        for number, (before, own, n) in enumerate(whole_groups(batches, 2, FILE_ROWS)):
-            keys = pair_key(before.view(np.uint64), own.view(np.uint64))
-            order = np.argsort(keys)
-            write_arrays(folder, "pairs", number, [keys[order].astype("<u8"), small_counts(n[order])])
-            zero = np.zeros(len(n), np.int64)
-            as_first = [before, zero, *((n == k).astype(np.int64) for k in (1, 2, 3, 4)), (n > 4).astype(np.int64), zero]
-            as_second = [own, n, *[zero] * 5, zero + 1]
-            rows = [np.concatenate(c) for c in zip(as_first, as_second)]
-            order = np.argsort(rows[0])
-            words, *counts = summed([c[order] for c in rows], 1)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (word_part(words.view(np.uint64), parts), words, *counts)],
-                                             ["part", "word", *WORD_COUNTS])
+    def write_runs(size: int):
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Write the runs, and return what they say of those that are a word shorter."""
+            for number, columns in enumerate(whole_groups(batches, size, FILE_ROWS)):
+                run, (seen, *follows) = [c.view(np.uint64) for c in columns[:size]], columns[size:]
+                n = follows.pop() if follows else seen
+                keys = run_key(run)
+                by_key = np.argsort(keys)
+                write_arrays(folder, size, number, n, [c[by_key].astype(t) for c, t in zip(
+                    (keys, small_counts(n), *follows[:1], *map(small_counts, follows[1:])), SHORTER)])
+                # Starts of texts alone begin runs but are none.
+                ends = n > 0
+                run, seen, n = [c[ends] for c in run], seen[ends], n[ends]
+                zero = np.zeros(len(n), np.int64)
+                as_first = [*run[:-1], zero, n, *(c.astype(np.int64) for c in (n == 1, n == 2, n > 2)), zero]
+                as_last = [*run[1:], seen, *[zero] * 4, zero + 1]
+                rows = [np.concatenate(c) for c in zip(as_first, as_last)]
+                yield run_batch(rows[: size - 1], rows[size - 1 :], RUN_COUNTS, parts)
+        return write
 
     def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Write the words, and return the sums that the discounts need."""
-        sums = np.zeros(11, np.int64)
-        for number, (words, seen, *pairs, before) in enumerate(whole_groups(batches, 1, FILE_ROWS)):
-            order = np.argsort(words.view(np.uint64))
-            later = pairs[2] + pairs[3] + pairs[4]
-            write_arrays(folder, "words", number, [words[order].astype("<u8"), seen[order].astype("<i8"),
-                                                   *(small_counts(c[order]) for c in (pairs[0], pairs[1], later, before))])
-            sums += [seen.sum(), (seen > 0).sum(), before.sum(), *(p.sum() for p in pairs[:4]), *((before == k).sum() for k in (1, 2, 3, 4))]
+        """Write the words, and return how many there are in all, how many different ones and the sum of the words before them."""
+        sums = np.zeros(3, np.int64)
+        for number, (words, seen, total, *follows, before) in enumerate(whole_groups(batches, 1, FILE_ROWS)):
+            by_key = np.argsort(words.view(np.uint64))
+            write_arrays(folder, 1, number, before, [c[by_key].astype(t) for c, t in zip(
+                (words.view(np.uint64), small_counts(before), total, *map(small_counts, follows), seen), [*SHORTER, "<i8"])])
+            sums += [seen.sum(), (seen > 0).sum(), before.sum()]
         yield pa.RecordBatch.from_pylist([{"sums": sums.tolist()}])
 
-    pairs = count_pairs(texts, parts).repartitionById(parts, "part").sortWithinPartitions("before", "own").drop("part")
-    words = pairs.mapInArrow(write_pairs, WORD_ROWS).repartitionById(parts, "part").sortWithinPartitions("word").drop("part")
-    written = words.mapInArrow(write_words, "sums array<long>").collect()
-    sums = np.sum([np.zeros(11, np.int64), *(r.sums for r in written)], axis=0, dtype=np.int64)
+    rows = count_runs(texts, order, parts)
+    for size in range(order, 1, -1):
+        rows = dealt(rows, size, parts).mapInArrow(write_runs(size), run_rows(size - 1, RUN_COUNTS))
+    written = dealt(rows, 1, parts).mapInArrow(write_words, "sums array<long>").collect()
+    sums = np.sum([np.zeros(3, np.int64), *(r.sums for r in written)], axis=0, dtype=np.int64)
     with written_whole(f"{folder}/model.json") as out:
-        out.write(json.dumps({"parts": parts, "sums": sums.tolist()}).encode())
+        out.write(json.dumps({"order": order, "parts": parts, "sums": sums.tolist()}).encode())
     return folder
 
 
@@ -235,50 +270,46 @@ class Model:
         store, name = file_system(folder)
         with store.open_input_stream(f"{name}/model.json") as file:
             about = json.loads(file.read())
-        self.parts = about["parts"]
-        self.n_tokens, self.n_words, self.n_pairs, *n = about["sums"]
-        self.pair_discounts, self.word_discounts = discounts(n[:4]), discounts(n[4:])
+        self.order, self.parts = about["order"], about["parts"]
+        self.n_tokens, self.n_words, self.n_pairs = about["sums"]
         files = sorted(f.base_name for f in store.get_file_info(fs.FileSelector(name)) if f.base_name.endswith(".counts"))
-        by_part = lambda kind: {int(k): [f"{folder}/{f}" for f in g] for k, g in groupby(
-            (f for f in files if f.startswith(kind)), lambda f: f.split("-")[1])}
-        self.pairs = Arrays(by_part("pairs-"), ["<u8", "<u2"])
-        self.words = Arrays(by_part("words-"), ["<u8", "<i8", "<u2", "<u2", "<u2", "<u2"])
-        _, once, twice, more, _ = self.words.find(np.array([START]), word_part(np.array([START]), self.parts))
-        self.start_rest = self._rest(once, twice, more)[0]
-        self.n_texts = int(self.words.find(np.array([END]), word_part(np.array([END]), self.parts))[0][0])
-        # What the discounts of single words leave for all words alike.
-        m = np.array([*n[4:6], max(0, self.n_words - n[4] - n[5])])
-        self.even = (m @ self.word_discounts[1:] / self.n_pairs if self.n_pairs else 1.0) / (self.n_words + 1)
-
-    def _rest(self, once, twice, more) -> np.ndarray:
-        """What the discounts take off all pairs of a first word."""
-        return sum(d * full_counts(c) for d, c in zip(self.pair_discounts[1:], (once, twice, more)))
+        self.runs, self.discounts, self.starts = {}, {}, {}
+        for size in range(1, self.order + 1):
+            own = [f for f in files if f.startswith(f"{size}-")]
+            by_part = {int(k): [f"{folder}/{f}" for f in g] for k, g in groupby(own, lambda f: f.split("-")[1])}
+            self.runs[size] = Arrays(by_part, LONGEST if size == self.order else SHORTER + ["<i8"] * (size == 1))
+            few = np.sum([[0] * 4, *([int(n) for n in f.split("-")[3:7]] for f in own)], axis=0).tolist()
+            self.discounts[size] = discounts(few)
+            if size < self.order:
+                self.starts[size] = self._find([np.array([START])] * size)[1:5]
+            if size == 1:
+                # What the discounts of single words leave for all words alike.
+                m = np.array([*few[:2], max(0, self.n_words - few[0] - few[1])])
+                self.even = (m @ self.discounts[1][1:] / self.n_pairs if self.n_pairs else 1.0) / (self.n_words + 1)
+
+    def _find(self, run: list[np.ndarray]) -> list[np.ndarray]:
+        """What the files hold of each run, looked up once for equal ones."""
+        keys, example, back = np.unique(run_key(run), return_index=True, return_inverse=True)
+        return [c[back] for c in self.runs[len(run)].find(keys, run_part([c[example] for c in run], self.parts))]
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """For each text: tokens, known tokens, and the logarithms of its probability by word counts and by the model."""
-        before, own, starts = tokens(texts)
-        words, which = np.unique(own, return_inverse=True)
-        seen, once, twice, more, preceding = self.words.find(words, word_part(words, self.parts))
-        k = full_counts(preceding)
-        alone = np.where(k > 0, (k - self.word_discounts[np.minimum(k, 3).astype(np.int8)]) / max(1, self.n_pairs), 0) + self.even
-        rest = self._rest(once, twice, more)
-        first = np.ones(len(own), np.bool_)
-        first[1:] = before[1:] == START
-        context = np.concatenate(([0], which[:-1])) if len(own) else which
-        total = np.where(first, self.n_texts, seen[context])
-        left = np.where(first, self.start_rest, rest[context])
-
-        keys, back = np.unique(pair_key(before, own), return_inverse=True)
-        example = np.zeros(len(keys), np.int64)
-        example[back] = np.arange(len(own))
-        n = full_counts(self.pairs.find(keys, pair_part(before[example], own[example], self.parts))[0])
-        taken = (n - self.pair_discounts[np.minimum(n, 3).astype(np.int8)])[back]
-        known = total > 0
-        total = np.maximum(total, 1)
-        p = np.where(known, taken / total + left / total * alone[which], alone[which])
+        run, starts = tokens(texts, self.order)
+        less = lambda n, size: n - self.discounts[size][np.minimum(n, 3).astype(np.int8)]
+        before, *follows, seen = self._find(run[-1:])
+        n = full_counts(before)
+        p = less(n, 1) / max(1, self.n_pairs) + self.even
+        for size in range(2, self.order + 1):
+            # The words before a token are the run that ends with the token before it.
+            total, *kinds = (np.roll(c, 1) for c in follows)
+            for c, at_start in zip((total, *kinds), self.starts[size - 1]):
+                c[starts[:-1]] = at_start
+            left = sum(d * full_counts(c) for d, c in zip(self.discounts[size][1:], kinds))
+            small, *follows = self._find(run[-size:])
+            p = np.where(total > 0, (less(full_counts(small), size) + left * p) / np.maximum(total, 1), p)
         base = (seen + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1))
         add = lambda x: np.add.reduceat(x, starts[:-1]) if len(x) else x
-        return [np.diff(starts), add((seen > 0)[which].astype(np.int64)), add(np.log10(base)[which]), add(np.log10(p))]
+        return [np.diff(starts), add((seen > 0).astype(np.int64)), add(np.log10(base)), add(np.log10(p))]
 
 
 @lru_cache(maxsize=2)

@@ -146,32 +146,40 @@ def test_window_entropies():
     assert np.abs(fingerprints.window_entropies(data) - plain).max() <= 1
 
 
-def test_language_model_matches_plain_sums(spark, docs):
-    folder = ngram_model.fit_model(docs.where("doc_id % 5 <> 1").select("text"), fresh_store_root(spark, "test"))
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_matches_plain_sums(spark, docs, order):
+    folder = ngram_model.fit_model(docs.where("doc_id % 5 <> 1").select("text"), fresh_store_root(spark, "test"), order)
     found = ngram_model.score_documents(docs, folder).collect()
     texts = {r.doc_id: [*words(r.text), None] for r in docs.collect()}
     training = [[*words(r.text), None] for r in docs.where("doc_id % 5 <> 1").collect()]
     single = Counter(w for t in training for w in t)
-    pairs = Counter(p for t in training for p in zip(["<start>", *t], t))
-    before, totals, kinds = Counter(w for _, w in pairs), Counter(), Counter()
-    for (v, _), n in pairs.items():
-        totals[v] += n
-        kinds[v, min(n, 3)] += 1
-    numbers = lambda counts: [list(counts.values()).count(k) for k in (1, 2, 3, 4)]
-    d, e = ngram_model.discounts(numbers(pairs)), ngram_model.discounts(numbers(before))
-    even = sum(e[min(n, 3)] for n in before.values()) / len(pairs) / (len(single) + 1)
-
-    def probability(v, w):
-        alone = max(0, before[w] - e[min(before[w], 3)]) / len(pairs) + even
-        if not totals[v]:
-            return alone
-        return (pairs[v, w] - d[min(pairs[v, w], 3)] + sum(d[k] * kinds[v, k] for k in (1, 2, 3)) * alone) / totals[v]
-
-    assert sum(probability("<start>", w) for w in single) + probability("<start>", "unseen!") == pytest.approx(1)
+    start = ("<start>",) * (order - 1)
+    runs = lambda t: zip(*([*start, *t][i:] for i in range(order)))
+    counts = {order: Counter(r for t in training for r in runs(t))}
+    for size in range(order - 1, 0, -1):
+        counts[size] = Counter(r[1:] for r in counts[size + 1])
+    totals, kinds, d = Counter(), Counter(), {}
+    for size, known in counts.items():
+        d[size] = ngram_model.discounts([list(known.values()).count(k) for k in (1, 2, 3, 4)])
+        for r, n in known.items():
+            totals[r[:-1]] += n
+            kinds[r[:-1], min(n, 3)] += 1
+
+    def probability(*run):
+        size, before = len(run), run[:-1]
+        if not totals[before]:
+            return probability(*run[1:])
+        shorter = probability(*run[1:]) if before else 1 / (len(single) + 1)
+        n = counts[size][run]
+        return (n - d[size][min(n, 3)] + sum(d[size][k] * kinds[before, k] for k in (1, 2, 3)) * shorter) / totals[before]
+
+    known = next(r for r in counts[order] if "<start>" not in r)[:-1]
+    for before in (start, known):
+        assert sum(probability(*before, w) for w in single) + probability(*before, "unseen!") == pytest.approx(1)
     for r in found:
         t = texts[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(w in single for w in t), sum(single.values()))
-        assert r.score == pytest.approx(sum(math.log10(probability(v, w)) for v, w in zip(["<start>", *t], t)), rel=1e-3)
+        assert r.score == pytest.approx(sum(math.log10(probability(*run)) for run in runs(t)), rel=1e-3)
         base = (sum(single.values()) + 0.5 * (len(single) + 1))
         assert r.base_score == pytest.approx(sum(math.log10((single[w] + 0.5) / base) for w in t))
 
