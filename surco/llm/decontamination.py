@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from surco.llm.words import MARKS, hashed_words, mixed, text_slices
 
-#: Places of a window that count (1) and places that are ignored (0); eight count in each.
-SEEDS = ("11111111", "1101100110101", "11100101001011", "101011010001101")
+#: Places of a window that count (1) and places that are ignored (0); six count in each.
+#: However the replaced words lie in a passage that ``longest_match`` finds with eight or more equal words, one of these fits between them.
+SEEDS = ("11010111", "100011111", "10110111", "1110111")
 #: Words of benchmark passages that one pass holds in memory, about 60 bytes each.
 BLOCK_WORDS = 1 << 21
 SLICE_BYTES = 4 << 20
@@ -122,7 +123,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 8
 
     Words are runs of letters, digits and non-ASCII characters, in lower case.
     A passage counts when at least ``min_words`` words are equal at the same distance
-    from each other; words replaced between them are allowed, up to one in three.
+    from each other; words replaced between them are allowed, as long as they are fewer than one in three.
+    With ``min_words`` of eight or more, every such passage is found.
     Items with fewer than eight words, and null or empty texts, overlap with nothing.
     Repeated rows of documents each give their rows.
     """

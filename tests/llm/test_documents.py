@@ -123,6 +123,22 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, docs):
     assert decontamination.without_benchmark(both, benchmark).count() == both.count() - 2
 
 
+def test_passages_with_every_fourth_word_replaced():
+    passage = [f"word{i}" for i in range(40)]
+    known = decontamination.passages(pa.table({"item_id": [1], "text": [" ".join(passage)]}))
+    changed = " ".join("other" if i % 4 == 3 else w for i, w in enumerate(passage))
+    assert decontamination.overlaps(pa.array([changed]), known, 8) == [(0, 1, 0, 39, 30)]
+
+
+def test_seeds_fit_between_replaced_words_wherever_they_are():
+    seeds = [int(s, 2) << at for s in decontamination.SEEDS for at in range(16 - len(s))]
+    for kept in range(1 << 15):
+        equal = np.array([kept >> at & 1 for at in range(14, -1, -1)], np.bool_)
+        if equal.sum() >= 8:
+            first, end = decontamination.longest_match(equal)
+            assert equal[first:end].sum() < 8 or any(kept & s == s for s in seeds)
+
+
 def test_fingerprints_tell_parts_shared(spark, docs):
     found = fingerprints.fingerprint_pairs(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).orderBy("doc_id").collect()
     texts = [t or "" for t in made_up_texts()]
