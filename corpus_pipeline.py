@@ -22,10 +22,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its five-word runs; repeated rows count once."""
-    groups = set_join.similar_documents(docs, fresh_store_root(spark, "near-copies"), width=5, percent=80)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    """The document with the smallest id of each group that shares four fifths of its five-word runs; repeated rows count once.
+
+    Rows are told apart by id and text, so those without an id or with another row's id count too.
+    """
+    folder = fresh_store_root(spark, "near-copies")
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = set_join.similar_documents(keyed, folder, width=5, percent=80, id_column="row_key")
+    linked = groups.where("row_key <> component_id").select("row_key", "component_id")
+    members = saved(linked.unionByName(linked.select(F.col("component_id").alias("row_key"), "component_id")).distinct(), f"{folder}/members")
+    chosen = keyed.select("row_key", "doc_id").join(members, "row_key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key"))
+    copies = members.join(chosen, "row_key", "left_anti").select("row_key")
+    return keyed.join(copies, "row_key", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

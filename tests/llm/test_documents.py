@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from surco.llm import (
     decontamination,
     elias_fano,
@@ -84,6 +85,14 @@ def test_similar_documents_match_all_pairs(spark, docs, width, percent):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("word", "other"))
+    rows = [(None, text), (None, text + " end"), (4, text), (3, text + " more"), (3, other), (7, None), (None, other + " a"), (None, "b " + other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "").collect()
+    assert {tuple(r) for r in kept} == {(3, text + " more"), (3, other), (7, None)} and len(kept) == 3
+
+
 def test_mix_keeps_targets_and_limits(spark, docs):
     found = mixing.words_taken(*mixing.mix_sources(docs, fresh_store_root(spark, "test"), block_words=8)).collect()
     assert Counter((r.doc_id, r.size) for r in found) == Counter((r.doc_id, len(words(r.text))) for r in docs.collect())
