@@ -16,6 +16,7 @@ from surco.llm import (
     decontamination,
     fingerprints,
     labelled,
+    languages,
     mixing,
     ngram_model,
     notices,
@@ -110,3 +111,11 @@ def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 2048)
 def document_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License and rights notices in each document."""
     return notices.scan_notices(documents(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and all its languages, learnt from two thirds of them; the rest is ``held_out``."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = languages.identify_languages(docs, languages.fit_languages(docs.where(~held_out)))
+    return found.withColumn("held_out", held_out)
