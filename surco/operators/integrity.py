@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from surco.sources.types import schema_of
 
@@ -71,6 +71,11 @@ class TableContract:
     def schema(self) -> StructType:
         return schema_of(", ".join(f"`{c.name}` {c.dtype}" for c in self.columns))
 
+    @property
+    def checked_schema(self) -> StructType:
+        """The schema of :func:`conform`'s result: stored columns, row key and reasons."""
+        return StructType([*self.schema.fields, StructField("row_key", StringType()), StructField("reasons", ArrayType(StringType()))])
+
     def column(self, name: str) -> Col:
         for c in self.columns:
             if c.name == name:

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from surco.functions import array_element, completed, parse_int_array, repair_values
 from surco.operators.frames import union_all
-from surco.plans.survey import CANONICAL_SEEDS, CROP_SUFFIX, SEASON_BY_SEED_RANGE, SurveyConfig
+from surco.plans.survey import (
+    CANONICAL_SEEDS,
+    CROP_SUFFIX,
+    CURRENT_QUESTIONNAIRE,
+    PREVIOUS_QUESTIONNAIRE,
+    SEASON_BY_SEED_RANGE,
+    SurveyConfig,
+)
 from surco.sources.catalogs import option_catalogs
 from surco.sources.exports import Exports
 from surco.sources.schemas import CROP_ROSTERS
@@ -100,6 +107,11 @@ def unmatched_place_names(exports: Exports, config: SurveyConfig) -> DataFrame:
         )
     )
     counts = rows.groupBy("field", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(catalog_place_names(exports, config), ["field", "value"], "left_anti").select("field", "value", "rows")
+
+
+def catalog_place_names(exports: Exports, config: SurveyConfig) -> DataFrame:
+    """The distinct names that typed places are compared with: ``field, value``."""
     opts = exports.category_options.where(F.col("questionnaireid") == config.questionnaire)
     deps = opts.where(F.col("categoriesid") == config.categories["department"]).select(
         F.lit("departamento").alias("field"), F.col("text").alias("value")
@@ -107,8 +119,37 @@ def unmatched_place_names(exports: Exports, config: SurveyConfig) -> DataFrame:
     muns = opts.where(F.col("categoriesid") == config.categories["municipality"]).select(
         F.lit("municipio").alias("field"), repair_values("text", config.municipality_repairs).alias("value")
     )
-    known = deps.unionByName(muns).distinct()
-    return counts.join(known, ["field", "value"], "left_anti").select("field", "value", "rows")
+    return deps.unionByName(muns).distinct()
+
+
+def place_name_suggestions(exports: Exports, config: SurveyConfig) -> DataFrame:
+    """The catalog names spelt most like each typed place name that matches none.
+
+    ``distance`` is the number of characters to insert, delete or replace, whatever the case and the
+    blanks around a name.  Equally near names all appear.  Each distinct name is compared once with the
+    names of its field, which are a few hundred.
+    """
+    spelt = lambda c: F.upper(F.trim(c))
+    names = catalog_place_names(exports, config).groupBy("field").agg(F.collect_list("value").alias("names"))
+    typed = unmatched_place_names(exports, config).where(F.col("value").isNotNull()).join(names, "field")
+    near = F.transform("names", lambda n: F.struct(n.alias("suggestion"), F.levenshtein(spelt(F.col("value")), spelt(n)).alias("distance")))
+    nearest = F.filter("near", lambda n: n["distance"] == F.array_min(F.col("near.distance")))
+    return typed.withColumn("near", near).select("field", "value", F.inline(nearest), "rows").select(
+        "field", "value", "suggestion", "distance", "rows")
+
+
+def option_store_drift(options: DataFrame, current: str, other: str) -> DataFrame:
+    """Codes that differ between two versions of a questionnaire: ``added``, ``dropped`` or ``relabelled``.
+
+    Both versions' lists are compared in all categories, by category and value; texts exactly.
+    Run it before a load uses a new version: loads never change stored catalog rows.
+    """
+    version = lambda q, text: options.where(F.col("questionnaireid") == q).select(
+        "categoriesid", F.col("value").cast("long").alias("value"), F.col("text").alias(text), F.lit(True).alias(f"has_{text}")).distinct()
+    both = version(other, "old_text").join(version(current, "new_text"), ["categoriesid", "value"], "full_outer")
+    change = (F.when(F.col("has_old_text").isNull(), "added").when(F.col("has_new_text").isNull(), "dropped")
+              .when(~F.col("old_text").eqNullSafe(F.col("new_text")), "relabelled"))
+    return both.select("categoriesid", "value", change.alias("change"), "old_text", "new_text").where(F.col("change").isNotNull())
 
 
 def ambiguous_municipality_names(exports: Exports, config: SurveyConfig) -> DataFrame:
@@ -281,3 +322,12 @@ UNION ALL SELECT 'registered_not_exported', COUNT(*) FROM g WHERE id NOT IN (SEL
 UNION ALL SELECT 'exported_never_completed', COUNT(*) FROM r WHERE NOT done
 UNION ALL SELECT 'completed_and_registered', COUNT(*) FROM r WHERE done AND id IN (SELECT id FROM g)
 """
+
+# Reference SQL (DuckDB) for option_store_drift between the two versions that the survey knows.
+OPTION_DRIFT_ROWS = f"""
+WITH new AS (SELECT categoriesid, value, text FROM option_store WHERE questionnaireid = '{CURRENT_QUESTIONNAIRE}'),
+old AS (SELECT categoriesid, value, text FROM option_store WHERE questionnaireid = '{PREVIOUS_QUESTIONNAIRE}')
+SELECT categoriesid, value, 'added' AS change, NULL AS old_text, text AS new_text FROM new ANTI JOIN old USING (categoriesid, value)
+UNION ALL SELECT categoriesid, value, 'dropped', text, NULL FROM old ANTI JOIN new USING (categoriesid, value)
+UNION ALL SELECT categoriesid, value, 'relabelled', old.text, new.text FROM old JOIN new USING (categoriesid, value) WHERE old.text <> new.text
+"""

@@ -8,7 +8,7 @@ results on real data.  They describe a first run on an empty store.
 
 from __future__ import annotations
 
-from surco.plans.checks import DUPLICATE_EXPORT_ROWS, REGISTER_COVERAGE_ROWS
+from surco.plans.checks import DUPLICATE_EXPORT_ROWS, OPTION_DRIFT_ROWS, REGISTER_COVERAGE_ROWS
 from surco.plans.custom import VISIT_OUTCOME_ROWS
 from surco.plans.reports import ANSWER_CONFLICT_ROWS, COMPLETION_BY_WEEK_ROWS, PRODUCER_HISTORY_ROWS, PRODUCER_PLACES_ROWS
 from surco.plans.survey import CATEGORY_IDS, CAUSE_GROUPS, CAUSE_OTHER, CURRENT_QUESTIONNAIRE, RESOURCE_KINDS
@@ -283,8 +283,7 @@ WITH expected AS (
   SELECT DISTINCT interview__id, g AS crop,
          CAST(CASE g WHEN 1 THEN num_expl_agricm WHEN 2 THEN num_expl_agricf
                      WHEN 3 THEN num_expl_agrics WHEN 4 THEN num_expl_agrica END AS INTEGER) AS declared
-  FROM (SELECT * FROM responses WHERE {COMPLETED})
-  JOIN (SELECT interview__id, unnest({_list("expec")}) AS g FROM responses) USING (interview__id)
+  FROM (SELECT *, unnest({_list("expec")}) AS g FROM responses WHERE {COMPLETED})
   WHERE g BETWEEN 1 AND 4
 ), plots AS (
   SELECT 1 AS crop, interview__id, COUNT(*) AS n FROM rmaiz GROUP BY interview__id
@@ -603,6 +602,7 @@ def _by_plot(sql: str) -> str:
 SOWING_BY_PLOT_ROWS = _by_plot(SOWING_PLAN_ROWS)
 
 REFERENCE_SQL = {
+    "option_store_drift": OPTION_DRIFT_ROWS,
     "sowing_plan_by_plot": SOWING_BY_PLOT_ROWS,
     "ambiguous_municipality_names": AMBIGUOUS_NAME_ROWS,
     "unmatched_place_names": UNMATCHED_PLACE_ROWS,

@@ -10,11 +10,15 @@ cross joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surco.functions import completed, json_fields, repair_values, week_start, wide_decimal
 from surco.operators.frames import newest_first
+from surco.operators.integrity import TableContract
+from surco.plans import tables as T
 
 SUM_DECIMAL = "decimal(16,2)"
 GPS_SENTINEL = -999999999
@@ -59,6 +63,48 @@ def cause_group_counts(causes: DataFrame, cause_catalog: DataFrame, headers: Dat
     )
 
 
+def interview_analysis_table(stored: Callable[[TableContract], DataFrame]) -> DataFrame:
+    """One readable row per interview: names for codes, areas summed by crop, and lists of labels.
+
+    ``stored`` gives the rows of a warehouse table.  Every child table is brought to one row per
+    interview before it joins, so that none multiplies another's rows.
+    """
+    crops = {"maiz": 1, "frijol": 2, "sorgo": 3, "arroz": 4}
+
+    def areas(contract: TableContract, column: str, prefix: str) -> DataFrame:
+        return stored(contract).groupBy("IdPortada").agg(
+            *(F.sum(F.when(F.col("IdGrano") == code, F.col(column))).alias(f"{prefix}_{crop}") for crop, code in crops.items()))
+
+    def labels(contract: TableContract, catalog: TableContract, key: str, kinds: dict[str, str | None]) -> DataFrame:
+        rows = stored(contract).select("IdPortada", key).join(stored(catalog), key)
+        label = F.struct(key, F.col(catalog.names[1]).alias("label"))
+        # A set of id and label: an id counts once, and two ids with one label count twice.
+        chosen = {name: F.collect_set(label if kind is None else F.when(F.col("Tipo") == kind, label)) for name, kind in kinds.items()}
+        return rows.groupBy("IdPortada").agg(
+            *(F.array_sort(F.transform(c, lambda x: x["label"])).alias(name) for name, c in chosen.items()))
+
+    kinds = {"insumos": "Insumos", "maquinaria": "Maquinaria y equipo", "practicas": "Practicas"}
+    out = (
+        stored(T.PORTADA)
+        .join(stored(T.DEPARTAMENTO).select(F.col("IdDepto").alias("IdDeptoexplt"), F.col("Departamento").alias("departamento")), "IdDeptoexplt", "left")
+        .join(stored(T.MUNICIPIO).select(F.col("IdMunicipio").alias("IdMunicipioexp"), F.col("Municipio").alias("municipio")), "IdMunicipioexp", "left")
+        .select("IdPortada", "Anio", "IdFolio", "TipologiaProductor", "departamento", "municipio")
+    )
+    for child in (
+        areas(T.SIEMBRA, "Area", "area"),
+        areas(T.COMPARA, "AreaCicloAnt", "anterior"),
+        labels(T.CAUSA_SIEMBRA, T.CAUSAS, "IdCausa", {"causas": None}),
+        labels(T.FONDOS, T.ORIGEN_CREDITO, "IdOrigenCredito", {"creditos": None}),
+        labels(T.INSPRACTMAQ_SIEMBRA, T.INSPRACTMAQ, "IdInsPracMaq", kinds),
+    ):
+        out = out.join(child, "IdPortada", "left")
+    total = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(16,2)").alias(c)
+    listed = lambda c: F.coalesce(F.col(c), F.array().cast("array<string>")).alias(c)
+    return out.select(
+        *out.columns[:6], *(total(f"{prefix}_{crop}") for prefix in ("area", "anterior") for crop in crops),
+        *map(listed, ("causas", "creditos", *kinds)))
+
+
 def credit_source_shares(funding: DataFrame) -> DataFrame:
     """Share of funded interviews naming each credit source, and how many asked for credit."""
     total = funding.select(F.count_distinct("IdPortada")).scalar()

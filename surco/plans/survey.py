@@ -11,6 +11,9 @@ from dataclasses import dataclass, field
 # Questionnaire version whose code lists are loaded.
 CURRENT_QUESTIONNAIRE = "5d0c7a2e-1b4f-4e8a-9c3d-2f6b8a1e7c40"
 
+# The version before it, whose lists are mostly alike.
+PREVIOUS_QUESTIONNAIRE = "8e3f1c9a-6d2b-4a7e-b1c5-0f9d3e2a6b18"
+
 # Category ids of the option store, by list.
 CATEGORY_IDS = {
     "department": "1f2e3d4c-0a9b-4c8d-8e7f-6a5b4c3d2e10",

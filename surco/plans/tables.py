@@ -140,7 +140,7 @@ INSPRACTMAQ_SIEMBRA = _child(
 
 ENCUESTAS_CONTESTADAS = TableContract(
     table="EncuestasContestadas",
-    columns=(Col("IdPortada", "string", required=True, max_length=50), Col("creado_el", "timestamp_ntz", required=True)),
+    columns=(Col("IdPortada", "string", required=True, max_length=50, references=PORTADA_REF), Col("creado_el", "timestamp_ntz", required=True)),
     load_key="IdPortada",
     row_key="IdPortada",
 )

@@ -20,16 +20,19 @@ from __future__ import annotations
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from surco.operators.integrity import TableContract, conform
+from surco.operators.integrity import TableContract, conform, stamp_defaults
 from surco.operators.lookups import missing_parent, new_rows, require_parent
 from surco.plans import tables as T
 from surco.plans.jobs import (
     ALL_JOBS,
     CATALOG_JOBS,
+    CHILD_JOBS,
     HEADER_JOB,
     INTERVIEW_JOBS,
     PRODUCER_JOB,
@@ -180,7 +183,11 @@ class WarehouseRun:
         """Headers first, then the five child tables, so children see this call's headers."""
         if not self.store.has_mark(CATALOGS_LOADED):
             raise CatalogsNotLoaded("load the catalogs before the interview tables")
-        return self.run_jobs(INTERVIEW_JOBS, stop_after)
+        return self._run_interview_jobs(stop_after)
+
+    def _run_interview_jobs(self, stop_after: str | None) -> list[tuple[str, int | None]]:
+        """The interview tables, and the log of answered interviews, which is not reported."""
+        return self.run_jobs([*INTERVIEW_JOBS, answered_log_job()], stop_after)[: len(INTERVIEW_JOBS)]
 
     def load_warehouse(self, skip_catalogs: bool = False, stop_after: str | None = None) -> list[tuple[str, int | None]]:
         """The whole run: catalogs (unless skipped or already loaded), producers, headers, children."""
@@ -188,7 +195,7 @@ class WarehouseRun:
         if not skip_catalogs:
             report += self.load_catalogs(stop_after)
         report += self.run_jobs([PRODUCER_JOB], stop_after)
-        report += self.run_jobs(INTERVIEW_JOBS, stop_after)
+        report += self._run_interview_jobs(stop_after)
         return report
 
 
@@ -245,10 +252,41 @@ def first_run(spark: SparkSession, exports: Exports, config: SurveyConfig | None
     return run
 
 
-def answered_log_rows(header_rows: DataFrame, now: _dt.datetime | None = None) -> DataFrame:
-    """Log rows for headers appended by a run: ``IdPortada`` and one load time for all of them."""
-    stamp = now or _dt.datetime.now()
-    return header_rows.select("IdPortada", F.lit(stamp).cast("timestamp_ntz").alias("creado_el"))
+def answered_log_job(now: _dt.datetime | None = None) -> TableJob:
+    """The job that logs every stored header which the log lacks, all with one load time (``now``, else the local time)."""
+    stamp = F.lit((now or _dt.datetime.now()).isoformat(sep=" ")).cast("timestamp_ntz")
+
+    def build(ctx: JobContext) -> DataFrame:
+        return stamp_defaults(ctx.stored(T.PORTADA).select("IdPortada"), {"creado_el": stamp})
+
+    return TableJob("answered_interview_log", T.ENCUESTAS_CONTESTADAS, build)
+
+
+def quarantine(store) -> DataFrame:
+    """Rows that loads into ``store`` refused: ``tbl`` (the writing job), ``row_key`` and ``reasons``."""
+    schema = StructType(T.PORTADA.checked_schema.fields[-2:])
+    frames = [store.read_refused(job.contract.table, schema).select(F.lit(job.name).alias("tbl"), "row_key", "reasons") for job in ALL_JOBS]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def checked_batches(spark: SparkSession, exports: Exports, store, config: SurveyConfig | None = None) -> WarehouseRun:
+    """The batches of a first load, to be checked: ``outcomes`` as :func:`first_run` plans them.
+
+    Catalogs and headers are loaded into ``store``, an empty one, first.  The child batches read
+    the stored headers, so that no plan holds more than one job.
+    """
+    loaded = WarehouseRun(spark, exports, store, config or SurveyConfig())
+    loaded.load_catalogs()
+    loaded.run_jobs([HEADER_JOB])
+    run = first_run(spark, exports, config, CATALOG_JOBS)
+    run.store.tables = {c.table: [store.read(c.table, c.schema)] for c in T.CATALOG_CONTRACTS.values()}
+    run._parents.clear()
+    for job in (PRODUCER_JOB, HEADER_JOB):
+        run.run_job(job)
+    run.store.tables[T.PORTADA.table] = [store.read(T.PORTADA.table, T.PORTADA.schema)]
+    for job in CHILD_JOBS:
+        run.run_job(job)
+    return run
 
 
 def load_batches(spark: SparkSession, batches: list[Exports], store, config: SurveyConfig | None = None) -> dict[str, int]:

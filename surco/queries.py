@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surco.operators.integrity import duplicate_keys, null_violations, type_violations
@@ -28,12 +28,19 @@ from surco.plans.jobs import (
     PRODUCER_JOB,
     SOWING_BY_PLOT_JOB,
 )
-from surco.plans.survey import CATEGORY_IDS, CURRENT_QUESTIONNAIRE, RESOURCE_KINDS, SurveyConfig
-from surco.plans.warehouse import LoadInterrupted, WarehouseRun, answered_log_rows, first_run, jobs_needed
+from surco.plans.survey import CATEGORY_IDS, CURRENT_QUESTIONNAIRE, PREVIOUS_QUESTIONNAIRE, RESOURCE_KINDS, STATIC_CATALOGS, SurveyConfig
+from surco.plans.warehouse import (
+    LoadInterrupted,
+    WarehouseRun,
+    answered_log_job,
+    checked_batches,
+    first_run,
+    jobs_needed,
+    quarantine,
+)
 from surco.sources.catalogs import option_catalogs as cut_option_catalogs
-from surco.sources.catalogs import tagged_catalog
-from surco.sources.exports import read_exports, table_path, validate_export
-from surco.sources.schemas import EXPORT_SCHEMAS
+from surco.sources.catalogs import read_catalog_files, tagged_catalog
+from surco.sources.exports import read_exports, stage_exports, table_path
 from surco.sources.store import ParquetStore, fresh_store_root
 
 CONFIG = SurveyConfig()
@@ -45,110 +52,121 @@ def _first(spark: SparkSession, data_dir: str, jobs=None, config: SurveyConfig =
     return first_run(spark, read_exports(spark, data_dir), config, jobs)
 
 
-def _job_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Rows a first run appends to one table: only that job and the jobs whose tables it reads are planned."""
+def _job_rows(spark: SparkSession, data_dir: str, name: str, store_root: str | None = None) -> DataFrame:
+    """Rows a run appends to one table, after the jobs whose tables it reads.
+
+    With ``store_root`` they are appended there; without, a first run is planned and nothing is written.
+    """
     job = JOBS_BY_NAME[name]
-    return _first(spark, data_dir, jobs_needed(job)).outcomes[name].stored_rows
+    if store_root is None:
+        return _first(spark, data_dir, jobs_needed(job)).outcomes[name].stored_rows
+    store = ParquetStore(spark, store_root)
+    run = WarehouseRun(spark, read_exports(spark, data_dir), store, CONFIG)
+    run.run_jobs(jobs_needed(job))
+    return store.read_batch(job.contract.table, job.contract.schema, f"{run.run_id}-{name}")
 
 
 # -- table jobs (rows appended by a first run) -----------------------------------------
 
 
-def dim_department(spark, data_dir):
+def dim_department(spark, data_dir, store_root=None):
     """Departments of the current questionnaire, insert-only by IdDepto."""
-    return _job_rows(spark, data_dir, "dim_department")
+    return _job_rows(spark, data_dir, "dim_department", store_root)
 
 
-def dim_municipality(spark, data_dir):
+def dim_municipality(spark, data_dir, store_root=None):
     """Municipalities with their department and repaired names, insert-only by IdMunicipio."""
-    return _job_rows(spark, data_dir, "dim_municipality")
+    return _job_rows(spark, data_dir, "dim_municipality", store_root)
 
 
-def dim_country(spark, data_dir):
+def dim_country(spark, data_dir, store_root=None):
     """Countries remittances come from, insert-only by IdPais."""
-    return _job_rows(spark, data_dir, "dim_country")
+    return _job_rows(spark, data_dir, "dim_country", store_root)
 
 
-def dim_cause(spark, data_dir):
+def dim_cause(spark, data_dir, store_root=None):
     """Reasons to sow more, less or the same, classified by exact label."""
-    return _job_rows(spark, data_dir, "dim_cause")
+    return _job_rows(spark, data_dir, "dim_cause", store_root)
 
 
-def dim_resource(spark, data_dir):
+def dim_resource(spark, data_dir, store_root=None):
     """Static catalog of inputs, machinery and practices."""
-    return _job_rows(spark, data_dir, "dim_resource")
+    return _job_rows(spark, data_dir, "dim_resource", store_root)
 
 
-def dim_remittance_band(spark, data_dir):
+def dim_remittance_band(spark, data_dir, store_root=None):
     """Static catalog of remittance bands."""
-    return _job_rows(spark, data_dir, "dim_remittance_band")
+    return _job_rows(spark, data_dir, "dim_remittance_band", store_root)
 
 
-def dim_credit_source(spark, data_dir):
+def dim_credit_source(spark, data_dir, store_root=None):
     """Static catalog of credit sources."""
-    return _job_rows(spark, data_dir, "dim_credit_source")
+    return _job_rows(spark, data_dir, "dim_credit_source", store_root)
 
 
-def dim_season(spark, data_dir):
+def dim_season(spark, data_dir, store_root=None):
     """Static catalog of sowing seasons."""
-    return _job_rows(spark, data_dir, "dim_season")
+    return _job_rows(spark, data_dir, "dim_season", store_root)
 
 
-def dim_seed(spark, data_dir):
+def dim_seed(spark, data_dir, store_root=None):
     """Static catalog of canonical seeds, package seeds included."""
-    return _job_rows(spark, data_dir, "dim_seed")
+    return _job_rows(spark, data_dir, "dim_seed", store_root)
 
 
-def dim_crop(spark, data_dir):
+def dim_crop(spark, data_dir, store_root=None):
     """Static catalog of crops."""
-    return _job_rows(spark, data_dir, "dim_crop")
+    return _job_rows(spark, data_dir, "dim_crop", store_root)
 
 
-def producers(spark, data_dir):
+def producers(spark, data_dir, store_root=None):
     """One row per producer from completed interviews, located by name, insert-only by folio."""
-    return _job_rows(spark, data_dir, "producers")
+    return _job_rows(spark, data_dir, "producers", store_root)
 
 
-def interviews(spark, data_dir):
+def interviews(spark, data_dir, store_root=None):
     """One header per completed, registered interview with recoded answers."""
-    return _job_rows(spark, data_dir, "interviews")
+    return _job_rows(spark, data_dir, "interviews", store_root)
 
 
-def interview_causes(spark, data_dir):
+def interview_causes(spark, data_dir, store_root=None):
     """Chosen causes per completed interview whose header is stored."""
-    return _job_rows(spark, data_dir, "interview_causes")
+    return _job_rows(spark, data_dir, "interview_causes", store_root)
 
 
-def previous_cycle(spark, data_dir):
+def previous_cycle(spark, data_dir, store_root=None):
     """Last cycle's area and production per interview and crop grown."""
-    return _job_rows(spark, data_dir, "previous_cycle")
+    return _job_rows(spark, data_dir, "previous_cycle", store_root)
 
 
-def farm_funding(spark, data_dir):
+def farm_funding(spark, data_dir, store_root=None):
     """Credit, investment and remittance answers per interview and credit source."""
-    return _job_rows(spark, data_dir, "farm_funding")
+    return _job_rows(spark, data_dir, "farm_funding", store_root)
 
 
-def sowing_plan(spark, data_dir):
+def sowing_plan(spark, data_dir, store_root=None):
     """Expected sowing by interview, crop, place, season and seed (seed rows paired with every plot)."""
-    return _job_rows(spark, data_dir, "sowing_plan")
+    return _job_rows(spark, data_dir, "sowing_plan", store_root)
 
 
-def sowing_plan_by_plot(spark, data_dir):
+def sowing_plan_by_plot(spark, data_dir, store_root=None):
     """Expected sowing with each seed row tied to its own plot."""
-    run = _first(spark, data_dir, jobs_needed(SOWING_BY_PLOT_JOB))
-    return run.outcomes["sowing_plan_by_plot"].stored_rows
+    return _job_rows(spark, data_dir, "sowing_plan_by_plot", store_root)
 
 
-def interview_resources(spark, data_dir):
+def interview_resources(spark, data_dir, store_root=None):
     """Inputs, practices and machinery per interview, resolved to catalog ids."""
-    return _job_rows(spark, data_dir, "interview_resources")
+    return _job_rows(spark, data_dir, "interview_resources", store_root)
 
 
-def answered_interview_log(spark, data_dir, now: _dt.datetime | None = None):
-    """Log entry (IdPortada, load time) for every header a first run appends."""
-    headers = _job_rows(spark, data_dir, "interviews")
-    return answered_log_rows(headers, now)
+def answered_interview_log(spark, data_dir, now: _dt.datetime | None = None, store_root: str | None = None):
+    """Load headers and log them: the interviews that this run adds to the log, with its load time."""
+    store = ParquetStore(spark, store_root or fresh_store_root(spark, "warehouse"))
+    run = WarehouseRun(spark, read_exports(spark, data_dir), store, CONFIG)
+    run.load_catalogs()
+    job = answered_log_job(now)
+    run.run_jobs([HEADER_JOB, job])
+    return store.read_batch(job.contract.table, job.contract.schema, f"{run.run_id}-{job.name}")
 
 
 # -- reports over the warehouse ---------------------------------------------------------
@@ -230,6 +248,14 @@ def area_quantiles_by_crop(spark, data_dir):
     return reports.area_quantiles_by_crop(run.outcomes["sowing_plan"].stored_rows)
 
 
+def interview_analysis_table(spark, data_dir, store_root: str | None = None):
+    """One readable row per stored interview, for BI and statistics tools; without ``store_root``, of a first load."""
+    store = ParquetStore(spark, store_root or fresh_store_root(spark, "warehouse"))
+    if store_root is None:
+        WarehouseRun(spark, read_exports(spark, data_dir), store, CONFIG).load_warehouse()
+    return reports.interview_analysis_table(lambda contract: store.read(contract.table, contract.schema))
+
+
 # -- reports over the exports ---------------------------------------------------------------
 
 
@@ -281,6 +307,16 @@ def unmatched_place_names(spark, data_dir):
     return checks.unmatched_place_names(read_exports(spark, data_dir), CONFIG)
 
 
+def place_name_suggestions(spark, data_dir):
+    """The catalog names nearest to each typed place name that matches none."""
+    return checks.place_name_suggestions(read_exports(spark, data_dir), CONFIG)
+
+
+def option_store_drift(spark, data_dir, current: str = CURRENT_QUESTIONNAIRE, other: str = PREVIOUS_QUESTIONNAIRE):
+    """Codes that the questionnaire's current version adds, drops or relabels."""
+    return checks.option_store_drift(spark.read.parquet(table_path(data_dir, "option_store")), current, other)
+
+
 def ambiguous_municipality_names(spark, data_dir):
     """Municipality names shared by several departments."""
     return checks.ambiguous_municipality_names(read_exports(spark, data_dir), CONFIG)
@@ -314,16 +350,21 @@ def duplicate_interview_exports(spark, data_dir):
 _LOADED_JOBS = [PRODUCER_JOB, HEADER_JOB, *CHILD_JOBS]
 
 
+def _checked(spark: SparkSession, data_dir: str) -> WarehouseRun:
+    store = ParquetStore(spark, fresh_store_root(spark, "checked"))
+    return checked_batches(spark, read_exports(spark, data_dir), store, CONFIG)
+
+
 def type_conformance_violations(spark, data_dir):
     """Values of the first run's batches that do not fit their stored type."""
-    run = _first(spark, data_dir)
+    run = _checked(spark, data_dir)
     frames = [type_violations(run.outcomes[j.name].ready, j.contract, j.name) for j in _LOADED_JOBS]
     return _union(frames)
 
 
 def required_null_violations(spark, data_dir):
     """Nulls in required columns of the first run's batches, catalogs included."""
-    run = _first(spark, data_dir)
+    run = _checked(spark, data_dir)
     frames = [null_violations(run.outcomes[j.name].ready, j.contract, j.name) for j in [*CATALOG_JOBS, *_LOADED_JOBS]]
     return _union(frames)
 
@@ -343,7 +384,7 @@ def foreign_key_violations(spark, data_dir):
     References to the interview header are enforced by the parent check that
     precedes these batches, so only catalog references can be missing here.
     """
-    run = _first(spark, data_dir)
+    run = _checked(spark, data_dir)
     parents = run.catalog_parents()
     jobs = [JOBS_BY_NAME["dim_municipality"], *_LOADED_JOBS]
     return _union([missing_references(run.outcomes[j.name].ready, j.contract, j.name, parents) for j in jobs])
@@ -351,7 +392,7 @@ def foreign_key_violations(spark, data_dir):
 
 def pending_orphan_children(spark, data_dir):
     """Child rows held back because their header is not stored."""
-    run = _first(spark, data_dir)
+    run = _checked(spark, data_dir)
     frames = [
         run.outcomes[j.name].held.groupBy("IdPortada").agg(F.count(F.lit(1)).alias("pending_rows")).select(
             F.lit(j.name).alias("tbl"), "IdPortada", "pending_rows"
@@ -361,13 +402,12 @@ def pending_orphan_children(spark, data_dir):
     return _union(frames)
 
 
-def quarantined_rows(spark, data_dir):
-    """Rows a first run refuses, with the reasons."""
-    run = _first(spark, data_dir)
-    frames = [
-        run.outcomes[j.name].refused_rows.select(F.lit(j.name).alias("tbl"), "row_key", "reasons") for j in ALL_JOBS
-    ]
-    return _union(frames)
+def quarantined_rows(spark, data_dir, store_root: str | None = None):
+    """Rows that the loads of a store refused, with the reasons; without ``store_root``, those of a first load."""
+    store = ParquetStore(spark, store_root or fresh_store_root(spark, "warehouse"))
+    if store_root is None:
+        WarehouseRun(spark, read_exports(spark, data_dir), store, CONFIG).load_warehouse()
+    return quarantine(store)
 
 
 def option_catalogs(spark, data_dir):
@@ -392,8 +432,20 @@ def _report(spark: SparkSession, rows, schema: str = LOAD_REPORT_SCHEMA) -> Data
     return spark.createDataFrame([(t, int(n or 0)) for t, n in rows], schema)
 
 
-def load_warehouse(spark, data_dir, store_root: str | None = None, skip_catalogs: bool = False):
-    """Load all seventeen tables into a store (a fresh one by default); rows appended per table."""
+def load_warehouse(spark, data_dir, store_root: str | None = None, skip_catalogs: bool = False,
+                   snapshot_root: str | None = None, catalog_files: str | None = None):
+    """Load all seventeen tables into a store (a fresh one by default); rows appended per table.
+
+    With ``snapshot_root`` the exports are copied there first and only the copy is read, so that
+    exports which change during the load don't alter it.  ``catalog_files`` is a folder with the
+    static catalogs as JSON files; they are read into the snapshot, too.
+    """
+    if catalog_files and not snapshot_root:
+        raise ValueError("catalog_files needs a snapshot_root")
+    if snapshot_root:
+        lists = read_catalog_files(spark, catalog_files, sorted(STATIC_CATALOGS.values())) if catalog_files else None
+        stage_exports(spark, data_dir, snapshot_root, lists)
+        data_dir = snapshot_root
     root = store_root or fresh_store_root(spark, "warehouse")
     run = WarehouseRun(spark, read_exports(spark, data_dir), ParquetStore(spark, root), CONFIG)
     return _report(spark, run.load_warehouse(skip_catalogs=skip_catalogs))
@@ -474,19 +526,9 @@ def run_table_job(spark, data_dir, store_root: str | None = None):
 
 
 def stage_raw_exports(spark, data_dir, snapshot_root: str | None = None):
-    """Validate the twelve exports, write the run's snapshot and report rows per table."""
-    from surco.sources.exports import read_declared
-
-    root = snapshot_root or fresh_store_root(spark, "snapshot")
-    for name, schema in EXPORT_SCHEMAS.items():
-        validate_export(spark, table_path(data_dir, name), schema, name)
-    counts = []
-    for name, schema in EXPORT_SCHEMAS.items():
-        obs = Observation(f"stage_{name}")
-        df = read_declared(spark, table_path(data_dir, name), schema, name).observe(obs, F.count(F.lit(1)).alias("rows"))
-        df.write.mode("errorifexists").parquet(table_path(root, name))
-        counts.append((name, int(obs.get["rows"])))
-    return spark.createDataFrame(counts, "source string, rows bigint")
+    """Validate the twelve exports, write the snapshot that a run's jobs read, and report rows per table."""
+    counts = stage_exports(spark, data_dir, snapshot_root or fresh_store_root(spark, "snapshot"))
+    return spark.createDataFrame(list(counts.items()), "source string, rows bigint")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -1,16 +1,14 @@
 """Code lists: the questionnaire's option store and static catalogs.
 
 The option store holds every code list of every questionnaire version in one
-table.  It does not grow with the interviews, so its cuts are small.  A
-warehouse run counts the option store and the static lists once; only when
-they are within a fixed row bound do the table jobs hint a broadcast of the
-code-list side of their joins, and beyond it the joins are left to Spark
-(adaptive execution still broadcasts what turns out small at run time).
+table.  It does not grow with the interviews, so its cuts are small, and Spark
+broadcasts them in joins on its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +69,8 @@ def read_json_catalog(spark: SparkSession, path: str, fields: Sequence[str]) ->
     return spark.read.option("multiLine", True).schema(schema).json(path)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A small catalog built from constants."""
-    return spark.createDataFrame(list(rows), schema)
+def read_catalog_files(spark: SparkSession, folder: str, catalogs: Sequence[str]) -> DataFrame:
+    """The static catalogs as one table of code lists, from a JSON file for each: ``<catalog>.json``."""
+    frames = [read_json_catalog(spark, f"{folder}/{name}.json", ["code", "label", "kind"]).select(F.lit(name).alias("catalog"), "*")
+              for name in catalogs]
+    return reduce(DataFrame.unionByName, frames)

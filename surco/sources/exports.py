@@ -10,7 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -130,6 +130,25 @@ def read_exports(spark: SparkSession, data_dir: str) -> Exports:
     return exports_from_frames(frames)
 
 
+def stage_exports(spark: SparkSession, data_dir: str, root: str, code_lists: DataFrame | None = None) -> dict[str, int]:
+    """Copy the raw exports to ``root`` for one run, so that all its jobs see the same rows; rows per table.
+
+    Nothing is written unless every table has its columns and readable values.  The copy is read
+    with :func:`read_exports`.  ``code_lists`` takes the place of the table of that name.
+    """
+    tables = {name: schema for name, schema in EXPORT_SCHEMAS.items() if code_lists is None or name != "code_lists"}
+
+    def copy(name: str) -> int:
+        rows = read_declared(spark, table_path(data_dir, name), EXPORT_SCHEMAS[name], name) if name in tables else code_lists
+        counted = Observation(f"stage_{name}")
+        rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(table_path(root, name))
+        return int(counted.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=min(8, len(EXPORT_SCHEMAS))) as pool:
+        list(pool.map(lambda name: validate_export(spark, table_path(data_dir, name), EXPORT_SCHEMAS[name], name), tables))
+        return dict(zip(EXPORT_SCHEMAS, pool.map(copy, EXPORT_SCHEMAS)))
+
+
 def exports_from_frames(frames: dict[str, DataFrame]) -> Exports:
     """Build :class:`Exports` from DataFrames already in memory (tests, streams)."""
     return Exports(

@@ -10,6 +10,10 @@ leaves a folder without ``_SUCCESS`` that no reader sees, and a rerun needs no
 cleanup.  Storing the accepted rows and the quarantine in the same job also
 means the batch plan is computed once.
 
+A correction is a batch too: besides rows it holds the keys whose earlier rows
+no longer count (``removed``), and readers leave those out.  So a correction is
+as large as what it changes, and commits as a whole.
+
 :class:`PlannedStore` holds the same appends as lazy DataFrames without
 writing anything; running the jobs against it gives the plan of "a first run
 on an empty store" that reports and checks build on.
@@ -20,14 +24,18 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 OUTCOME = "load_outcome"
 ACCEPTED = "ok"
 REFUSED = "refused"
+REMOVED = "removed"
+#: Every stored row carries its key as text.
+ROW_KEY = "row_key"
 
 
 @dataclass
@@ -57,7 +65,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def new_run_id() -> str:
     """Sortable, unique id for one run's batch folders."""
-    return _dt.datetime.now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    return _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 class ParquetStore:
@@ -84,21 +92,31 @@ class ParquetStore:
                 out.append(status.getPath().toString())
         return sorted(out)
 
-    def _outcome_paths(self, table: str, outcome: str) -> list[str]:
+    def _read_outcome(self, table: str, schema: StructType, outcome: str) -> DataFrame:
+        """Rows of all batches, without those whose key a later batch removed."""
         jvm = self.spark.sparkContext._jvm
         fs, _ = _hadoop_fs(self.spark, self.root)
-        paths = []
+        stretches: list[list[str]] = [[]]
+        removed: list[str] = []
         for batch in self.committed_batches(table):
-            leaf = jvm.org.apache.hadoop.fs.Path(batch, f"{OUTCOME}={outcome}")
-            if fs.exists(leaf):
-                paths.append(leaf.toString())
-        return paths
-
-    def _read_outcome(self, table: str, schema: StructType, outcome: str) -> DataFrame:
-        paths = self._outcome_paths(table, outcome)
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*[f.name for f in schema.fields])
+            leaf = {o: jvm.org.apache.hadoop.fs.Path(batch, f"{OUTCOME}={o}") for o in (outcome, REMOVED)}
+            if fs.exists(leaf[REMOVED]):
+                removed.append(leaf[REMOVED].toString())
+                stretches.append([])
+            if fs.exists(leaf[outcome]):
+                stretches[-1].append(leaf[outcome].toString())
+        names = [f.name for f in schema.fields]
+        stored = schema if ROW_KEY in names else StructType([*schema.fields, StructField(ROW_KEY, StringType())])
+        frames = []
+        for number, paths in enumerate(stretches):
+            if not paths:
+                continue
+            rows = self.spark.read.schema(stored).parquet(*paths)
+            if removed[number:]:
+                gone = self.spark.read.schema(f"{ROW_KEY} string").parquet(*removed[number:]).select(F.col(ROW_KEY).alias("gone"))
+                rows = rows.join(gone, F.col(ROW_KEY).eqNullSafe(F.col("gone")), "left_anti")
+            frames.append(rows.select(*names))
+        return reduce(DataFrame.unionByName, frames) if frames else empty_frame(self.spark, schema)
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """Current rows of ``table`` (an empty typed frame before the first append)."""
@@ -108,6 +126,11 @@ class ParquetStore:
         """Quarantined rows of ``table`` with their reasons."""
         return self._read_outcome(table, schema, REFUSED)
 
+    def read_batch(self, table: str, schema: StructType, run_id: str) -> DataFrame:
+        """The rows that one batch appended to ``table``; none if it was empty."""
+        fs, path = _hadoop_fs(self.spark, f"{self.root}/{table}/{run_id}/{OUTCOME}={ACCEPTED}")
+        return self.spark.read.schema(schema).parquet(path.toString()) if fs.exists(path) else empty_frame(self.spark, schema)
+
     # -- writing -------------------------------------------------------------
     def write_batch(self, table: str, rows: DataFrame, accepted: F.Column, run_id: str, key: str | None = None) -> BatchResult:
         """Append ``rows``: those where ``accepted`` holds go to the table, the rest to its quarantine.
@@ -133,6 +156,13 @@ class ParquetStore:
             fs.delete(p, True)
         return result
 
+    def correct(self, table: str, rows: DataFrame, accepted: F.Column, keys: DataFrame, run_id: str) -> None:
+        """Put ``rows`` in the place of all that the table and its quarantine hold of ``keys`` (column ``row_key``)."""
+        tagged = rows.withColumn(OUTCOME, F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(REFUSED)))
+        gone = keys.select(ROW_KEY, F.lit(REMOVED).alias(OUTCOME))
+        both = tagged.unionByName(gone, allowMissingColumns=True)
+        both.write.mode("errorifexists").partitionBy(OUTCOME).parquet(f"{self.root}/{table}/{run_id}")
+
     # -- marks ---------------------------------------------------------------
     def has_mark(self, name: str) -> bool:
         fs, p = _hadoop_fs(self.spark, f"{self.root}/_marks/{name}")

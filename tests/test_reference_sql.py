@@ -41,6 +41,7 @@ FIXED_ON_TIED_COPIES = {
     "unmatched_place_names",
     "option_catalogs",
     "tagged_resource_options",
+    "option_store_drift",
 }
 CASES = [(name, "sf0.01") for name in sorted(REFERENCE_SQL)] + [(name, "odd") for name in sorted(REFERENCE_SQL) if name in FIXED_ON_TIED_COPIES]
 
