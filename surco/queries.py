@@ -558,20 +558,34 @@ def stream_completion_counts(spark, data_dir):
 
 def stream_interview_ingest(spark, data_dir):
     """Run the header stream over the export folder until caught up; the header table it keeps."""
-    from surco.streaming.ingest import VersionedTable, interview_header_stream
+    from surco.streaming.ingest import header_table, interview_header_stream
 
     sink, ckpt = _stream_dirs(spark, "header-stream")
     interview_header_stream(spark, data_dir, read_exports(spark, data_dir), sink, ckpt, CONFIG, pattern="responses.parquet")
-    return VersionedTable(spark, f"{sink}/headers", T.PORTADA.schema).read()
+    return header_table(spark, sink).read()
 
 
-def stream_child_ingest(spark, data_dir):
-    """Run the header stream, then the cause stream, until caught up; the cause rows written."""
-    from surco.streaming.ingest import VersionedTable, cause_stream, interview_header_stream
+def _stream_child(spark, data_dir, stream, contract):
+    """Run the header stream, then a child table's, until caught up; the child rows written."""
+    from surco.streaming.ingest import child_rows, interview_header_stream
 
     exports = read_exports(spark, data_dir)
     header_sink, header_ckpt = _stream_dirs(spark, "header-stream")
     interview_header_stream(spark, data_dir, exports, header_sink, header_ckpt, CONFIG, pattern="responses.parquet")
-    sink, ckpt = _stream_dirs(spark, "cause-stream")
-    cause_stream(spark, data_dir, exports, header_sink, sink, ckpt, CONFIG, pattern="responses.parquet")
-    return VersionedTable(spark, f"{sink}/rows", T.CAUSA_SIEMBRA.schema).read_all()
+    sink, ckpt = _stream_dirs(spark, "child-stream")
+    stream(spark, data_dir, exports, header_sink, sink, ckpt, CONFIG, pattern="responses.parquet")
+    return child_rows(spark, contract, header_sink, sink)
+
+
+def stream_child_ingest(spark, data_dir):
+    """Run the header stream, then the cause stream, until caught up; the cause rows written."""
+    from surco.streaming.ingest import cause_stream
+
+    return _stream_child(spark, data_dir, cause_stream, T.CAUSA_SIEMBRA)
+
+
+def stream_resource_ingest(spark, data_dir):
+    """Run the header stream, then that of inputs, machines and practices, until caught up; the rows written."""
+    from surco.streaming.ingest import resource_stream
+
+    return _stream_child(spark, data_dir, resource_stream, T.INSPRACTMAQ_SIEMBRA)

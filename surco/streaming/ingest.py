@@ -1,6 +1,6 @@
 """Structured Streaming jobs over export files as they arrive.
 
-All three read the interview export folder with ``readStream`` (new Parquet
+All read the interview export folder with ``readStream`` (new Parquet
 files become new micro-batches), keep their progress in a checkpoint folder,
 and write through ``foreachBatch`` into versioned Parquet folders: a
 micro-batch ``n`` writes version ``n`` with ``overwrite``, so a batch replayed
@@ -13,13 +13,15 @@ Readers take the highest version whose ``_SUCCESS`` marker exists.
 * :func:`interview_header_stream` keeps, per interview, the preferred export
   seen so far (the same ordering as the batch header job) in the streaming
   aggregation state, and upserts the changed headers into the header table.
-* :func:`cause_stream` builds cause rows from each micro-batch and holds rows
-  whose header is not stored yet in a pending table until it is.
+  That table lies in hash buckets, and a micro-batch rewrites those it touches.
+* :func:`cause_stream` and :func:`resource_stream` build rows of a child table
+  from each micro-batch and hold those whose header is not stored yet.  The end
+  of a run releases what has its header by then, without waiting for new files.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +29,9 @@ from pyspark.sql.types import StructType
 
 from surco.functions import completed
 from surco.operators.frames import dedupe_by_key
-from surco.operators.integrity import conform
+from surco.operators.integrity import TableContract, conform
 from surco.plans import tables as T
-from surco.plans.jobs import CATALOG_JOBS, JobContext, build_interview_causes, header_rows, place_order
+from surco.plans.jobs import CATALOG_JOBS, JOBS_BY_NAME, JobContext, TableJob, header_rows, place_order
 from surco.plans.survey import SurveyConfig
 from surco.plans.warehouse import first_run
 from surco.sources.exports import Exports
@@ -90,6 +92,66 @@ class VersionedTable:
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.root}/v={version}")
 
 
+@dataclass
+class BucketedTable:
+    """A table upserted by key, in hash buckets: a version holds only the buckets that it changed."""
+
+    spark: SparkSession
+    root: str
+    schema: StructType
+    key: str
+    buckets: int = 64
+    written: list[int] = field(default_factory=list)
+
+    def _folders(self, path: str, name: str) -> list[int]:
+        """Numbers of the folders ``name=<number>`` at a path."""
+        fs, base = _hadoop_fs(self.spark, path)
+        found = [f.getPath().getName() for f in fs.listStatus(base)] if fs.exists(base) else []
+        return sorted(int(f.removeprefix(f"{name}=")) for f in found if f.startswith(f"{name}="))
+
+    def _newest(self, before: int | None) -> dict[int, int]:
+        """The committed version to read each bucket from."""
+        newest = {}
+        for version in self._folders(self.root, "v"):
+            fs, done = _hadoop_fs(self.spark, f"{self.root}/v={version}/_SUCCESS")
+            if (before is None or version < before) and fs.exists(done):
+                newest |= dict.fromkeys(self._folders(f"{self.root}/v={version}", "bucket"), version)
+        return newest
+
+    def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """Current rows (as of the versions older than ``before``), of all or some buckets."""
+        paths = [f"{self.root}/v={v}/bucket={b}" for b, v in self._newest(before).items() if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).where(F.col(self.key).isNotNull())
+
+    def upsert(self, keys: DataFrame, rows: DataFrame, version: int) -> None:
+        """Put ``rows`` in the place of all rows with ``keys`` (one column, named as the table's key)."""
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        touched = [r.bucket for r in keys.select(bucket.alias("bucket")).distinct().collect()]
+        if not touched:
+            return
+        kept = self.read(version, touched).join(keys, self.key, "left_anti")
+        # A row without a key stands in every bucket, so that one which lost all its rows is written too.
+        marks = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
+        both = kept.unionByName(rows.select(*self.schema.names)).withColumn("bucket", bucket).unionByName(marks, allowMissingColumns=True)
+        both.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}")
+        self._clean_up(version)
+        self.written.append(version)
+
+    def _clean_up(self, version: int) -> None:
+        """Delete buckets written in this run that even a repetition of ``version`` would no longer read."""
+        newest = self._newest(before=version)
+        for old in [v for v in self.written if v < version]:
+            buckets = self._folders(f"{self.root}/v={old}", "bucket")
+            replaced = [b for b in buckets if newest.get(b) != old]
+            for path in [f"{self.root}/v={old}"] if replaced == buckets else [f"{self.root}/v={old}/bucket={b}" for b in replaced]:
+                fs, folder = _hadoop_fs(self.spark, path)
+                fs.delete(folder, True)
+            if replaced == buckets:
+                self.written.remove(old)
+
+
 def _run(query_writer, checkpoint: str, available_now: bool = True):
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -153,16 +215,18 @@ def best_headers(stream: DataFrame, static: JobContext) -> DataFrame:
     return kept.select(*T.PORTADA.names)
 
 
-def upsert_headers(headers: VersionedTable, quarantine: VersionedTable, changed: DataFrame, parents: dict, batch_id: int) -> None:
+def header_table(spark: SparkSession, sink: str) -> BucketedTable:
+    """The headers that :func:`interview_header_stream` keeps under ``sink``."""
+    return BucketedTable(spark, f"{sink}/headers", T.PORTADA.schema, "IdPortada")
+
+
+def upsert_headers(headers: BucketedTable, quarantine: BucketedTable, changed: DataFrame, parents: dict, batch_id: int) -> None:
     """Replace the stored header of every changed interview; an unstorable new choice removes it."""
-    checked = conform(changed, T.PORTADA, parents)
-    current = headers.read(before=batch_id)
-    kept = current.join(checked.select("IdPortada"), "IdPortada", "left_anti")
-    accepted = checked.where(F.size("reasons") == 0).select(*T.PORTADA.names)
-    headers.write(kept.unionByName(accepted), batch_id)
-    refused = checked.where(F.size("reasons") > 0).select("row_key", "reasons")
-    old = quarantine.read(before=batch_id).join(checked.select(F.col("IdPortada").alias("row_key")), "row_key", "left_anti")
-    quarantine.write(old.unionByName(refused), batch_id)
+    checked = conform(changed, T.PORTADA, parents).persist()
+    accepted, refused = (checked.where(c) for c in (F.size("reasons") == 0, F.size("reasons") > 0))
+    headers.upsert(checked.select("IdPortada"), accepted, batch_id)
+    quarantine.upsert(checked.select("row_key"), refused, batch_id)
+    checked.unpersist()
 
 
 QUARANTINE_SCHEMA = StructType.fromJson(
@@ -190,8 +254,8 @@ def interview_header_stream(
     """Keep the header table current as exports arrive (register and code lists are static)."""
     static = _static_context(spark, exports, config or SurveyConfig())
     parents = {c.table: static.store.read(c.table, c.schema) for c in T.CATALOG_CONTRACTS.values()}
-    headers = VersionedTable(spark, f"{sink}/headers", T.PORTADA.schema)
-    quarantine = VersionedTable(spark, f"{sink}/quarantine", QUARANTINE_SCHEMA)
+    headers = header_table(spark, sink)
+    quarantine = BucketedTable(spark, f"{sink}/quarantine", QUARANTINE_SCHEMA, "row_key")
     changed = best_headers(read_export_stream(spark, folder, pattern, max_files), static)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -200,11 +264,12 @@ def interview_header_stream(
     return _run(changed.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
-# -- chosen causes ---------------------------------------------------------------------------------
+# -- child tables ----------------------------------------------------------------------------------
 
 
-def cause_stream(
+def child_stream(
     spark: SparkSession,
+    job: TableJob,
     folder: str,
     exports: Exports,
     header_sink: str,
@@ -214,34 +279,62 @@ def cause_stream(
     pattern: str = "responses*.parquet",
     max_files: int | None = None,
     available_now: bool = True,
+    once: bool = False,
 ):
-    """Append cause rows of interviews whose header is stored; hold the others until it is.
+    """Append rows of a child table whose interview has a stored header; hold the others until it has.
 
-    Each micro-batch adds its rows to the pending ones, appends those whose
-    header is now stored (insert-only: an interview with written rows gets no
-    more), and keeps the rest pending.  Written rows and refused rows are
-    append logs (one version per micro-batch, read together); the pending
-    table is rewritten per batch and only holds orphans.
+    With ``once`` an interview with written rows gets no more; else every export counts, also one that
+    comes in a later batch than another of its interview.  Micro-batch ``n`` writes version ``2n`` of
+    the written, held and refused rows.  The end of the run, or of each micro-batch of an endless one,
+    looks at the held rows again and writes version ``2n + 1``.  A repetition overwrites its version
+    with the same rows, so restarts neither lose nor repeat any.
     """
+    contract = job.contract
     static = _static_context(spark, exports, config or SurveyConfig())
     parents = {c.table: static.store.read(c.table, c.schema) for c in T.CATALOG_CONTRACTS.values()}
-    headers = VersionedTable(spark, f"{header_sink}/headers", T.PORTADA.schema)
-    written = VersionedTable(spark, f"{sink}/rows", T.CAUSA_SIEMBRA.schema)
-    pending = VersionedTable(spark, f"{sink}/pending", T.CAUSA_SIEMBRA.schema)
+    headers = header_table(spark, header_sink)
+    written = VersionedTable(spark, f"{sink}/rows", contract.schema)
+    held = VersionedTable(spark, f"{sink}/pending", contract.schema)
     quarantine = VersionedTable(spark, f"{sink}/quarantine", QUARANTINE_SCHEMA)
     stream = read_export_stream(spark, folder, pattern, max_files)
-    ctx = JobContext(static.exports.replace(responses=stream), static.store, static.config)
-    rows = build_interview_causes(ctx)
+    rows = job.build(JobContext(static.exports.replace(responses=stream), static.store, static.config))
+
+    def add(batch: DataFrame | None, version: int) -> None:
+        waiting = held.read(before=version)
+        if batch is not None:
+            waiting = waiting.unionByName(batch.select(*contract.names))
+        if once:
+            waiting = waiting.join(written.read_all(before=version).select("IdPortada").distinct(), "IdPortada", "left_anti")
+        stored = headers.read().select("IdPortada")
+        checked = conform(waiting.join(stored, "IdPortada", "left_semi"), contract, parents)
+        written.write(checked.where(F.size("reasons") == 0), version)
+        quarantine.write(checked.where(F.size("reasons") > 0), version)
+        # Last, because it says that the version is complete.
+        held.write(waiting.join(stored, "IdPortada", "left_anti"), version)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stored_headers = headers.read().select("IdPortada")
-        done = written.read_all(before=batch_id).select("IdPortada").distinct()
-        waiting = pending.read(before=batch_id).unionByName(batch.select(*T.CAUSA_SIEMBRA.names))
-        fresh = waiting.join(done, "IdPortada", "left_anti")
-        ready = fresh.join(stored_headers, "IdPortada", "left_semi")
-        checked = conform(ready, T.CAUSA_SIEMBRA, parents)
-        written.write(checked.where(F.size("reasons") == 0).select(*T.CAUSA_SIEMBRA.names), batch_id)
-        pending.write(fresh.join(stored_headers, "IdPortada", "left_anti"), batch_id)
-        quarantine.write(checked.where(F.size("reasons") > 0).select("row_key", "reasons"), batch_id)
-
-    return _run(rows.writeStream.outputMode("append").foreachBatch(write), checkpoint, available_now)
+        add(batch, 2 * batch_id)
+        if not available_now:
+            add(None, 2 * batch_id + 1)
+
+    query = _run(rows.writeStream.outputMode("append").foreachBatch(write), checkpoint, available_now)
+    versions = held._versions()
+    if available_now and versions:
+        add(None, versions[-1] // 2 * 2 + 1)
+    return query
+
+
+def child_rows(spark: SparkSession, contract: TableContract, header_sink: str, sink: str) -> DataFrame:
+    """The rows that a child stream has written, without those of interviews whose header was withdrawn since."""
+    written = VersionedTable(spark, f"{sink}/rows", contract.schema).read_all()
+    return written.join(header_table(spark, header_sink).read().select("IdPortada"), "IdPortada", "left_semi")
+
+
+def cause_stream(spark: SparkSession, folder: str, exports: Exports, header_sink: str, sink: str, checkpoint: str, *args, **options):
+    """Keep the chosen causes current; an interview with written causes gets no more.  Takes the options of :func:`child_stream`."""
+    return child_stream(spark, JOBS_BY_NAME["interview_causes"], folder, exports, header_sink, sink, checkpoint, *args, once=True, **options)
+
+
+def resource_stream(spark: SparkSession, folder: str, exports: Exports, header_sink: str, sink: str, checkpoint: str, *args, **options):
+    """Keep the inputs, machines and practices of all exports current.  Takes the options of :func:`child_stream`."""
+    return child_stream(spark, JOBS_BY_NAME["interview_resources"], folder, exports, header_sink, sink, checkpoint, *args, **options)

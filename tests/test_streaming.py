@@ -11,11 +11,15 @@ from surco.plans import tables as T
 from surco.sources.exports import read_exports
 from surco.streaming.ingest import (
     COUNTS_SCHEMA,
+    BucketedTable,
     VersionedTable,
     cause_stream,
+    child_rows,
     completion_counts,
     completion_counts_stream,
+    header_table,
     interview_header_stream,
+    resource_stream,
 )
 
 
@@ -36,6 +40,10 @@ def _move_in(landing, staging, name):
     os.rename(os.path.join(staging, name), os.path.join(landing, name))
 
 
+def _rows(df):
+    return Counter(map(tuple, df.collect()))
+
+
 def test_header_stream_restarts_to_batch_result(spark, sf0001):
     landing = _landing(spark, sf0001)
     staging = tempfile.mkdtemp(prefix="surco-staging-")
@@ -45,28 +53,55 @@ def test_header_stream_restarts_to_batch_result(spark, sf0001):
     interview_header_stream(spark, landing, exports, out, f"{out}/ckpt", max_files=1)
     _move_in(landing, staging, "responses-2.parquet")
     interview_header_stream(spark, landing, exports, out, f"{out}/ckpt", max_files=1)
-    streamed = VersionedTable(spark, f"{out}/headers", T.PORTADA.schema).read()
-    batch = q.interviews(spark, sf0001)
-    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
+    assert _rows(header_table(spark, out).read()) == _rows(q.interviews(spark, sf0001))
 
 
-def test_cause_stream_holds_orphans_until_header(spark, sf0001):
+def test_held_rows_are_released_at_the_end_of_the_run(spark, sf0001):
     landing = _landing(spark, sf0001)
     exports = read_exports(spark, sf0001)
     out = tempfile.mkdtemp(prefix="surco-stream-")
+    causes = lambda: child_rows(spark, T.CAUSA_SIEMBRA, f"{out}/h", f"{out}/c")
     # Causes run first: no header is stored yet, so every row waits.
     cause_stream(spark, landing, exports, f"{out}/h", f"{out}/c", f"{out}/c-ckpt")
-    assert VersionedTable(spark, f"{out}/c/rows", T.CAUSA_SIEMBRA.schema).read_all().count() == 0
+    assert causes().count() == 0
     interview_header_stream(spark, landing, exports, f"{out}/h", f"{out}/h-ckpt")
-    # A new export file triggers the next micro-batch, which releases the held rows.
-    extra = os.path.join(tempfile.mkdtemp(prefix="surco-extra-"), "e")
-    exports.responses.limit(0).write.parquet(extra)
-    empty = [f for f in os.listdir(extra) if f.endswith(".parquet")][0]
-    os.link(os.path.join(extra, empty), os.path.join(landing, "responses-9.parquet"))
-    cause_stream(spark, landing, exports, f"{out}/h", f"{out}/c", f"{out}/c-ckpt")
-    streamed = VersionedTable(spark, f"{out}/c/rows", T.CAUSA_SIEMBRA.schema).read_all()
-    batch = q.interview_causes(spark, sf0001)
-    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
+    for _ in range(2):  # No new file comes, and a further run finds nothing left to do.
+        cause_stream(spark, landing, exports, f"{out}/h", f"{out}/c", f"{out}/c-ckpt")
+        assert _rows(causes()) == _rows(q.interview_causes(spark, sf0001))
+
+
+def test_copies_in_different_files_all_count(spark, data_root):
+    """Repeated exports are spread over the files, and headers and resources take turns."""
+    data = os.path.join(data_root, "odd")
+    exports, landing, out = read_exports(spark, data), tempfile.mkdtemp(prefix="surco-landing-"), tempfile.mkdtemp(prefix="surco-stream-")
+    for i, part in enumerate(exports.responses.randomSplit([1.0, 1.0, 1.0], seed=1)):
+        part.coalesce(1).write.parquet(f"{out}/part-{i}")
+    for i in range(3):
+        name = next(f for f in os.listdir(f"{out}/part-{i}") if f.endswith(".parquet"))
+        os.link(f"{out}/part-{i}/{name}", f"{landing}/responses-{i}.parquet")
+        if i == 1:
+            resource_stream(spark, landing, exports, f"{out}/h", f"{out}/r", f"{out}/r-ckpt", max_files=1)
+        interview_header_stream(spark, landing, exports, f"{out}/h", f"{out}/h-ckpt")
+        resource_stream(spark, landing, exports, f"{out}/h", f"{out}/r", f"{out}/r-ckpt", max_files=1)
+    found = child_rows(spark, T.INSPRACTMAQ_SIEMBRA, f"{out}/h", f"{out}/r")
+    assert _rows(found) == _rows(q.interview_resources(spark, data))
+
+
+def test_upserts_rewrite_only_the_buckets_they_touch(spark):
+    root = tempfile.mkdtemp(prefix="surco-buckets-")
+    rows = lambda *r: spark.createDataFrame(list(r), "k string, v int")
+    table = BucketedTable(spark, root, rows(("a", 1)).schema, "k", buckets=8)
+    first = rows(*((f"k{i}", i) for i in range(40)))
+    table.upsert(first.select("k"), first, 0)
+    one = rows(("k3", 33))
+    for _ in range(2):  # A repeated version gives the same table.
+        table.upsert(one.select("k"), one, 1)
+        assert len([f for f in os.listdir(f"{root}/v=1") if f.startswith("bucket=")]) == 1
+        assert dict(map(tuple, table.read().collect())) == {f"k{i}": 33 if i == 3 else i for i in range(40)}
+    table.upsert(first.select("k"), first.limit(0), 2)
+    assert table.read().count() == 0 and table.read(before=2).count() == 40
+    table.upsert(one.select("k"), one, 3)
+    assert not os.path.exists(f"{root}/v=0") and table.read().count() == 1
 
 
 def test_completion_counts_stream_counts_every_row(spark, sf0001):
