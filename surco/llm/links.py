@@ -12,17 +12,19 @@ def saved(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def components(links: DataFrame, folder: str) -> DataFrame:
+def components(links: DataFrame, folder: str, passes: int | None = None) -> DataFrame:
     """``(node, label)`` for every node of ``links (a, b)``; the label is the smallest node that links reach.
 
     Each pass ties every node to the smallest node among its neighbours and
     itself: first the larger neighbours, then the smaller ones.  Long chains
     fold up in a number of passes that grows with the logarithm of their length.
+    After ``passes`` of them, nodes with one label are connected, but connected ones may
+    still have two labels; the nodes around one node have the same after a single pass.
     The links of each pass are written under ``folder``.
     """
     stars = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(),
                   f"{folder}/links-0")
-    turn = 0
+    turn, size = 0, None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
@@ -31,11 +33,11 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         smaller = larger.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("link"))
         turn += 1
-        folded = saved(smaller.select("link.*").where("a <> b").distinct(), f"{folder}/links-{turn}")
-        if sizes(folded) == sizes(stars):
-            return folded.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
-                folded.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())
-        stars = folded
+        stars = saved(smaller.select("link.*").where("a <> b").distinct(), f"{folder}/links-{turn}")
+        before, size = size, None if passes else sizes(stars)
+        if turn == passes or (size and size == before):
+            each = stars.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("label"))
+            return each.groupBy("node").agg(F.min("label").alias("label"))
 
 
 def sizes(links: DataFrame) -> tuple:

@@ -19,15 +19,17 @@ still not connected with all.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surco.llm.links import components, saved
+from surco.llm.shared_files import file_system, written_whole
 from surco.llm.words import hashed_words, mixed, text_slices, word_windows
 
 #: Numbers of 64 bits that hold a set's parities: one bit for each hash range, 1 for an odd number of runs.
@@ -35,48 +37,62 @@ from surco.llm.words import hashed_words, mixed, text_slices, word_windows
 PARITIES = 4
 #: Tables that go to all workers have 2 ** this many bytes at any size of the corpus.
 TABLE_BITS = 25
+#: They are written in 2 ** this many files.
+FILE_BITS = 6
 SLICE_BYTES = 4 << 20
 
 SETS = "doc_id long, n_shingles long, set_id long, parities array<long>, place int, first array<long>"
 
 
-def place_table(rows: DataFrame, key: str, level: Column) -> np.ndarray:
-    """A table of 2 ** ``TABLE_BITS`` bytes with the highest ``level`` of the keys at each place.
+def write_table(rows: DataFrame, key: str, level: Column, folder: str) -> str:
+    """Write a table of 2 ** ``TABLE_BITS`` bytes with the highest ``level`` of the keys at each place; returns the folder.
 
     The upper bits of a key, which is a hash, are its place; where there is no key stands 0.
+    Tasks write parts of the table, and workers read them: the driver has none of it.
     """
-    places = rows.groupBy(F.shiftrightunsigned(key, 64 - TABLE_BITS).cast("int").alias("place")).agg(F.max(level.cast("int")).alias("level"))
-    table = np.zeros(1 << TABLE_BITS, np.uint8)
-    blocks = places.groupBy(F.shiftright("place", 14).alias("block")).applyInArrow(table_block, "block int, levels binary")
-    for batch in blocks.toArrow().to_batches():
-        for block, levels in zip(batch.column(0).to_pylist(), batch.column(1)):
-            table[block << 14 : (block + 1) << 14] = np.frombuffer(levels.as_buffer(), np.uint8)
-    return table
+    size = TABLE_BITS - FILE_BITS
+
+    def write(part: pa.Table) -> pa.Table:
+        levels, at = np.zeros(1 << size, np.uint8), part["place"].to_numpy()
+        levels[at & (1 << size) - 1] = part["level"].to_numpy()
+        number = int(at[0] >> size)
+        with written_whole(f"{folder}/{number}.levels") as out:
+            out.write(levels.tobytes())
+        return pa.table({"number": pa.array([number], pa.int32())})
+
+    found = rows.groupBy(F.shiftrightunsigned(key, 64 - TABLE_BITS).cast("int").alias("place")).agg(F.max(level.cast("int")).alias("level"))
+    found.groupBy(F.shiftright("place", size)).applyInArrow(write, "number int").agg(F.count("*")).first()
+    return folder
 
 
-def table_block(rows: pa.Table) -> pa.Table:
-    """The levels of 16,384 neighbouring places as bytes."""
-    levels = np.zeros(1 << 14, np.uint8)
-    places = rows["place"].to_numpy()
-    levels[places & 16383] = rows["level"].to_numpy()
-    return pa.table({"block": pa.array([places[0] >> 14], pa.int32()), "levels": pa.array([levels.tobytes()], pa.binary())})
+@lru_cache(maxsize=1)
+def table_of(folder: str) -> np.ndarray:
+    """This worker's copy of a table."""
+    store, name = file_system(folder)
+    table = np.zeros(1 << TABLE_BITS, np.uint8)
+    for file in store.get_file_info(fs.FileSelector(name, allow_not_found=True)):
+        if file.base_name.endswith(".levels"):
+            first = int(file.base_name.partition(".")[0]) << TABLE_BITS - FILE_BITS
+            with store.open_input_stream(file.path) as source:
+                table[first : first + (1 << TABLE_BITS - FILE_BITS)] = np.frombuffer(source.read(), np.uint8)
+    return table
 
 
 def places(keys: np.ndarray) -> np.ndarray:
     return keys >> np.uint64(64 - TABLE_BITS)
 
 
-def word_levels(texts: DataFrame) -> np.ndarray:
-    """How frequent words are in all texts: 0 for a word that occurs once, else about 6 times the binary logarithm."""
+def word_levels(texts: DataFrame, folder: str) -> str:
+    """Write a table of how frequent words are in all texts: 0 for a word that occurs once, else about 6 times the binary logarithm."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in text_slices(batch.column(0), 4 * SLICE_BYTES):
+            for _, part in text_slices(batch.column(0), 2 * SLICE_BYTES):
                 words, counts = np.unique(hashed_words(part)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
     counted = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    return place_table(counted, "word", F.least(F.lit(255), F.floor(6 * F.log2("n"))))
+    return write_table(counted, "word", F.least(F.lit(255), F.floor(6 * F.log2("n"))), folder)
 
 
 def run_sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
@@ -101,20 +117,18 @@ def id_of(runs: np.ndarray) -> int:
     return int(mixed(mixed(runs ^ np.uint64(len(runs))).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
-def document_sets(docs: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
+def document_sets(docs: DataFrame, levels: str, width: int, percent: int) -> DataFrame:
     """The columns of ``SETS`` for every row; the last three only where the set may have a partner.
 
     ``first`` are the runs that a partner must share one of, the first of them at ``place`` in
     the order.  Of equal sets that one task meets, one carries them.
     """
-    table = docs.sparkSession.sparkContext.broadcast(levels)
-
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
             for at, part in text_slices(batch.column(1), SLICE_BYTES):
                 rows = []
-                for found in run_sets(part, width, table.value):
+                for found in run_sets(part, width, table_of(levels)):
                     if found is None:
                         rows.append((0, None, None, None, None))
                         continue
@@ -135,17 +149,17 @@ def document_sets(docs: DataFrame, levels: np.ndarray, width: int, percent: int)
     return docs.mapInArrow(build, SETS)
 
 
-def whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+def whole_sets(texts: DataFrame, wanted: DataFrame, width: int, folder: str) -> DataFrame:
     """``(set_id, runs)`` of the sets whose ids are in the one column of ``wanted``, and perhaps a few more."""
-    table = texts.sparkSession.sparkContext.broadcast(place_table(wanted, wanted.columns[0], F.lit(1)))
+    write_table(wanted, wanted.columns[0], F.lit(1), folder)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+        seen, table = set(), table_of(folder)
         for batch in batches:
             for _, part in text_slices(batch.column(0), SLICE_BYTES):
                 rows = []
                 for found in run_sets(part, width):
-                    if found and (set_id := id_of(found[0])) not in seen and table.value[places(np.array([set_id]).view(np.uint64))[0]]:
+                    if found and (set_id := id_of(found[0])) not in seen and table[places(np.array([set_id]).view(np.uint64))[0]]:
                         seen.add(set_id)
                         rows.append((set_id, found[0].view(np.int64)))
                 if rows:
@@ -169,9 +183,9 @@ def may_match(percent: int):
             & (apart <= F.col("x.n") + F.col("y.n") - 2 * least))
 
 
-def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """The pairs ``(a, b)`` of set ids whose whole sets are similar enough."""
-    sets = whole_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), width)
+    sets = whole_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), width, folder)
     both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("runs").alias("runs_a")), "a")
             .join(sets.select(F.col("set_id").alias("b"), F.col("runs").alias("runs_b")), "b"))
     common = F.size(F.array_intersect("runs_a", "runs_b"))
@@ -192,7 +206,7 @@ def similar_documents(docs: DataFrame, folder: str, width: int = 5, percent: int
     """
     rows = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].cast("string").alias("text"))
     spark, texts = docs.sparkSession, rows.select("text")
-    documents = saved(document_sets(rows, word_levels(texts), width, percent), f"{folder}/sets")
+    documents = saved(document_sets(rows, word_levels(texts, f"{folder}/words"), width, percent), f"{folder}/sets")
     carried = documents.where("first is not null")
     entries = carried.select("set_id", F.col("n_shingles").cast("int").alias("n"), "place", F.posexplode("first").alias("i", "run"))
     # The set with the fewest rarer runs before a shared one has the fewest runs of its own: the others derive from it.
@@ -219,9 +233,10 @@ def similar_documents(docs: DataFrame, folder: str, width: int = 5, percent: int
                                               & (F.col("x.label") != F.col("y.label")) & may_match(percent))
                       .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct(),
                       f"{folder}/pairs-{turn}")
-        near = saved(verified(pairs, texts, width, percent), f"{folder}/links-{turn}")
+        near = saved(verified(pairs, texts, width, percent, f"{folder}/wanted-{turn}"), f"{folder}/links-{turn}")
         links = near if links is None else links.unionByName(near)
-        groups = saved(components(links, f"{folder}/folded-{turn}"), f"{folder}/groups-{turn}")
+        # The first turn only spares comparisons: one pass finds the groups around its heads.
+        groups = saved(components(links, f"{folder}/folded-{turn}", passes=None if turn else 1), f"{folder}/groups-{turn}")
 
     named = documents.select("doc_id", "n_shingles", "set_id").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
