@@ -19,6 +19,8 @@ from surco.llm.links import saved
 WORD = r"[^\x20\x09-\x0D]+"
 #: Parts of a source that are laid out side by side, so that no source is sorted in one task.
 SPREAD = 1024
+#: So many slots of a source are made at a time.
+SLOTS = 1 << 13
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -89,7 +91,11 @@ def drawn_slots(sources: DataFrame, block_words: int, shard_slots: int, most: fl
     last = F.least(F.sum("n").over(Window.partitionBy("source_no").orderBy("shard")), F.floor(most * F.col("blocks")))
     slots = counts.withColumn("last", last).withColumn("first", F.greatest(F.lit(0), F.lag("last", 1, 0).over(
         Window.partitionBy("source_no").orderBy("shard")))).where("last > first")
-    each = slots.withColumn("slot", F.explode(F.sequence("first", F.col("last") - 1)))
+    # A few rows stand for all slots: deal stretches of them to all tasks before there are many.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = slots.withColumn("begin", F.explode(F.sequence("first", F.col("last") - 1, F.lit(SLOTS).cast("long")))).repartition(
+        tasks, "source_no", "begin")
+    each = stretches.withColumn("slot", F.explode(F.sequence("begin", F.least(F.col("begin") + SLOTS, "last") - 1)))
     return each.select("source_no", "shard", F.floor(F.col("slot") / F.col("blocks")).alias("turn"),
                        permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.col("source_no"), seed).alias("block"))
 
@@ -149,17 +155,20 @@ def mixed_documents(docs: DataFrame, folder: str, id_column: str = "doc_id", tex
     space after each word.  Rows that repeat an id and text count once.  Documents without
     words are not in the mix.
     """
-    keyed = docs.withColumn("mix_key", F.xxhash64(F.coalesce(docs[text_column].cast("string"), F.lit(""))))
-    keyed = keyed.withColumn("mix_id", F.coalesce(docs[id_column].cast("string"), F.lit(""))).dropDuplicates(["mix_id", "mix_key"])
+    # The documents travel in one column, so that theirs can have any name.
+    keyed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), docs[text_column].cast("string").alias("mix_text"),
+                        F.coalesce(docs[id_column].cast("string"), F.lit("")).alias("mix_id"))
+    keyed = keyed.withColumn("mix_key", F.xxhash64(F.coalesce("mix_text", F.lit("")))).dropDuplicates(["mix_id", "mix_key"])
     placed, pieces = mix_sources(docs, folder, distinct=True, id_column=id_column, text_column=text_column, **mix)
     taken = pieces.groupBy("source_no", "position", "turn").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("mix_pieces"), F.sum("n_words").alias("mix_words"))
     by_row = saved(taken.join(placed.where("size > 0"), ["source_no", "position"]).select(
         F.coalesce(F.col("id").cast("string"), F.lit("")).alias("mix_id"), F.col("text_key").alias("mix_key"), "mix_pieces",
         (F.col("mix_words") == F.col("size")).alias("mix_whole")), f"{folder}/taken")
-    text = F.col(text_column)
+    text = F.col("mix_text")
     words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     cut = F.array_join(F.flatten(F.transform("mix_pieces", lambda p: F.slice(
         F.col("mix_split"), (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")))), "")
     rows = keyed.join(by_row, ["mix_id", "mix_key"]).withColumn("mix_split", F.when(~F.col("mix_whole"), words))
-    return rows.withColumn(text_column, F.when(F.col("mix_whole"), text).otherwise(cut)).select(docs.columns)
+    taken_text = F.when(F.col("mix_whole"), text).otherwise(cut)
+    return rows.select(*(taken_text.alias(c) if c == text_column else F.col("doc")[c].alias(c) for c in docs.columns))

@@ -8,9 +8,10 @@ bounded errors.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -51,6 +52,8 @@ NOTICES = {
         "cc by": "cc-by", "the mpl": "mpl", "the epl": "epl", "the gpl": "gpl", "the lgpl": "lgpl", "the agpl": "agpl",
         "the gnu gpl": "gpl", "the gnu lgpl": "lgpl", "the gnu agpl": "agpl"}.items()
 }
+#: Short names that differ from other licenses' by a letter: edits are allowed around them, not in them.
+EXACT_NAMES = {"mit", "bsd", "mpl", "epl", "gpl", "lgpl", "agpl"}
 #: Every byte of a UTF-8 text that is no ASCII digit, a-z or part of a longer character parts words.
 NOT_IN_WORDS = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -122,7 +125,8 @@ def scan_text(text: str | None, phrases: dict[str, str], notices: list[Notice])
     words = (text or "").encode().lower().translate(NOT_IN_WORDS).split()
     plain = b" ".join(words).decode()
     padded = f" {plain} "
-    word_at = lambda position: padded.count(" ", 0, position + 1) - 1
+    begins = list(accumulate((len(w) + 1 for w in plain.split(" ")), initial=0))
+    word_at = lambda position: bisect_right(begins, position) - 1
     starts, base = [], set()
     for phrase, label in phrases.items():
         at = padded.find(f" {phrase} ")
@@ -133,10 +137,13 @@ def scan_text(text: str | None, phrases: dict[str, str], notices: list[Notice])
     matches, best = [], 1.0 if starts else 0.0
     for notice in notices:
         if any(seed in plain for seed in notice.seeds):
+            names = EXACT_NAMES.intersection(notice.text.split())
             for start, end, errors in fuzzy_spans(plain, notice):
+                if names and not names.issubset(plain[begins[word_at(start)] : begins[word_at(end - 1) + 1]].split()):
+                    continue
                 matches.append((start, end, errors, notice.label))
                 best = max(best, 1 - errors / len(notice.text))
-    spans = [(label, plain.count(" ", 0, start), plain.count(" ", 0, end), errors) for start, end, errors, label in nearest(matches)]
+    spans = [(label, word_at(start), word_at(end - 1), errors) for start, end, errors, label in nearest(matches)]
     labels = base | {s[0] for s in spans}
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(labels)), best, spans)
@@ -151,10 +158,10 @@ def scan_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
     is the number of places where a phrase's words stand one after the other,
     ``first_word`` and ``last_word`` the first and last such place (words from
     0, null without one).  ``spans`` holds the notices matched with at most one
-    edit per ``chars_per_error`` characters; where notices of several labels match the
+    edit per ``chars_per_error`` characters, none of them in a short license name; where notices of several labels match the
     same words, those with the fewest edits count.  ``labels`` joins the labels of
     both.  ``score`` is the best match, 1 for an exact one and 0 for none.
-    A null or empty text has no words and no labels.
+    A null or empty text has no words and no labels; an empty table gives no rows.
     """
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
     listed = tuple(notices.items())

@@ -279,6 +279,34 @@ def test_short_notices_with_one_typo(line, label):
         assert labels(line[:at] + line[at + 1 :]) == label
 
 
+def test_other_licenses_have_no_label():
+    """License names one letter away from known ones are made up or belong to other licenses."""
+    forms = notices.compiled(tuple(notices.NOTICES.items()), 12)
+    for line in ("Licensed under the IPL", "Used under it license", "Released under the NPL", "under the PSD license"):
+        assert notices.scan_text(f"Some words. {line}. More words", notices.PHRASES, forms)[5] == ""
+
+
+def test_places_of_phrases_match_plain_search(spark, docs):
+    rng = random.Random(8)
+    parts = ["cc", "by", "all", "rights", "reserved", "general", "public", "license", "CC-BY", "ñ", "x1", "a cc by b"]
+    texts = [rng.choice([" ", ", ", "\n"]).join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(200)] + [None, "cc by " * 100_000]
+    found = notices.scan_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in found:
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts[r.doc_id] or "").translate(LOWER))
+        places = {i: label for phrase, label in notices.PHRASES.items() for i in range(len(w)) if w[i : i + len(phrase.split())] == phrase.split()}
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(w), len(places), min(places, default=None), max(places, default=None))
+        assert r.base_labels == ",".join(sorted(set(places.values()))) and set(places.values()) <= set(r.labels.split(",")) | {""}
+
+
+def test_columns_of_any_name_come_through(spark):
+    """Made-up documents whose columns are named like the operators' own."""
+    rows = [(i, f"word{i} " * 50, "en", "s", 1, f"k{i}", i) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, mix_key string, row_key long")
+    assert sorted(map(tuple, corpus_pipeline.distinct_documents(spark, docs, "").collect())) == rows
+    mixed = corpus_pipeline.mixed_documents(spark, docs, "").collect()
+    assert mixed and all((r.mix_key, r.row_key) == (f"k{r.doc_id}", r.doc_id) for r in mixed)
+
+
 def test_empty_tables(spark, empty):
     folder = lambda: fresh_store_root(spark, "test")
     benchmark = spark.createDataFrame([], "item_id long, text string")
