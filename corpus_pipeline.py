@@ -27,14 +27,15 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     Rows are told apart by id and text, so those without an id or with another row's id count too.
     """
     folder = fresh_store_root(spark, "near-copies")
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    # The documents travel in one column, so that theirs can have any name.
+    keyed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), "doc_id", "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
     groups = set_join.similar_documents(keyed, folder, width=5, percent=80, id_column="row_key")
     linked = groups.where("row_key <> component_id").select("row_key", "component_id")
     members = saved(linked.unionByName(linked.select(F.col("component_id").alias("row_key"), "component_id")).distinct(), f"{folder}/members")
     chosen = keyed.select("row_key", "doc_id").join(members, "row_key").groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key"))
     copies = members.join(chosen, "row_key", "left_anti").select("row_key")
-    return keyed.join(copies, "row_key", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return keyed.join(copies, "row_key", "left_anti").dropDuplicates(["doc_id", "text"]).select("doc.*")
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
