@@ -4,23 +4,24 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, max_rows: int, max_chars: int = 20_000,
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, max_rows: int, max_chars: int = 16_000_000,
                     id_column: str = "doc_id", text_column: str = "text") -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of at most ``max_rows`` labelled documents, the same ones at each run.
+    """Texts and labels of at most ``max_rows`` labelled documents with ``max_chars`` in all, the same ones at each run.
 
-    Documents are picked by a hash of their id, so the sample is spread over all of them;
-    those without a text or label, and texts of more than ``max_chars``, are passed over.
+    Documents are taken in the order of a hash of their id, so the sample is spread over all of
+    them, long ones included; those without a text or label are passed over.
     """
     rated = labels.select(labels[id_column].alias("rated_id"), label.cast("int").alias("label")).where("label is not null")
     rated = rated.groupBy("rated_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("rated_id"), "rated_id").limit(max_rows)
     texts = docs.select(docs[id_column].alias("text_id"), docs[text_column].alias("text"))
-    rows = texts.join(F.broadcast(rated), F.col("text_id") == F.col("rated_id")).where(
-        F.length("text").between(1, max_chars)).select("rated_id", "text", "label")
-    found = rows.orderBy("rated_id", "text").limit(max_rows).toArrow()
+    rows = texts.join(F.broadcast(rated), F.col("text_id") == F.col("rated_id")).where("text <> ''").select("rated_id", "text", "label")
+    order = [F.xxhash64("rated_id"), F.col("rated_id"), F.col("text")]
+    sample = rows.orderBy(*order).limit(max_rows).withColumn("upto", F.sum(F.length("text")).over(Window.orderBy(*order)))
+    found = sample.where(F.col("upto") <= max_chars).select("text", "label").toArrow()
     return found["text"].combine_chunks(), found["label"].to_numpy()
 
 

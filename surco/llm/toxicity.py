@@ -81,7 +81,7 @@ def distinct_subwords(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def fit_toxicity(texts: pa.Array, labels: np.ndarray, size: int = 4, turns: int = 60, rate: float = 0.1, least_texts: int = 8,
-                 least_unusual: float = 7, seed: int = 3) -> ToxicityModel:
+                 least_unusual: float = 9, seed: int = 3) -> ToxicityModel:
     """Train vectors of ``size`` numbers on texts with labels 0 and 1.
 
     N-grams of fewer than ``least_texts`` words in all texts, or about as frequent with either
