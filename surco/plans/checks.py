@@ -278,16 +278,13 @@ def register_coverage(exports: Exports) -> DataFrame:
 
 def duplicate_interview_exports(responses: DataFrame) -> DataFrame:
     """Interviews exported more than once: copies, distinct contents and completed copies."""
+    repeated = responses.groupBy(F.col("interview__id").alias("id")).agg(
+        F.count(F.lit(1)).alias("copies"), F.count_if(completed()).alias("completed_copies")).where(F.col("copies") >= 2)
+    # Whole rows are compared only where an id repeats.
     whole_row = F.struct(*[F.col(f"`{c}`") for c in responses.columns])
-    return (
-        responses.groupBy("interview__id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(whole_row).alias("variants"),
-            F.count_if(completed()).alias("completed_copies"),
-        )
-        .where(F.col("copies") >= 2)
-    )
+    copies = responses.join(repeated, F.col("interview__id").eqNullSafe(F.col("id")))
+    return copies.groupBy("interview__id", "copies", "completed_copies").agg(F.count_distinct(whole_row).alias("variants")).select(
+        "interview__id", "copies", "variants", "completed_copies")
 
 
 def header_key_copies(exports: Exports) -> DataFrame:

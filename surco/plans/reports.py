@@ -107,16 +107,15 @@ def interview_analysis_table(stored: Callable[[TableContract], DataFrame]) -> Da
 
 def credit_source_shares(funding: DataFrame) -> DataFrame:
     """Share of funded interviews naming each credit source, and how many asked for credit."""
-    total = funding.select(F.count_distinct("IdPortada")).scalar()
-    return funding.groupBy("IdOrigenCredito").agg(
+    # One pass counts each source and all of them; the few rows that come out share the total.
+    counts = funding.rollup("IdOrigenCredito").agg(
+        F.grouping("IdOrigenCredito").alias("is_total"),
         F.count_distinct("IdPortada").alias("interviews"),
         F.count_distinct(F.when(F.col("SolicitoCredito"), F.col("IdPortada"))).alias("solicited"),
-    ).select(
-        "IdOrigenCredito",
-        "interviews",
-        (F.col("interviews").cast("double") / total.cast("double")).alias("share"),
-        "solicited",
     )
+    total = F.max(F.when(F.col("is_total") == 1, F.col("interviews"))).over(Window.partitionBy())
+    shares = counts.withColumn("share", F.col("interviews").cast("double") / total.cast("double")).where("is_total = 0")
+    return shares.select("IdOrigenCredito", "interviews", "share", "solicited")
 
 
 def remittance_by_country_band(funding: DataFrame) -> DataFrame:
