@@ -103,7 +103,7 @@ def grade_documents(docs: DataFrame, model: QualityModel, least_grade: int = 1,
     """All columns of ``docs``, with ``expected_grade`` and ``tail_probability``: that of ``least_grade`` or better.
 
     Null and empty texts have nothing to rate; both figures are 0.  Repeated rows each give
-    a row; columns of these two names are replaced.
+    a row, and an empty table none; columns of these two names are replaced.
     """
     docs = docs.drop("expected_grade", "tail_probability")
     at = docs.columns.index(text_column)

@@ -201,7 +201,8 @@ def similar_documents(docs: DataFrame, folder: str, width: int = 5, percent: int
     of ``percent`` / 100 or more; fewer words count as one run.  ``component_id`` is
     the smallest id that links reach, the document's own included.  Null and empty
     texts have no runs and link with nothing; a row without an id can join a group but
-    doesn't name it (null if the group has no id).  Repeated rows each give a row.
+    doesn't name it (null if the group has no id).  Repeated rows each give a row, and
+    an empty table none.
     Intermediate tables are written under ``folder``.
     """
     rows = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].cast("string").alias("text"))

@@ -158,7 +158,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     """``(id, score)`` of every row, from 0 to 1.
 
     Null and empty texts get the score of a text without any known word; repeated rows
-    each give a row.
+    each give a row, and an empty table none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
