@@ -185,10 +185,14 @@ def expected_area_by_crop_place(spark, data_dir):
 
 
 def expected_vs_previous_area(spark, data_dir):
-    """Expected against last cycle's area per crop and interview department."""
-    run = _tables(spark, data_dir, "sowing_plan", "previous_cycle")
-    o = run.outcomes
-    return reports.expected_vs_previous_area(o["sowing_plan"].stored_rows, o["previous_cycle"].stored_rows, o["interviews"].stored_rows)
+    """Expected against last cycle's area per crop and interview department.
+
+    The tables it needs are loaded first, so that both child tables read the same stored headers.
+    """
+    store = ParquetStore(spark, fresh_store_root(spark, "warehouse"))
+    wanted = {job.name for n in ("sowing_plan", "previous_cycle") for job in jobs_needed(JOBS_BY_NAME[n])}
+    WarehouseRun(spark, read_exports(spark, data_dir), store, CONFIG).run_jobs([job for job in ALL_JOBS if job.name in wanted])
+    return reports.expected_vs_previous_area(*(store.read(c.table, c.schema) for c in (T.SIEMBRA, T.COMPARA, T.PORTADA)))
 
 
 def cause_group_counts(spark, data_dir):
