@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Makes Spark delete a query's shuffle files when it ends, not when the plan is garbage-collected.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession):
+    """Free the local disks of each query that runs inside, for chains of jobs whose plans run once."""
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
 
 def saved(rows: DataFrame, path: str) -> DataFrame:
     """Write a table to the shared folder and read it back: it is computed once, and survives lost executors."""
-    rows.write.parquet(path)
+    with shuffles_released(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -42,4 +59,5 @@ def components(links: DataFrame, folder: str, passes: int | None = None) -> Data
 
 def sizes(links: DataFrame) -> tuple:
     """What two passes have in common only when nothing changed: number of links and a sum of their hashes."""
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    with shuffles_released(links.sparkSession):
+        return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())

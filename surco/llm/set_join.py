@@ -28,7 +28,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surco.llm.links import components, saved
+from surco.llm.links import components, saved, shuffles_released
 from surco.llm.shared_files import file_system, written_whole
 from surco.llm.words import hashed_words, mixed, text_slices, word_windows
 
@@ -61,7 +61,8 @@ def write_table(rows: DataFrame, key: str, level: Column, folder: str) -> str:
         return pa.table({"number": pa.array([number], pa.int32())})
 
     found = rows.groupBy(F.shiftrightunsigned(key, 64 - TABLE_BITS).cast("int").alias("place")).agg(F.max(level.cast("int")).alias("level"))
-    found.groupBy(F.shiftright("place", size)).applyInArrow(write, "number int").agg(F.count("*")).first()
+    with shuffles_released(rows.sparkSession):
+        found.groupBy(F.shiftright("place", size)).applyInArrow(write, "number int").agg(F.count("*")).first()
     return folder
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 
 from surco.llm import elias_fano
 from surco.llm.encoding import read_definition, text_encoder
+from surco.llm.links import shuffles_released
 from surco.llm.shared_files import file_system, written_whole
 from surco.llm.words import text_slices
 
@@ -103,8 +104,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             out.write(struct.pack(TRAILER, width, int(bounds[-1]), *map(len, codes), smallest, number.null_count, MARK))
         yield pa.RecordBatch.from_pylist([{"path": path, "n_documents": len(number), "n_ids": int(bounds[-1])}])
 
-    written = (rows.repartitionByRange("id").sortWithinPartitions("id", "text")
-               .mapInArrow(write, "path string, n_documents long, n_ids long").collect())
+    with shuffles_released(spark):
+        written = (rows.repartitionByRange("id").sortWithinPartitions("id", "text")
+                   .mapInArrow(write, "path string, n_documents long, n_ids long").collect())
     files, start = [], 0
     for path, n_documents, n_ids in sorted(written):
         files.append((path, start, n_documents, n_ids))
