@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from surco.operators.integrity import duplicate_keys, null_violations, type_violations
 from surco.operators.integrity import foreign_key_violations as missing_references
-from surco.plans import checks, reports
+from surco.plans import checks, producer_reports, reports
 from surco.plans import tables as T
 from surco.plans.jobs import (
     ALL_JOBS,
@@ -178,6 +178,14 @@ def _tables(spark, data_dir, *names: str):
     return _first(spark, data_dir, [job for job in ALL_JOBS if job.name in wanted])
 
 
+def _loaded(spark, data_dir, *names: str) -> list[DataFrame]:
+    """The tables of the named jobs after a first load of these and of the jobs whose tables they read."""
+    store = ParquetStore(spark, fresh_store_root(spark, "warehouse"))
+    needed = {job.name: job for n in names for job in jobs_needed(JOBS_BY_NAME[n])}
+    WarehouseRun(spark, read_exports(spark, data_dir), store, CONFIG).run_jobs(list(needed.values()))
+    return [store.read(c.table, c.schema) for c in (JOBS_BY_NAME[n].contract for n in names)]
+
+
 def expected_area_by_crop_place(spark, data_dir):
     """Headline estimate: expected area and production by crop, department and season."""
     run = _tables(spark, data_dir, "sowing_plan")
@@ -189,10 +197,17 @@ def expected_vs_previous_area(spark, data_dir):
 
     The tables it needs are loaded first, so that both child tables read the same stored headers.
     """
-    store = ParquetStore(spark, fresh_store_root(spark, "warehouse"))
-    wanted = {job.name for n in ("sowing_plan", "previous_cycle") for job in jobs_needed(JOBS_BY_NAME[n])}
-    WarehouseRun(spark, read_exports(spark, data_dir), store, CONFIG).run_jobs([job for job in ALL_JOBS if job.name in wanted])
-    return reports.expected_vs_previous_area(*(store.read(c.table, c.schema) for c in (T.SIEMBRA, T.COMPARA, T.PORTADA)))
+    return reports.expected_vs_previous_area(*_loaded(spark, data_dir, "sowing_plan", "previous_cycle", "interviews"))
+
+
+def plans_against_outcomes(spark, data_dir):
+    """How far sowing plans came true: areas planned, and reported by the same producers a year later."""
+    return producer_reports.plans_against_outcomes(*_loaded(spark, data_dir, "sowing_plan_by_plot", "previous_cycle", "interviews"))
+
+
+def publishable_area_table(spark, data_dir):
+    """Expected area per crop and municipality, with figures withheld that would give away a single producer's."""
+    return producer_reports.publishable_area_table(*_loaded(spark, data_dir, "sowing_plan", "interviews"))
 
 
 def cause_group_counts(spark, data_dir):
