@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from surco.operators.integrity import duplicate_keys, null_violations, type_violations
 from surco.operators.integrity import foreign_key_violations as missing_references
-from surco.plans import checks, producer_reports, reports
+from surco.plans import checks, positions, producer_reports, reports
 from surco.plans import tables as T
 from surco.plans.jobs import (
     ALL_JOBS,
@@ -308,6 +308,11 @@ def gps_quality_by_department(spark, data_dir):
     return reports.gps_quality_by_department(read_exports(spark, data_dir).responses, CONFIG.department_repairs)
 
 
+def interviews_at_same_spot(spark, data_dir, within_m: float = 100.0):
+    """Interviews recorded at most ``within_m`` metres from others."""
+    return positions.interviews_at_same_spot(read_exports(spark, data_dir).responses, within_m)
+
+
 def answer_frequencies(spark, data_dir):
     """Tabulation of every multi-select answer with labels."""
     return checks.answer_frequencies(read_exports(spark, data_dir), CONFIG)
