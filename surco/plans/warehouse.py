@@ -127,7 +127,7 @@ class WarehouseRun:
             ready = require_parent(fresh, parent, contract.load_key)
             held = missing_parent(fresh, parent, contract.load_key)
         checked = conform(ready, contract, self.catalog_parents(contract))
-        checked = self._not_yet_refused(contract.table, checked)
+        checked = self.not_yet_refused(contract.table, checked)
         result = self.store.write_batch(
             contract.table, checked, F.size("reasons") == 0, f"{self.run_id}-{job.name}", key=contract.load_key
         )
@@ -136,7 +136,7 @@ class WarehouseRun:
         self._parents.pop(contract.table, None)
         return outcome
 
-    def _not_yet_refused(self, table: str, checked: DataFrame) -> DataFrame:
+    def not_yet_refused(self, table: str, checked: DataFrame) -> DataFrame:
         """Leave out refused rows that an earlier run put into the quarantine, as often as they are there."""
         before = self.store.read_refused(table, checked.schema)
         if before.isEmpty():
