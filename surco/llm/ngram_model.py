@@ -1,6 +1,7 @@
 """A word model with interpolated modified Kneser-Ney smoothing, as large as its corpus.
 
-Spark counts all runs of ``order`` words.  Each task writes its share of the counts as
+Spark counts all runs of ``order`` words, a share of them at a time, so that little of them is
+on disk at once.  Each task writes its share of the counts as
 arrays sorted by hash; workers map these files into memory and look up what they need, so
 no process holds the model.
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -29,6 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surco.llm.links import shuffles_released
 from surco.llm.shared_files import file_system, written_whole
 from surco.llm.words import hashed_words, mixed, text_slices
 
@@ -36,6 +39,8 @@ from surco.llm.words import hashed_words, mixed, text_slices
 START, END = np.uint64(1 << 57), np.uint64((1 << 57) + 1)
 #: The runs around frequent words are dealt to so many files.
 SPREAD = 16
+#: Runs are counted in so many shares, each of which reads the texts again.
+SHARES = 4
 SLICE_BYTES = 4 << 20
 COMBINED_RUNS = 3 << 20
 FILE_ROWS = 2 << 20
@@ -43,8 +48,8 @@ FILE_ROWS = 2 << 20
 #: Per run of words: how often it occurs, the sum of the counts of the runs that are one word longer and begin with it,
 #: how many of these counts are 1, 2 and more, and how many words stand before it.
 RUN_COUNTS = ("seen", "total", "once", "twice", "more", "before")
-#: What the files hold per run: hash and count, and for all but the longest runs also what follows them.
-LONGEST, SHORTER = ["<u8", "<u2"], ["<u8", "<u2", "<f4", "<u2", "<u2", "<u2"]
+#: What the files hold per run beside its hash: the count, and for all but the longest runs also what follows them.
+LONGEST, SHORTER = ["<u2"], ["<u2", "<f4", "<u2", "<u2", "<u2"]
 
 SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -69,13 +74,31 @@ def tokens(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def run_key(run: list[np.ndarray]) -> np.ndarray:
-    """A hash of all words of a run; a single word is its own."""
-    key = run[0]
+    """A hash of all words of a run."""
+    key = mixed(run[0])
     for word in run[1:]:
-        key = mixed(mixed(key) + word)
+        key = mixed(key + word)
     return key
 
 
+def near_order(run: list[np.ndarray]) -> np.ndarray:
+    """An order in which runs that share their inner words, then their first one, stand together, which makes them small on disk."""
+    few = np.uint64((1 << 21) - 1)
+    inner = run_key(run[1:-1]) if len(run) > 2 else np.zeros(len(run[0]), np.uint64)
+    return np.argsort(inner >> np.uint64(42) << np.uint64(42) | (run[0] & few) << np.uint64(21) | run[-1] & few)
+
+
+def prefix_bits(n: int) -> int:
+    """How many leading bits of ``n`` sorted hashes an index of their places replaces, with 8 to 16 hashes for each value."""
+    return max(0, n.bit_length() - 4)
+
+
+def split_hashes(keys: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leading bits of hashes by which ``n`` of them are indexed, and the next 32 bits."""
+    bits = np.uint64(prefix_bits(n))
+    return (keys >> np.uint64(1)) >> (np.uint64(63) - bits), ((keys << bits) >> np.uint64(32)).astype("<u4")
+
+
 def run_part(run: list[np.ndarray], parts: int) -> np.ndarray:
     """The number of the file that holds a run; those that share all but their outer words are in few files."""
     if len(run) == 1:
@@ -112,11 +135,14 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, rows: int) -> Ite
         yield summed([np.concatenate(c) for c in zip(*held)], keys)
 
 
-def write_arrays(folder: str, size: int, number: int, counts: np.ndarray, arrays: list[np.ndarray]) -> None:
-    """Arrays of equal length one after the other, in a file named by the task's partition and how many counts are 1, 2, 3 and 4."""
+def write_arrays(folder: str, size: int, share: int, number: int, counts: np.ndarray, keys: np.ndarray, arrays: list[np.ndarray]) -> None:
+    """Sorted hashes and what belongs to them, in a file named by the runs' part and how many counts are 1, 2, 3 and 4."""
     few = "-".join(str((counts == k).sum()) for k in (1, 2, 3, 4))
-    with written_whole(f"{folder}/{size}-{TaskContext.get().partitionId():06d}-{number:04d}-{few}-{len(arrays[0])}.counts") as out:
-        for a in arrays:
+    part = TaskContext.get().partitionId() * SHARES + share
+    prefix, rest = split_hashes(keys, len(keys))
+    index = np.searchsorted(prefix, np.arange((1 << prefix_bits(len(keys))) + 1, dtype=np.uint64)).astype("<u4")
+    with written_whole(f"{folder}/{size}-{part:06d}-{number:04d}-{few}-{len(keys)}.counts") as out:
+        for a in (index, rest, *arrays):
             out.write(np.ascontiguousarray(a).tobytes())
 
 
@@ -126,7 +152,7 @@ def word_columns(size: int) -> list[str]:
 
 def run_batch(run: list[np.ndarray], counts: list[np.ndarray], names: tuple[str, ...], parts: int) -> pa.RecordBatch:
     """Rows with the number of their file, the counts of equal runs added up."""
-    order = np.argsort(run_key(run))
+    order = near_order(run)
     columns = summed([c[order] for c in (*run, *counts)], len(run))
     part = run_part(columns[: len(run)], parts)
     return pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(c.view(np.int64)) for c in columns)],
@@ -140,11 +166,11 @@ def run_rows(size: int, names: tuple[str, ...]) -> str:
 def dealt(rows: DataFrame, size: int, parts: int) -> DataFrame:
     """Rows of equal runs one after the other in one partition, near those that share their inner words."""
     first, *others = word_columns(size)
-    return rows.repartitionById(parts, "part").sortWithinPartitions(*others[:-1], first, *others[-1:]).drop("part")
+    return rows.withColumn("part", F.expr(f"part div {SHARES}").cast("int")).repartitionById(parts, "part").sortWithinPartitions(*others[:-1], first, *others[-1:]).drop("part")
 
 
-def count_runs(texts: DataFrame, order: int, parts: int) -> DataFrame:
-    """How often each run of ``order`` words occurs, added up for each stretch of texts."""
+def count_runs(texts: DataFrame, order: int, parts: int, share: int) -> DataFrame:
+    """How often each run of ``order`` words of one share occurs, added up for each stretch of texts."""
 
     def combined(runs: list[list[np.ndarray]]) -> pa.RecordBatch:
         run = [np.concatenate(c) for c in zip(*runs)]
@@ -154,7 +180,9 @@ def count_runs(texts: DataFrame, order: int, parts: int) -> DataFrame:
         runs, size = [], 0
         for batch in batches:
             for _, part in text_slices(batch.column(0), SLICE_BYTES):
-                runs.append(tokens(part, order)[0])
+                run = tokens(part, order)[0]
+                own = run_part(run, parts) % SHARES == share
+                runs.append([c[own] for c in run])
                 size += len(runs[-1][0])
                 if size >= COMBINED_RUNS:
                     yield combined(runs)
@@ -172,9 +200,12 @@ def fit_model(texts: DataFrame, folder: str, order: int = 3) -> str:
     """
     if order < 2:
         raise ValueError(f"order must be at least 2, not {order}")
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = texts.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = tasks * SHARES
+    between = f"{folder}/runs-{uuid.uuid4().hex}"
 
-    def write_runs(size: int):
+    def write_runs(size: int, share: int):
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Write the runs, and return what they say of those that are a word shorter."""
             for number, columns in enumerate(whole_groups(batches, size, FILE_ROWS)):
@@ -182,8 +213,8 @@ def fit_model(texts: DataFrame, folder: str, order: int = 3) -> str:
                 n = follows.pop() if follows else seen
                 keys = run_key(run)
                 by_key = np.argsort(keys)
-                write_arrays(folder, size, number, n, [c[by_key].astype(t) for c, t in zip(
-                    (keys, small_counts(n), *follows[:1], *map(small_counts, follows[1:])), SHORTER)])
+                write_arrays(folder, size, share, number, n, keys[by_key], [c[by_key].astype(t) for c, t in zip(
+                    (small_counts(n), *follows[:1], *map(small_counts, follows[1:])), SHORTER)])
                 # Starts of texts alone begin runs but are none.
                 ends = n > 0
                 run, seen, n = [c[ends] for c in run], seen[ends], n[ends]
@@ -194,21 +225,39 @@ def fit_model(texts: DataFrame, folder: str, order: int = 3) -> str:
                 yield run_batch(rows[: size - 1], rows[size - 1 :], RUN_COUNTS, parts)
         return write
 
-    def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Write the words, and return how many there are in all, how many different ones and the sum of the words before them."""
-        sums = np.zeros(3, np.int64)
-        for number, (words, seen, total, *follows, before) in enumerate(whole_groups(batches, 1, FILE_ROWS)):
-            by_key = np.argsort(words.view(np.uint64))
-            write_arrays(folder, 1, number, before, [c[by_key].astype(t) for c, t in zip(
-                (words.view(np.uint64), small_counts(before), total, *map(small_counts, follows), seen), [*SHORTER, "<i8"])])
-            sums += [seen.sum(), (seen > 0).sum(), before.sum()]
-        yield pa.RecordBatch.from_pylist([{"sums": sums.tolist()}])
-
-    rows = count_runs(texts, order, parts)
-    for size in range(order, 1, -1):
-        rows = dealt(rows, size, parts).mapInArrow(write_runs(size), run_rows(size - 1, RUN_COUNTS))
-    written = dealt(rows, 1, parts).mapInArrow(write_words, "sums array<long>").collect()
-    sums = np.sum([np.zeros(3, np.int64), *(r.sums for r in written)], axis=0, dtype=np.int64)
+    def write_words(share: int):
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Write the words, and return how many there are in all, how many different ones and the sum of the words before them."""
+            sums = np.zeros(3, np.int64)
+            for number, (words, seen, total, *follows, before) in enumerate(whole_groups(batches, 1, FILE_ROWS)):
+                keys = run_key([words.view(np.uint64)])
+                by_key = np.argsort(keys)
+                write_arrays(folder, 1, share, number, before, keys[by_key], [c[by_key].astype(t) for c, t in zip(
+                    (small_counts(before), total, *map(small_counts, follows), seen), [*SHORTER, "<i8"])])
+                sums += [seen.sum(), (seen > 0).sum(), before.sum()]
+            yield pa.RecordBatch.from_pylist([{"sums": sums.tolist()}])
+        return write
+
+    sums = np.zeros(3, np.int64)
+    for size in range(order, 0, -1):
+        for share in range(SHARES):
+            if size == order:
+                rows = count_runs(texts, order, parts, share)
+            else:
+                stored = spark.read.schema(f"{run_rows(size, RUN_COUNTS)}, share int").parquet(f"{between}/{size}")
+                rows = stored.where(F.col("share") == share).drop("share")
+            rows = dealt(rows, size, tasks)
+            with shuffles_released(spark):
+                if size > 1:
+                    shorter = rows.mapInArrow(write_runs(size, share), run_rows(size - 1, RUN_COUNTS))
+                    (shorter.withColumn("share", F.col("part") % SHARES).write.mode("append").partitionBy("share")
+                     .option("compression", "zstd").parquet(f"{between}/{size - 1}"))
+                else:
+                    sums += np.sum([r.sums for r in rows.mapInArrow(write_words(share), "sums array<long>").collect()], axis=0, dtype=np.int64)
+            if size < order:
+                store, name = file_system(f"{between}/{size}/share={share}")
+                if store.get_file_info(name).type == fs.FileType.Directory:
+                    store.delete_dir(name)
     with written_whole(f"{folder}/model.json") as out:
         out.write(json.dumps({"order": order, "parts": parts, "sums": sums.tolist()}).encode())
     return folder
@@ -233,6 +282,7 @@ class Arrays:
     def _mapped(path: str, types: list[str]) -> list[np.ndarray]:
         store, name = file_system(path)
         n, at, out = int(path.rpartition("-")[2].partition(".")[0]), 0, []
+        sizes = [(1 << prefix_bits(n)) + 1] + [n] * (len(types) + 1)
         if isinstance(store, fs.LocalFileSystem):
             data = np.memmap(name, np.uint8, "r")
         else:  # a store that can't be mapped: by way of a local file without a name
@@ -241,23 +291,29 @@ class Arrays:
                     local.write(part)
                 local.flush()
                 data = np.memmap(local, np.uint8, "r")
-        for t in types:
-            size = n * np.dtype(t).itemsize
+        for rows, t in zip(sizes, ["<u4", "<u4", *types]):
+            size = rows * np.dtype(t).itemsize
             out.append(data[at : at + size].view(t))
             at += size
         return out
 
     def find(self, keys: np.ndarray, parts: np.ndarray) -> list[np.ndarray]:
-        """The columns beside each key; 0 where it is unknown.  Keys are sorted within each part."""
-        out = [np.zeros(len(keys), t) for t in self.types[1:]]
+        """The columns beside each key; 0 where it is unknown."""
+        out = [np.zeros(len(keys), t) for t in self.types]
         order = np.argsort(parts, kind="stable")
         bounds = np.flatnonzero(np.diff(parts[order], prepend=-1, append=-1))
         for a, b in zip(bounds, bounds[1:]):
             rows = order[a:b]
-            for known, *columns in self.files.get(int(parts[rows[0]]), ()):
+            for index, known, *columns in self.files.get(int(parts[rows[0]]), ()):
                 if len(known):
-                    at = np.minimum(np.searchsorted(known, keys[rows]), len(known) - 1)
-                    hit = known[at] == keys[rows]
+                    prefix, rest = split_hashes(keys[rows], len(known))
+                    at, end = index[prefix].astype(np.int64), index[prefix + np.uint64(1)].astype(np.int64)
+                    for _ in range(int((end - at).max()).bit_length()):
+                        middle = (at + end) // 2
+                        below = (at < end) & (known[np.minimum(middle, len(known) - 1)] < rest)
+                        at, end = np.where(below, middle + 1, at), np.where(below, end, middle)
+                    at = np.minimum(at, len(known) - 1)
+                    hit = (known[at] == rest) & (at >= index[prefix]) & (at < index[prefix + np.uint64(1)])
                     for o, c in zip(out, columns):
                         o[rows[hit]] = c[at[hit]]
         return out
