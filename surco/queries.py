@@ -418,7 +418,7 @@ def pending_orphan_children(spark, data_dir):
     """Child rows held back because their header is not stored."""
     run = _checked(spark, data_dir)
     frames = [
-        run.outcomes[j.name].held.groupBy("IdPortada").agg(F.count(F.lit(1)).alias("pending_rows")).select(
+        run.outcomes[j.name].held().groupBy("IdPortada").agg(F.count(F.lit(1)).alias("pending_rows")).select(
             F.lit(j.name).alias("tbl"), "IdPortada", "pending_rows"
         )
         for j in CHILD_JOBS

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from surco.operators.frames import dedupe_by_key
-from surco.operators.lookups import new_rows
+from surco.operators.lookups import new_rows, require_parent
 from surco.plans import tables as T
 from surco.plans.jobs import CHILD_JOBS, HEADER_JOB
 from surco.plans.warehouse import CatalogsNotLoaded, LoadInterrupted, WarehouseRun, first_run
@@ -30,6 +30,17 @@ def test_new_rows_compares_keys_only_and_keeps_null_keys(spark):
     assert got == [(-1, "d"), (2, "b"), (2, "c")]
 
 
+def test_headers_are_looked_up_before_answers_become_rows(spark, sf0001, capsys):
+    store = _store(spark)
+    exports = read_exports(spark, sf0001)
+    WarehouseRun(spark, exports, store).load_warehouse()
+    for job in CHILD_JOBS:
+        if job.name != "sowing_plan":  # its roster rows come as rows
+            WarehouseRun(spark, exports, store).child_rows(job)(require_parent).explain()
+            plan = capsys.readouterr().out
+            assert plan.index("Generate") < plan.index("LeftSemi"), job.name
+
+
 def test_dedupe_is_independent_of_partitioning(spark):
     rows = [("f", i % 3, f"2026-03-0{1 + i % 5} 10:00:00", f"id{i}") for i in range(40)] + [("g", None, None, "x")]
     df = spark.createDataFrame(rows, "key string, m int, ts string, id string").withColumn("ts", F.to_timestamp_ntz("ts"))
