@@ -41,6 +41,15 @@ def test_headers_are_looked_up_before_answers_become_rows(spark, sf0001, capsys)
             assert plan.index("Generate") < plan.index("LeftSemi"), job.name
 
 
+def test_equal_neighbouring_ids_take_little_space(spark):
+    """Rows of 40,000 made-up interviews, three each."""
+    store = _store(spark)
+    ids = spark.range(0, 40000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("id"), F.explode(F.sequence(F.lit(1), F.lit(3))).alias("n"))
+    store.write_batch("t", ids, F.lit(True), "r")
+    size = sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(f"{store.root}/t") for f in files)
+    assert size < 40000 * 32
+
+
 def test_dedupe_is_independent_of_partitioning(spark):
     rows = [("f", i % 3, f"2026-03-0{1 + i % 5} 10:00:00", f"id{i}") for i in range(40)] + [("g", None, None, "x")]
     df = spark.createDataFrame(rows, "key string, m int, ts string, id string").withColumn("ts", F.to_timestamp_ntz("ts"))
