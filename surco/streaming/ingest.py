@@ -36,7 +36,7 @@ from surco.plans.survey import SurveyConfig
 from surco.plans.warehouse import first_run
 from surco.sources.exports import Exports
 from surco.sources.schemas import RESPONSES
-from surco.sources.store import _hadoop_fs
+from surco.sources.store import COMPRESSION, _hadoop_fs
 
 
 def read_export_stream(spark: SparkSession, folder: str, pattern: str = "responses*.parquet", max_files: int | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/v={v}" for v in versions])
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{self.root}/v={version}", compression=COMPRESSION)
 
 
 @dataclass
@@ -135,7 +135,7 @@ class BucketedTable:
         # A row without a key stands in every bucket, so that one which lost all its rows is written too.
         marks = self.spark.createDataFrame([(b,) for b in touched], "bucket int")
         both = kept.unionByName(rows.select(*self.schema.names)).withColumn("bucket", bucket).unionByName(marks, allowMissingColumns=True)
-        both.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}")
+        both.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/v={version}", compression=COMPRESSION)
         self._clean_up(version)
         self.written.append(version)
 
@@ -306,9 +306,10 @@ def child_stream(
         if once:
             waiting = waiting.join(written.read_all(before=version).select("IdPortada").distinct(), "IdPortada", "left_anti")
         stored = headers.read().select("IdPortada")
-        checked = conform(waiting.join(stored, "IdPortada", "left_semi"), contract, parents)
+        checked = conform(waiting.join(stored, "IdPortada", "left_semi"), contract, parents).persist()
         written.write(checked.where(F.size("reasons") == 0), version)
         quarantine.write(checked.where(F.size("reasons") > 0), version)
+        checked.unpersist()
         # Last, because it says that the version is complete.
         held.write(waiting.join(stored, "IdPortada", "left_anti"), version)
 
