@@ -30,6 +30,12 @@ def test_new_rows_compares_keys_only_and_keeps_null_keys(spark):
     assert got == [(-1, "d"), (2, "b"), (2, "c")]
 
 
+def test_stored_keys_are_made_distinct_before_they_are_compared(spark, capsys):
+    batch = spark.createDataFrame([(1, "a")], "k int, v string")
+    new_rows(batch, spark.range(9).selectExpr("cast(id % 2 as int) as k"), "k").explain()
+    assert "HashAggregate(keys=[k" in capsys.readouterr().out
+
+
 def test_headers_are_looked_up_before_answers_become_rows(spark, sf0001, capsys):
     store = _store(spark)
     exports = read_exports(spark, sf0001)
