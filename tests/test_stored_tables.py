@@ -94,7 +94,7 @@ def test_load_reads_only_its_snapshot(spark, sf0001):
     data, root = tempfile.mkdtemp(prefix="surco-exports-"), tempfile.mkdtemp(prefix="surco-snapshot-") + "/s"
     for name in os.listdir(sf0001):
         if name != "code_lists.parquet":
-            shutil.copy(os.path.join(sf0001, name), data)
+            shutil.copyfile(os.path.join(sf0001, name), os.path.join(data, name))  # without their read-only mode
     files = defaultdict(list)
     for r in read_exports(spark, sf0001).code_lists.collect():
         quoted = r.catalog in ("season", "remittance_band")
