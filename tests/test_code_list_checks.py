@@ -5,6 +5,7 @@ import os
 from surco import queries as q
 from surco.plans import checks
 from surco.plans.survey import CURRENT_QUESTIONNAIRE, PREVIOUS_QUESTIONNAIRE
+from surco.sources.catalogs import option_catalogs
 from surco.sources.exports import read_exports
 
 
@@ -39,3 +40,12 @@ def test_swapped_versions_swap_the_changes(spark, sf0001):
     back = q.option_store_drift(spark, sf0001, PREVIOUS_QUESTIONNAIRE, CURRENT_QUESTIONNAIRE).collect()
     assert {(c, v, swap[change], new, old) for c, v, change, old, new in back} == there
     assert {r[2] for r in there} == set(swap)
+
+
+def test_spark_knows_that_code_lists_are_small(spark):
+    """Otherwise it moves every answer to its code instead of the list to the answers."""
+    options = spark.range(3).selectExpr("if(id = 0, 'old', 'new') questionnaireid", "'c' categoriesid", "id value", "'t' text", "null parentvalue")
+    lists = option_catalogs(options, [("all", None, "c"), ("current", "new", "c"), ("none", None, "d")])
+    assert sorted((r.name, r.value) for r in lists.collect()) == [("all", 0), ("all", 1), ("all", 2), ("current", 1), ("current", 2)]
+    assert option_catalogs(options, []).count() == 0
+    assert int(lists._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 100_000
