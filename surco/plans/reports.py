@@ -76,20 +76,17 @@ def interview_analysis_table(stored: Callable[[TableContract], DataFrame]) -> Da
             *(F.sum(F.when(F.col("IdGrano") == code, F.col(column))).alias(f"{prefix}_{crop}") for crop, code in crops.items()))
 
     def labels(contract: TableContract, catalog: TableContract, key: str, kinds: dict[str, str | None]) -> DataFrame:
-        rows = stored(contract).select("IdPortada", key).join(stored(catalog), key)
+        # Interviews are brought together with their ids alone; the few labels join them afterwards.
         label = F.struct(key, F.col(catalog.names[1]).alias("label"))
         # A set of id and label: an id counts once, and two ids with one label count twice.
-        chosen = {name: F.collect_set(label if kind is None else F.when(F.col("Tipo") == kind, label)) for name, kind in kinds.items()}
-        return rows.groupBy("IdPortada").agg(
-            *(F.array_sort(F.transform(c, lambda x: x["label"])).alias(name) for name, c in chosen.items()))
+        offered = stored(catalog).agg(*(
+            F.collect_set(label if kind is None else F.when(F.col("Tipo") == kind, label)).alias(name) for name, kind in kinds.items()))
+        chosen = stored(contract).groupBy("IdPortada").agg(F.collect_set(key).alias("ids"))
+        named = lambda c: F.array_sort(F.transform(F.filter(c, lambda x: F.array_contains("ids", x[key])), lambda x: x["label"])).alias(c)
+        return chosen.crossJoin(offered).select("IdPortada", *map(named, kinds))
 
     kinds = {"insumos": "Insumos", "maquinaria": "Maquinaria y equipo", "practicas": "Practicas"}
-    out = (
-        stored(T.PORTADA)
-        .join(stored(T.DEPARTAMENTO).select(F.col("IdDepto").alias("IdDeptoexplt"), F.col("Departamento").alias("departamento")), "IdDeptoexplt", "left")
-        .join(stored(T.MUNICIPIO).select(F.col("IdMunicipio").alias("IdMunicipioexp"), F.col("Municipio").alias("municipio")), "IdMunicipioexp", "left")
-        .select("IdPortada", "Anio", "IdFolio", "TipologiaProductor", "departamento", "municipio")
-    )
+    out = stored(T.PORTADA).select("IdPortada", "Anio", "IdFolio", "TipologiaProductor", "IdDeptoexplt", "IdMunicipioexp")
     for child in (
         areas(T.SIEMBRA, "Area", "area"),
         areas(T.COMPARA, "AreaCicloAnt", "anterior"),
@@ -98,10 +95,15 @@ def interview_analysis_table(stored: Callable[[TableContract], DataFrame]) -> Da
         labels(T.INSPRACTMAQ_SIEMBRA, T.INSPRACTMAQ, "IdInsPracMaq", kinds),
     ):
         out = out.join(child, "IdPortada", "left")
+    out = (
+        out.join(stored(T.DEPARTAMENTO).select(F.col("IdDepto").alias("IdDeptoexplt"), F.col("Departamento").alias("departamento")), "IdDeptoexplt", "left")
+        .join(stored(T.MUNICIPIO).select(F.col("IdMunicipio").alias("IdMunicipioexp"), F.col("Municipio").alias("municipio")), "IdMunicipioexp", "left")
+    )
     total = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(16,2)").alias(c)
     listed = lambda c: F.coalesce(F.col(c), F.array().cast("array<string>")).alias(c)
     return out.select(
-        *out.columns[:6], *(total(f"{prefix}_{crop}") for prefix in ("area", "anterior") for crop in crops),
+        "IdPortada", "Anio", "IdFolio", "TipologiaProductor", "departamento", "municipio",
+        *(total(f"{prefix}_{crop}") for prefix in ("area", "anterior") for crop in crops),
         *map(listed, ("causas", "creditos", *kinds)))
 
 

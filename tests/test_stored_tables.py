@@ -131,3 +131,10 @@ def test_analysis_table_totals_what_the_tables_hold(spark, loaded, data_root):
         assert r.practicas == sorted(resource[c].InsPracMaq for c in inputs[i] if resource[c].Tipo == "Practicas")
     assert sum(r.anterior_maiz for r in rows.values()) == sum(r.AreaCicloAnt for r in read(T.COMPARA) if r.IdGrano == 1)
     assert any(r.creditos for r in rows.values()) and any(r.insumos == [] for r in rows.values())
+
+
+def test_analysis_table_moves_ids_not_labels(spark, loaded, data_root):
+    _, store = loaded
+    plan = q.interview_analysis_table(spark, os.path.join(data_root, "odd"), store.root)._jdf.queryExecution().executedPlan().toString()
+    merged = [line for line in plan.splitlines() if "keys=[IdPortada" in line and "partial_collect_set" in line]
+    assert len(merged) == 3 and not any("struct" in line for line in merged)
