@@ -39,7 +39,8 @@ PARITIES = 4
 TABLE_BITS = 25
 #: They are written in 2 ** this many files.
 FILE_BITS = 6
-SLICE_BYTES = 4 << 20
+#: Texts are cut into runs this many bytes at a time: each worker needs about 16 times that for it.
+SLICE_BYTES = 1 << 20
 
 SETS = "doc_id long, n_shingles long, set_id long, parities array<long>, place int, first array<long>"
 
@@ -88,7 +89,7 @@ def word_levels(texts: DataFrame, folder: str) -> str:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in text_slices(batch.column(0), 2 * SLICE_BYTES):
+            for _, part in text_slices(batch.column(0), SLICE_BYTES):
                 words, counts = np.unique(hashed_words(part)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
@@ -207,7 +208,7 @@ def similar_documents(docs: DataFrame, folder: str, width: int = 5, percent: int
     Intermediate tables are written under ``folder``.
     """
     rows = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].cast("string").alias("text"))
-    spark, texts = docs.sparkSession, rows.select("text")
+    texts = rows.select("text")
     documents = saved(document_sets(rows, word_levels(texts, f"{folder}/words"), width, percent), f"{folder}/sets")
     carried = documents.where("first is not null")
     entries = carried.select("set_id", F.col("n_shingles").cast("int").alias("n"), "place", F.posexplode("first").alias("i", "run"))
@@ -224,10 +225,11 @@ def similar_documents(docs: DataFrame, folder: str, width: int = 5, percent: int
         f"{folder}/entries")
 
     # Compare with one set of each run, then with all: each time only sets that are not connected yet.
-    links, groups = None, spark.createDataFrame([], "node long, label long")
+    links, groups = None, None
     for turn, others in enumerate(("is_head", "true")):
-        known = saved(entries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-            "label", F.coalesce("label", "set_id")), f"{folder}/entries-{turn}")
+        known = entries.withColumn("label", F.col("set_id")) if groups is None else saved(
+            entries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id")),
+            f"{folder}/entries-{turn}")
         mains = (known.groupBy("run", "label").count().groupBy("run")
                  .agg(F.max(F.struct("count", "label")).alias("top"), F.count("*").alias("labels")).where("labels > 1"))
         outside = known.join(mains.select("run", F.col("top.label").alias("main")), "run").where("label <> main") if others == "true" else known

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -27,6 +28,7 @@ from surco.llm import (
     token_files,
     toxicity,
 )
+from surco.llm.words import text_slices
 from surco.sources.store import fresh_store_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, mix_key string, runs int"
@@ -317,3 +319,15 @@ def test_empty_tables(spark, empty):
     assert ngram_model.score_documents(empty, ngram_model.fit_model(empty.select("text"), folder())).count() == 0
     assert notices.scan_notices(empty).count() == token_counts.count_tokens(empty, vocabulary()).count() == 0
     assert token_files.read_token_files(token_files.write_token_files(empty, folder(), vocabulary(), 1)).count() == 0
+
+
+def test_runs_of_words_need_little_memory_at_a_time():
+    # Made-up texts of 8 MB in all.
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(2000)) for i in range(1, 701)])
+    tracemalloc.start()
+    for _, part in text_slices(texts, set_join.SLICE_BYTES):
+        for _ in set_join.run_sets(part, 5):
+            pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.nbytes > 7 << 20 and peak < 32 << 20
