@@ -47,6 +47,20 @@ def test_headers_are_looked_up_before_answers_become_rows(spark, sf0001, capsys)
             assert plan.index("Generate") < plan.index("LeftSemi"), job.name
 
 
+def test_child_tables_share_one_choice_of_interviews(spark, sf0001):
+    exports, store = read_exports(spark, sf0001), _store(spark)
+    run = lambda: WarehouseRun(spark, exports, store)
+    run().load_catalogs()
+    run().run_jobs([HEADER_JOB])
+    causes = CHILD_JOBS[0]
+    ids = lambda table: {r.IdPortada for r in store.read(table.table, table.schema).select("IdPortada").collect()}
+    headers = ids(T.PORTADA)
+    assert {r.interview__id for r in run().exports_with_header(CHILD_JOBS).collect()} == headers
+    run().run_job(causes)
+    marked = {r.interview__id for r in run().exports_with_header(CHILD_JOBS).where(F.col(causes.name)).collect()}
+    assert marked == ids(causes.contract) and marked < headers
+
+
 def test_equal_neighbouring_ids_take_little_space(spark):
     """Rows of 40,000 made-up interviews, three each."""
     store = _store(spark)
