@@ -75,10 +75,12 @@ class TextEncoder:
             return np.frombuffer(b"".join(ids), "<u4"), starts
         words = batch_words(texts)
         ids = self._word_ids(words.distinct)
-        codes = words.codes.tolist()
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        starts = np.concatenate(([0], np.cumsum(lengths[words.codes])))[words.starts]
-        return np.frombuffer(b"".join([ids[c] for c in codes]), "<u4"), starts
+        sizes = lengths[words.codes]
+        ends = np.cumsum(sizes)
+        at = np.repeat((np.cumsum(lengths) - lengths)[words.codes] - ends + sizes, sizes)
+        at += np.arange(len(at))
+        return np.frombuffer(b"".join(ids), "<u4")[at], np.concatenate(([0], ends))[words.starts]
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""

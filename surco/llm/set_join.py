@@ -13,7 +13,8 @@ all of that kind has none either: most documents leave the search there.
 
 Equal sets are one node of the search.  Large groups of near copies are not expanded into
 pairs: each run's sets are first compared with one of them, and only sets that are then
-still not connected with all.
+still not connected with all.  Runs that occur in the same sets count once, and two sets
+are compared at the first run that they share, not at each.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ PARITIES = 4
 TABLE_BITS = 25
 #: They are written in 2 ** this many files.
 FILE_BITS = 6
+#: So many runs of each set tell whether two sets already met at an earlier one.
+BEGIN = 8
 #: Texts are cut into runs this many bytes at a time: each worker needs about 16 times that for it.
 SLICE_BYTES = 1 << 20
 
@@ -185,6 +188,30 @@ def may_match(percent: int):
             & (apart <= F.col("x.n") + F.col("y.n") - 2 * least))
 
 
+def telling_entries(entries: DataFrame) -> DataFrame:
+    """Leave one run of all those that occur in the same sets, the first in the order: the others would only give the same pairs again.
+
+    ``begin`` are the first ``BEGIN`` of the runs that are left of a set.
+    """
+    sets = entries.groupBy("run").agg(
+        F.count("*").alias("n"), F.bit_xor("set_id").alias("x"), F.bit_xor(F.xxhash64("set_id")).alias("y"), F.min("place").alias("place"))
+    first = sets.groupBy("n", "x", "y").agg(F.min(F.struct("place", "run"))["run"].alias("run")).select("run")
+    in_order = Window.partitionBy("set_id").orderBy("place")
+    left = entries.join(first, "run", "left_semi").withColumn("nth", F.row_number().over(in_order))
+    begin = F.collect_list(F.when(F.col("nth") <= BEGIN, F.col("run")))
+    return left.withColumn("begin", begin.over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).drop("nth")
+
+
+def first_in_common(percent: int) -> Column:
+    """Whether the shared run of rows ``x`` and ``y`` can be the first that they share, so that most pairs come up only once.
+
+    All that two sets have in common stands at or after that run in both.
+    """
+    least = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent))
+    return ((F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) >= least)
+            & (F.coalesce(F.get(F.array_intersect("x.begin", "y.begin"), F.lit(0)), F.col("x.run")) == F.col("x.run")))
+
+
 def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """The pairs ``(a, b)`` of set ids whose whole sets are similar enough."""
     sets = whole_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), width, folder)
@@ -222,7 +249,8 @@ def similar_documents(docs: DataFrame, folder: str, width: int = 5, percent: int
         entries.join(heads, "run").select("run", (F.col("rank") == F.col("head")).alias("is_head"), "set_id", "n", "place").distinct()
         .join(parities, "set_id").withColumn("shared", F.row_number().over(Window.partitionBy("set_id").orderBy("place")) - 1)
         .select("*", *(F.col("odd")[i].alias(f"odd{i}") for i in range(PARITIES))).drop("odd"),
-        f"{folder}/entries")
+        f"{folder}/shared")
+    entries = saved(telling_entries(entries), f"{folder}/entries")
 
     # Compare with one set of each run, then with all: each time only sets that are not connected yet.
     links, groups = None, None
@@ -233,8 +261,10 @@ def similar_documents(docs: DataFrame, folder: str, width: int = 5, percent: int
         mains = (known.groupBy("run", "label").count().groupBy("run")
                  .agg(F.max(F.struct("count", "label")).alias("top"), F.count("*").alias("labels")).where("labels > 1"))
         outside = known.join(mains.select("run", F.col("top.label").alias("main")), "run").where("label <> main") if others == "true" else known
+        # With one set alone, two sets may miss each other at the first run that they share.
+        allowed = may_match(percent) & first_in_common(percent) if others == "true" else may_match(percent)
         pairs = saved(outside.alias("x").join(known.where(others).alias("y"), (F.col("x.run") == F.col("y.run"))
-                                              & (F.col("x.label") != F.col("y.label")) & may_match(percent))
+                                              & (F.col("x.label") != F.col("y.label")) & allowed)
                       .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct(),
                       f"{folder}/pairs-{turn}")
         near = saved(verified(pairs, texts, width, percent, f"{folder}/wanted-{turn}"), f"{folder}/links-{turn}")

@@ -32,6 +32,8 @@ from surco.llm.words import text_slices
 #: id bytes, number of ids, bytes of the documents' and the boundaries' code, smallest document id, documents without an id, mark.
 TRAILER = "<BQQQqQ4s"
 MARK = b"TOKS"
+#: Texts are encoded this many bytes at a time: each worker needs about 20 times that for it.
+SLICE_BYTES = 4 << 20
 
 
 class TokenFile:
@@ -67,7 +69,7 @@ class TokenFile:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, id_column: str = "doc_id",
-                      text_column: str = "text", batch_bytes: int = 16 << 20) -> DataFrame:
+                      text_column: str = "text", batch_bytes: int = SLICE_BYTES) -> DataFrame:
     """Encode every text, end it with ``end_id`` and write all ids under ``folder`` by ascending document id.
 
     Returns ``(path, start, n_documents, n_ids)`` for each file, ``start`` being

@@ -1,6 +1,7 @@
 """The corpus operators on small made-up documents: against plain versions of each, and on odd rows."""
 
 import hashlib
+import inspect
 import math
 import os
 import random
@@ -18,6 +19,7 @@ import corpus_pipeline
 from surco.llm import (
     decontamination,
     elias_fano,
+    encoding,
     fingerprints,
     mixing,
     ngram_model,
@@ -87,6 +89,16 @@ def test_similar_documents_match_all_pairs(spark, docs, width, percent):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_runs_of_the_same_sets_are_compared_once(spark):
+    # Made-up texts: all share a long passage, and each has as many words of its own.
+    shared = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(n, f"{shared} " + " ".join(f"own{n}x{i // 2}" for i in range(200))) for n in range(6)], "doc_id long, text string")
+    folder = fresh_store_root(spark, "test")
+    found = set_join.similar_documents(docs, folder, 2, 30).collect()
+    assert {r.component_id for r in found} == {0}
+    assert spark.read.parquet(f"{folder}/entries").count() == 6
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     text, other = (" ".join(f"{w}{i}" for i in range(40)) for w in ("word", "other"))
     rows = [(None, text), (None, text + " end"), (4, text), (3, text + " more"), (3, other), (7, None), (None, other + " a"), (None, "b " + other)]
@@ -331,3 +343,16 @@ def test_runs_of_words_need_little_memory_at_a_time():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert texts.nbytes > 7 << 20 and peak < 32 << 20
+
+
+def test_texts_are_encoded_with_little_memory():
+    # Made-up texts of 8 MB in all.
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(2000)) for i in range(1, 701)])
+    encoder = encoding.TextEncoder(encoding.read_definition(vocabulary()))
+    size = inspect.signature(token_files.write_token_files).parameters["batch_bytes"].default
+    tracemalloc.start()
+    for _, part in text_slices(texts, size):
+        encoder.encode(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.nbytes > 7 << 20 and peak < 96 << 20
