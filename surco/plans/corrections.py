apply_export_corrections: compare tables by key without holding their rows

Symptom: Comparing the stored tables with the rebuilt ones spilled to disk, most of all for child tables with many rows an interview.
Evidence: The comparison grouped by whole rows, so each task kept all of its distinct rows in memory, before and after the shuffle. In Spark's event log over 607,000 exports, with little memory for each task, it made 293 of 302 MB spilled.
Fix: Each key's versions are compared by the sums of two 64-bit hashes of their rows, so a task holds a few numbers a key. A change is missed only if both sums agree by chance, about once in 2^128 changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4530 -> 3565 s, shuffle 18.36 -> 12.69 GB, spill 0.33 -> 0.00 GB, read 22.58 -> 22.57 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 950 -> 495 MB; at 6 GB of input CPU 16471 -> 15667 s, shuffle 113.20 -> 79.26 GB, spill 10.67 -> 0.00 GB, read 134.10 -> 134.06 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 1309 -> 614 MB; with hot keys, at 1 GB of input CPU 3643 -> 4098 s, shuffle 18.29 -> 12.61 GB, spill 0.49 -> 0.00 GB, read 22.51 -> 22.51 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 906 -> 495 MB.

@@ -11,8 +11,9 @@ simply run again.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,18 +51,28 @@ def checked_rows(store: ParquetStore, job: TableJob) -> DataFrame:
 def changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
     """Keys whose rows differ: ``row_key``, whether rows were and are stored, and whether the stored ones differ.
 
-    Rows are counted per content first, so equal rows of a frequent key meet as one.  Null equals null.
+    Versions are compared by two 64-bit hashes of each row, summed per key: new rows less old ones.  So a
+    task holds a few numbers for a key, however many rows it has.  A change stays unseen only if both sums
+    agree by chance, about once in 2^128 changes.  Null equals null.
     """
-    stored = F.size("reasons") == 0
     rows = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
-    counted = rows.groupBy(*after.columns).agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    # A hash passes over nulls, so it also takes which columns are null.
+    content = [*after.columns, *[F.col(c).isNull() for c in after.columns]]
+    hashes = {f"hash{seed}": F.xxhash64(F.lit(seed), *content).cast("decimal(20,0)") for seed in (1, 2)}
+    hashed = rows.select(
+        "row_key",
+        "is_new",
+        (F.size("reasons") == 0).alias("stored"),
+        *[F.when(F.col("is_new"), h).otherwise(-h).alias(name) for name, h in hashes.items()],
+    )
+    stored = F.col("stored")
     return (
-        counted.groupBy("row_key")
+        hashed.groupBy("row_key")
         .agg(
-            F.bool_or(stored & (F.col("old") > 0)).alias("was_stored"),
-            F.bool_or(stored & (F.col("new") > 0)).alias("is_stored"),
-            F.bool_or(stored & (F.col("old") != F.col("new"))).alias("stored_differ"),
-            F.bool_or(F.col("old") != F.col("new")).alias("differ"),
+            F.bool_or(stored & ~F.col("is_new")).alias("was_stored"),
+            F.bool_or(stored & F.col("is_new")).alias("is_stored"),
+            reduce(Column.__or__, [F.sum(F.when(stored, F.col(h)).otherwise(0)) != 0 for h in hashes]).alias("stored_differ"),
+            reduce(Column.__or__, [F.sum(h) != 0 for h in hashes]).alias("differ"),
         )
         .where("differ")
     )
