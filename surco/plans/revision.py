@@ -35,7 +35,7 @@ def update_catalog(run: WarehouseRun, job: TableJob) -> tuple[int, int]:
     accepted = F.size("reasons") == 0
     changes = changed_keys(store.read(contract.table, contract.checked_schema), offered.where(accepted)).where("is_stored")
     replaced = offered.where(accepted).join(changes.select("row_key"), "row_key", "left_semi").select(*offered.columns)
-    refused = run.not_yet_refused(contract.table, offered.where(~accepted))
+    refused = offered.where(~accepted).exceptAll(store.read_refused(contract.table, offered.schema))
     added, changed = changes.agg(F.count_if(~F.col("was_stored")), F.count_if("was_stored")).first()
     if added or changed or not refused.isEmpty():
         store.correct(contract.table, replaced.unionByName(refused), accepted, changes, f"{run.run_id}-{job.name}")

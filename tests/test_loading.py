@@ -61,6 +61,38 @@ def test_child_tables_share_one_choice_of_interviews(spark, sf0001):
     assert marked == ids(causes.contract) and marked < headers
 
 
+def test_stored_interviews_of_all_child_tables_are_joined_once(spark, sf0001):
+    exports, store = read_exports(spark, sf0001), _store(spark)
+    run = WarehouseRun(spark, exports, store)
+    run.load_warehouse()
+    plan = run.exports_with_header(CHILD_JOBS)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 1
+
+
+def test_a_reload_with_quarantined_rows_computes_its_batch_once(spark, sf001):
+    """Refused rows that come again are left out, new ones are added, and repeated ones count."""
+    plans = {}
+
+    class Watched(ParquetStore):
+        def write_batch(self, table, rows, *args, **kwargs):
+            plans[table] = rows._jdf.queryExecution().withCachedData().toString()
+            return super().write_batch(table, rows, *args, **kwargs)
+
+    exports, store = read_exports(spark, sf001), Watched(spark, tempfile.mkdtemp(prefix="surco-store-"))
+    WarehouseRun(spark, exports, store).load_catalogs()
+    load = lambda responses: WarehouseRun(spark, exports.replace(responses=responses), store).run_job(HEADER_JOB)
+    assert load(exports.responses).refused > 0 and "InMemoryRelation" not in plans["Portada"]
+    refused = store.read_refused("Portada", T.PORTADA.checked_schema)
+    before = _rows(refused.select("row_key"))
+    again = load(exports.responses)
+    assert (again.accepted, again.refused) == (0, 0)
+    assert plans["Portada"].count("InMemoryRelation") == 2
+    one = min(before)[0]
+    changed = exports.responses.withColumn("otros_robros", F.when(F.col("interview__id") == one, "{77}").otherwise(F.col("otros_robros")))
+    assert load(changed).refused == 1
+    assert _rows(store.read_refused("Portada", T.PORTADA.checked_schema).select("row_key")) == before + Counter([(one,)])
+
+
 def test_equal_neighbouring_ids_take_little_space(spark):
     """Rows of 40,000 made-up interviews, three each."""
     store = _store(spark)
